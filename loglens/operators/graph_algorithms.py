@@ -1,9 +1,9 @@
 """Iterative graph algorithms on vertex and edge DataFrames.
 
-Each iteration is one join and one aggregate over the edge table.  Iteration
-results are checkpointed to the session's checkpoint folder every few rounds,
-which keeps the plan short and lets a job that loses an executor resume from
-the last written state instead of recomputing every round.
+Each round is one join and one aggregate over the edge table.  Every round's
+result is written as a checkpoint to the session's checkpoint folder, which
+keeps the plan from growing with the rounds and lets a job that loses an
+executor continue from the last written round instead of recomputing all.
 """
 
 from __future__ import annotations
@@ -15,17 +15,8 @@ from pyspark.sql import functions as F
 from loglens.session import shared_dir
 
 
-def _materialize(df: DataFrame, round_no: int, checkpoint_every: int) -> DataFrame:
-    if checkpoint_every and round_no % checkpoint_every == 0:
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
-
-
 def connected_components(vertices: DataFrame, edges: DataFrame, src_col: str = "src_id",
-                         dst_col: str = "dst_id", max_rounds: int = 200,
-                         checkpoint_every: int = 4) -> DataFrame:
+                         dst_col: str = "dst_id", max_rounds: int = 200) -> DataFrame:
     """Weakly connected components: each vertex gets the smallest id of its component.
 
     Labels start as the vertex's own id and each round every vertex takes the
@@ -37,17 +28,16 @@ def connected_components(vertices: DataFrame, edges: DataFrame, src_col: str = "
     pairs = edges.select(F.col(src_col).alias("a"), F.col(dst_col).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
     pairs = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    pairs = _materialize(pairs, 0, 1)
-    labels = _materialize(vertices.select("vertex_id", F.col("vertex_id").alias("component")), 0, 1)
-    for round_no in range(1, max_rounds + 1):
+    pairs = pairs.checkpoint(eager=True)
+    labels = vertices.select("vertex_id", F.col("vertex_id").alias("component")).checkpoint(eager=True)
+    for _ in range(max_rounds):
         offers = (pairs.join(labels.withColumnRenamed("vertex_id", "a"), "a")
                   .groupBy(F.col("b").alias("vertex_id")).agg(F.min("component").alias("_offer")))
         updated = (labels.join(offers, "vertex_id", "left")
                    .select("vertex_id", F.least("component", F.coalesce("_offer", "component"))
                            .alias("component"), (F.col("_offer") < F.col("component")).alias("_moved")))
-        updated = _materialize(updated, round_no, checkpoint_every)
+        updated = updated.checkpoint(eager=True)
         moved = updated.where("_moved").limit(1).count()
-        labels.unpersist()
         labels = updated.drop("_moved")
         if moved == 0:
             break
@@ -55,41 +45,59 @@ def connected_components(vertices: DataFrame, edges: DataFrame, src_col: str = "
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, src_col: str = "src_id",
-             dst_col: str = "dst_id", damping: float = 0.85, tolerance: float = 1e-12,
-             max_rounds: int = 500, checkpoint_every: int = 10) -> DataFrame:
+             dst_col: str = "dst_id", damping: float = 0.85, tolerance: float = 1e-10,
+             max_rounds: int = 1000, check_every: int = 5) -> DataFrame:
     """Stationary random-walk rank of every vertex, summing to 1.
 
     rank(v) = (1 - d)/N + d * (sum over edges u->v of rank(u)/out(u)
     + sum over vertices w without out-edges of rank(w)/N).  Parallel edges
-    count with their multiplicity.  Rounds continue until no rank moves by
-    more than ``tolerance``.
+    count with their multiplicity (they are pre-aggregated into one weighted
+    edge).
+
+    Because the mass of vertices without out-edges is spread evenly, like the
+    teleport term, the ranks are the normalised solution of the simpler
+    fixed point x(v) = (1 - d)/N + d * sum over edges u->v of x(u)/out(u);
+    every round of that iteration has the same plan, so Spark compiles it
+    once.  A round is one join and one aggregate over the weighted edges and
+    reads the previous round once.  Every ``check_every`` rounds the values
+    are written as a checkpoint, which cuts the plan and bounds the work lost
+    with an executor, and compared with the previous round; iteration stops
+    when the normalised change is at most ``tolerance`` for every vertex.
     """
-    shared_dir(vertices.sparkSession)
+    spark = vertices.sparkSession
+    shared_dir(spark)
     n = vertices.count()
     out_deg = edges.groupBy(F.col(src_col).alias("vertex_id")).agg(F.count(F.lit(1)).alias("_out"))
     weights = (edges.groupBy(F.col(src_col).alias("vertex_id"), F.col(dst_col).alias("dst"))
                .agg(F.count(F.lit(1)).alias("_mult"))
                .join(out_deg, "vertex_id")
                .select("vertex_id", "dst", (F.col("_mult") / F.col("_out")).alias("_w")))
-    weights = _materialize(weights, 0, 1)
-    base = _materialize(vertices.select("vertex_id").join(out_deg, "vertex_id", "left")
-                        .select("vertex_id", F.col("_out").isNull().alias("_dangling")), 0, 1)
-    ranks = _materialize(base.select("vertex_id", "_dangling", F.lit(1.0 / n).alias("rank")), 0, 1)
+    weights = weights.checkpoint(eager=True)
+    ids = vertices.select("vertex_id").checkpoint(eager=True)
+    teleport = F.lit((1.0 - damping) / n)
+    x = ids.withColumn("x", F.lit(1.0 / n)).checkpoint(eager=True)
+    previous = None
+    # The sum of x is at least 1 - d, so a change of (1 - d) * tolerance in x
+    # is at most ``tolerance`` once normalised.
+    x_tolerance = (1.0 - damping) * tolerance
     for round_no in range(1, max_rounds + 1):
-        dangling_mass = ranks.where("_dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        flow = (weights.join(ranks.select("vertex_id", "rank"), "vertex_id")
-                .groupBy(F.col("dst").alias("vertex_id")).agg(F.sum(F.col("rank") * F.col("_w")).alias("_in")))
-        updated = (ranks.join(flow, "vertex_id", "left")
-                   .select("vertex_id", "_dangling",
-                           (F.lit((1.0 - damping) / n)
-                            + damping * (F.coalesce("_in", F.lit(0.0)) + dangling_mass / n)).alias("rank"),
-                           F.abs(F.col("rank") - (F.lit((1.0 - damping) / n)
-                                 + damping * (F.coalesce("_in", F.lit(0.0)) + dangling_mass / n)))
-                           .alias("_delta")))
-        updated = _materialize(updated, round_no, checkpoint_every)
-        delta = updated.agg(F.max("_delta")).first()[0] or 0.0
-        ranks.unpersist()
-        ranks = updated.drop("_delta")
-        if delta <= tolerance:
-            break
-    return ranks.select("vertex_id", "rank")
+        flow = (weights.join(x, "vertex_id")
+                .groupBy(F.col("dst").alias("vertex_id")).agg(F.sum(F.col("x") * F.col("_w")).alias("_in")))
+        updated = ids.join(flow, "vertex_id", "left").select(
+            "vertex_id", (teleport + damping * F.coalesce("_in", F.lit(0.0))).alias("x"))
+        checking = round_no % check_every == 0 or round_no == max_rounds
+        if checking:
+            updated = updated.checkpoint(eager=True)
+        else:
+            updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
+            updated.count()
+        if previous is not None:
+            previous.unpersist()
+        previous, x = x, updated
+        if checking:
+            delta = (x.join(previous.withColumnRenamed("x", "_old"), "vertex_id")
+                     .agg(F.max(F.abs(F.col("x") - F.col("_old")))).first()[0] or 0.0)
+            if delta <= x_tolerance:
+                break
+    total = x.agg(F.sum("x")).scalar()
+    return x.select("vertex_id", (F.col("x") / total).alias("rank"))
