@@ -357,3 +357,8 @@ HOURLY_TRAFFIC_ROLLUP_SQL = (
     "(l.n_lines - coalesce(r.n_records, 0))::BIGINT AS n_rejected, r.bytes::BIGINT AS bytes, "
     "coalesce(r.n_ips, 0)::BIGINT AS n_ips FROM l LEFT JOIN r USING (hour_start)"
 )
+
+
+PARSED_LOG_ARCHIVE_SQL = (
+    f"SELECT *, (arrival_ts AT TIME ZONE 'UTC')::DATE AS arrival_date FROM ({PARSED_RECORDS_SQL})"
+)

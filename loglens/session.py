@@ -68,3 +68,24 @@ def run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the loglens package importable by executor Python workers.
+
+    Needed only by jobs that run library Python code on the executors (the
+    per-row archive writer).  The package is zipped once per session into the
+    run folder and added with ``addPyFile``, as ``--py-files`` would on submit.
+    """
+    import shutil
+
+    conf = spark.sparkContext.getConf()
+    if conf.get("spark.loglens.shipped", "false") == "true" or spark.conf.get(
+            "spark.loglens.shipped", "false") == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = run_dir(spark, "pyfiles").removeprefix("file:")
+    archive = shutil.make_archive(os.path.join(target, "loglens"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="loglens")
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("spark.loglens.shipped", "true")
