@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.text import split_on_spaces
-from loglens.sources.files import json_documents
+from loglens.sources.files import DEPARTMENT_FIELDS, json_documents
 from loglens.sources.tables import read_table
 
 
@@ -37,7 +37,7 @@ def company_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Department documents as a table: Name, No_Of_Emp, Region, Address."""
     return json_documents(read_table(spark, data_dir, "company_docs"), "doc",
                           integer_fields=("No_Of_Emp",),
-                          columns=("Name", "No_Of_Emp", "Region", "Address"))
+                          columns=("Name", "No_Of_Emp", "Region", "Address"), declared=DEPARTMENT_FIELDS)
 
 
 # No_Of_Emp read leniently: a JSON integer, or a string of ASCII digits.
