@@ -365,3 +365,156 @@ def url_totals(spark: SparkSession, landing: str, output: str, checkpoint: str,
     run([start(records.select("request", "arrival_ts").writeStream.foreachBatch(table), checkpoint,
                available_now=available_now)])
     return table.table(spark)
+
+
+def method_counts(batch: DataFrame) -> DataFrame:
+    """The default batch function: requests per method in the batch."""
+    return batch.groupBy("method").agg(F.count(F.lit(1)).alias("n"))
+
+
+class BatchOutputs:
+    """foreachBatch target running table functions on each micro-batch.
+
+    ``outputs`` maps an output name to a function of the batch's DataFrame;
+    each result is written under ``<root>/<name>/batch_id=<id>``.  The batch
+    is kept in executor storage while its outputs are written, so one read of
+    the input feeds all of them, and a replayed batch finds its outputs
+    committed and writes nothing again.
+    """
+
+    def __init__(self, root: str, outputs: dict, prepare=None):
+        self.root = root.rstrip("/")
+        self.outputs = outputs
+        self.prepare = prepare
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        from loglens.streaming.fs import committed
+        spark = batch.sparkSession
+        todo = {name: fn for name, fn in self.outputs.items()
+                if not committed(spark, f"{self.root}/{name}/batch_id={batch_id}")}
+        if not todo:
+            return
+        data = self.prepare(batch) if self.prepare else batch
+        data = data.persist()
+        try:
+            for name, fn in todo.items():
+                fn(data).write.mode("overwrite").parquet(f"{self.root}/{name}/batch_id={batch_id}")
+        finally:
+            data.unpersist()
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        return spark.read.parquet(f"{self.root}/{name}")
+
+
+def batch_transform(spark: SparkSession, landing: str, output: str, checkpoint: str, fn=method_counts,
+                    max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
+    """Apply a table-to-table function to the parsed records of every micro-batch.
+
+    Returns the function's result for each batch with its batch_id.
+    """
+    target = BatchOutputs(output, {"result": fn}, prepare=parse_access_log)
+    lines = read_landing(spark, landing, "access_lines", max_files_per_trigger)
+    run([start(lines.writeStream.foreachBatch(target), checkpoint, available_now=available_now)])
+    return target.read(spark, "result")
+
+
+def foreach_batch(spark: SparkSession, landing: str, output: str, checkpoint: str,
+                  max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
+    """Feed several outputs from each micro-batch: method counts, status counts and rejects.
+
+    Returns all per-batch counts as (output, batch_id, key, n).
+    """
+    def with_flag(batch: DataFrame) -> DataFrame:
+        from loglens.functions.accesslog import matches_log_format
+        return batch.withColumn("_ok", matches_log_format("line"))
+
+    outputs = {
+        "methods": lambda b: method_counts(parse_access_log(b.where("_ok").drop("_ok"))),
+        "statuses": lambda b: parse_access_log(b.where("_ok").drop("_ok")).groupBy("resp_code").agg(
+            F.count(F.lit(1)).alias("n")),
+        "rejects": lambda b: b.where(~F.col("_ok")).drop("_ok"),
+    }
+    target = BatchOutputs(output, outputs, prepare=with_flag)
+    lines = read_landing(spark, landing, "access_lines", max_files_per_trigger)
+    run([start(lines.writeStream.foreachBatch(target), checkpoint, available_now=available_now)])
+    methods = target.read(spark, "methods").select(F.lit("methods").alias("output"), "batch_id",
+                                                   F.col("method").alias("key"), "n")
+    statuses = target.read(spark, "statuses").select(F.lit("statuses").alias("output"), "batch_id",
+                                                     F.col("resp_code").alias("key"), "n")
+    return methods.unionByName(statuses)
+
+
+def add_counts(runs, state):
+    """The default fold: the old total plus the number of new values.
+
+    ``runs`` is a pandas DataFrame of (value, count) pairs, ``state`` the
+    previous total or None; returns the new total.
+    """
+    return int(runs["count"].sum()) + (0 if state is None else int(state))
+
+
+class KeyedState:
+    """foreachBatch target folding each key's new values into its kept state.
+
+    The state table is versioned by micro-batch id under
+    ``<root>/version=<id>``.  Each batch's values are first reduced to
+    (key, value, count) runs, so a hot key ships one row per distinct value;
+    then every key with new values is folded on the executors (grouped
+    pandas), and keys without new values keep their state unchanged.  A
+    replayed batch finds its version committed and changes nothing.
+    """
+
+    def __init__(self, root: str, key: str, value: Column, fold=add_counts):
+        self.root, self.key, self.value, self.fold = root.rstrip("/"), key, value, fold
+
+    def versions(self, spark: SparkSession) -> list[int]:
+        from loglens.streaming.fs import child_names, committed
+        found = [int(n.split("=", 1)[1]) for n in child_names(spark, self.root) if n.startswith("version=")]
+        return sorted(v for v in found if committed(spark, f"{self.root}/version={v}"))
+
+    def table(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        versions = [v for v in self.versions(spark) if before is None or v < before]
+        return spark.read.parquet(f"{self.root}/version={versions[-1]}") if versions else None
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        import pandas as pd
+        from loglens.streaming.fs import committed
+        spark = batch.sparkSession
+        target = f"{self.root}/version={batch_id}"
+        if committed(spark, target) or batch.isEmpty():
+            return
+        key, fold = self.key, self.fold
+        runs = (batch.groupBy(F.col(key).alias("key"), self.value.cast("bigint").alias("value"))
+                .agg(F.count(F.lit(1)).alias("count")))
+        previous = self.table(spark, before=batch_id)
+        rows = runs.select("key", "value", "count", F.lit(None).cast("bigint").alias("state"))
+        if previous is not None:
+            rows = rows.unionByName(previous.join(runs.select("key").distinct(), "key", "left_semi").select(
+                "key", F.lit(None).cast("bigint").alias("value"), F.lit(None).cast("bigint").alias("count"),
+                "state"))
+
+        def fold_group(pdf: pd.DataFrame) -> pd.DataFrame:
+            states = pdf["state"].dropna()
+            new = fold(pdf.loc[pdf["count"].notna(), ["value", "count"]],
+                       None if states.empty else states.iloc[0])
+            return pd.DataFrame({"key": [pdf["key"].iloc[0]], "state": [new]})
+
+        folded = rows.groupBy("key").applyInPandas(fold_group, "key string, state bigint")
+        if previous is not None:
+            folded = folded.unionByName(previous.join(runs.select("key").distinct(), "key", "left_anti"))
+        folded.write.mode("overwrite").parquet(target)
+
+
+def keyed_state_update(spark: SparkSession, landing: str, output: str, checkpoint: str,
+                       key: str = "method", value: Column | None = None, fold=add_counts,
+                       max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
+    """Keep per-key state folded by a user function across micro-batches and runs.
+
+    The defaults reproduce running request totals per method: each record
+    adds a 1.  Returns the latest state table (key, state).
+    """
+    ship_package(spark)
+    state = KeyedState(output, key, F.lit(1) if value is None else value, fold)
+    records = parse_access_log(read_landing(spark, landing, "access_lines", max_files_per_trigger))
+    run([start(records.writeStream.foreachBatch(state), checkpoint, available_now=available_now)])
+    return state.table(spark)

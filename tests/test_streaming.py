@@ -57,3 +57,25 @@ def test_archive_round_trip_and_replay(spark, small_dir, tmp_path):
     jobs.log_archive(spark, landing, out, ckpt, batch="10 minutes")
     assert spark.read.parquet(f"{out}/typed").count() == n_pairs
     assert read_messages(spark, f"{out}/messages").count() == n_pairs
+
+
+def test_batch_functions_sum_to_table_counts(spark, small_dir, tmp_path):
+    lines = read_table(spark, small_dir, "access_lines")
+    landing = str(tmp_path / "in")
+    _stage(lines, "arrival_ts", landing, 3)
+    expected = Counter(r.method for r in records(spark, small_dir).collect())
+    per_batch = jobs.batch_transform(spark, landing, str(tmp_path / "bt"), str(tmp_path / "bt_ckpt"),
+                                     max_files_per_trigger=1)
+    assert per_batch.select("batch_id").distinct().count() == 3
+    summed = Counter()
+    for r in per_batch.collect():
+        summed[r.method] += r.n
+    assert summed == expected
+    fed = jobs.foreach_batch(spark, landing, str(tmp_path / "fb"), str(tmp_path / "fb_ckpt"))
+    statuses = Counter()
+    for r in fed.where("output = 'statuses'").collect():
+        statuses[r.key] += r.n
+    assert statuses == Counter(r.resp_code for r in records(spark, small_dir).collect())
+    state = jobs.keyed_state_update(spark, landing, str(tmp_path / "ks"), str(tmp_path / "ks_ckpt"),
+                                    max_files_per_trigger=1)
+    assert {r.key: r.state for r in state.collect()} == dict(expected)
