@@ -67,6 +67,10 @@ def json_log_valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_fields(logs, "payload", RECORD_KEYS, keep=("record_id",))
 
 
+JSON_LOG_VALID_SQL = (
+    f"SELECT record_id, {_JSON_FIELD_SQL} FROM ({_VALID_JSON_LOGS_SQL}) WHERE json_type(p) = 'OBJECT'"
+)
+
 JSON_LOG_QUARANTINE_SQL = (
     "SELECT record_id, received_at, payload, CASE WHEN payload IS NULL THEN 'null_payload' "
     "ELSE 'invalid_json' END AS reason FROM json_logs "
