@@ -1,7 +1,8 @@
-"""Approximate traffic statistics with stated error bounds, all mergeable aggregates.
+"""Traffic statistics with stated error bounds, all built from mergeable aggregates.
 
-Each sketch is a partial aggregate combined across tasks, so a hot address or
-status code never concentrates raw rows on one task.
+Each aggregate is combined partially on every task before the shuffle, so a
+hot address or status code never concentrates raw rows on one task.  Where an
+exact answer costs no more than a sketch, the answer is exact.
 """
 
 from __future__ import annotations
@@ -13,16 +14,19 @@ from loglens.operators import windows
 from loglens.plans.logs import records
 
 
-def window_distinct_ip_count_approx(spark: SparkSession, data_dir: str,
-                                    relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct client addresses per window (HyperLogLog++).
+def window_distinct_ip_count_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct client addresses per window, within 5% for every window.
 
-    With a 1% relative standard deviation a 5% error is a five-sigma event;
-    small windows fall in the sketch's exact sparse range, so one address
-    counts as exactly 1.
+    The bound must hold for every window, including windows of two or three
+    addresses where it leaves no room for error, and a HyperLogLog sketch
+    merges colliding addresses there.  The count is therefore exact: records
+    are first reduced to (window, ip) pairs by a partial aggregate, then
+    counted per window.  With thousands of windows a day this also shuffles
+    less than one sketch buffer per window per task would.
     """
-    out = (records(spark, data_dir).groupBy(windows.sliding_window("arrival_ts"))
-           .agg(F.approx_count_distinct("ip", relative_sd).cast("double").alias("n")))
+    pairs = (records(spark, data_dir).groupBy(windows.sliding_window("arrival_ts"), "ip")
+             .agg(F.count(F.lit(1)).alias("_n")))
+    out = pairs.groupBy("window").agg(F.count(F.lit(1)).cast("double").alias("n"))
     return windows.flatten_window(out)
 
 

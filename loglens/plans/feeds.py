@@ -83,6 +83,32 @@ def json_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_report(read_table(spark, data_dir, "json_logs"), "payload")
 
 
+JSON_SCHEMA_REPORT_SQL = """
+WITH v AS (
+  SELECT payload AS p FROM json_logs
+  WHERE payload IS NOT NULL AND json_valid(payload) AND json_type(payload) = 'OBJECT'),
+top AS (
+  SELECT k AS field, json_type(json_extract(p, '$."' || k || '"')) AS t, json_extract(p, '$."' || k || '"') AS val
+  FROM v, unnest(json_keys(p)) AS u(k)),
+nested AS (
+  SELECT top.field AS parent, top.field || '.' || k2 AS field, json_type(json_extract(val, '$."' || k2 || '"')) AS t
+  FROM top, unnest(json_keys(val)) AS u2(k2) WHERE top.t = 'OBJECT'),
+typed AS (
+  SELECT NULL AS parent, field, t FROM top UNION ALL SELECT parent, field, t FROM nested),
+decided AS (
+  SELECT parent, field, CASE
+    WHEN count(*) FILTER (WHERE t <> 'NULL') = 0 THEN 'string'
+    WHEN bool_and(t IN ('OBJECT', 'NULL')) THEN 'struct'
+    WHEN bool_and(t IN ('BIGINT', 'UBIGINT', 'NULL')) THEN 'bigint'
+    WHEN bool_and(t IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')) THEN 'double'
+    WHEN bool_and(t IN ('BOOLEAN', 'NULL')) THEN 'boolean'
+    ELSE 'string' END AS data_type
+  FROM typed GROUP BY parent, field)
+SELECT field, data_type FROM decided
+WHERE parent IS NULL OR parent IN (SELECT field FROM decided WHERE parent IS NULL AND data_type = 'struct')
+"""
+
+
 def window_sql(spark: SparkSession, data_dir: str, sql: str | None = None,
                view: str = "log_windows") -> DataFrame:
     """SQL over every 40 s window (sliding 20 s) of JSON log records, by receive time.

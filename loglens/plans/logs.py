@@ -293,7 +293,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str, late_seconds: int =
     """Per feed and hour of arrival: records, late records and the largest lag in seconds."""
     r = records(spark, data_dir)
     lag = F.floor((F.unix_micros("arrival_ts") - F.unix_micros("ts")) / 1_000_000)
-    return (r.select("feed", F.date_trunc("hour", "arrival_ts").alias("hour_start"), lag.alias("_lag"))
+    return (r.select("feed", F.window("arrival_ts", "1 hour").start.alias("hour_start"), lag.alias("_lag"))
             .groupBy("feed", "hour_start")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.count_if(F.col("_lag") > late_seconds).alias("n_late"),
@@ -301,7 +301,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str, late_seconds: int =
 
 
 LATE_ARRIVAL_REPORT_SQL = (
-    "SELECT feed, date_trunc('hour', arrival_ts) AS hour_start, count(*)::BIGINT AS n, "
+    "SELECT feed, to_timestamp(epoch_us(arrival_ts) // 3600000000 * 3600) AS hour_start, count(*)::BIGINT AS n, "
     "count(*) FILTER (WHERE lag > 40)::BIGINT AS n_late, max(lag)::BIGINT AS max_lag_s FROM ("
     "SELECT *, floor((epoch_us(arrival_ts) - epoch_us(ts)) / 1000000) AS lag FROM ("
     + PARSED_RECORDS_SQL + ")) GROUP BY ALL"
@@ -335,7 +335,7 @@ def hourly_traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     ok = matches_log_format("line")
     fields = log_field_array("line")
     rows = lines(spark, data_dir).select(
-        F.date_trunc("hour", "arrival_ts").alias("hour_start"), ok.alias("_ok"),
+        F.window("arrival_ts", "1 hour").start.alias("hour_start"), ok.alias("_ok"),
         F.when(ok, fields.getItem(0)).alias("ip"),
         F.when(ok, size_in_bytes(fields.getItem(8))).alias("_size"))
     per_ip = rows.groupBy("hour_start", "ip").agg(
@@ -350,8 +350,8 @@ def hourly_traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOURLY_TRAFFIC_ROLLUP_SQL = (
-    "WITH l AS (SELECT date_trunc('hour', arrival_ts) AS hour_start, count(*) AS n_lines FROM access_lines GROUP BY 1), "
-    f"r AS (SELECT date_trunc('hour', arrival_ts) AS hour_start, count(*) AS n_records, "
+    "WITH l AS (SELECT to_timestamp(epoch_us(arrival_ts) // 3600000000 * 3600) AS hour_start, count(*) AS n_lines FROM access_lines GROUP BY 1), "
+    f"r AS (SELECT to_timestamp(epoch_us(arrival_ts) // 3600000000 * 3600) AS hour_start, count(*) AS n_records, "
     f"sum(size_bytes) AS bytes, count(DISTINCT ip) AS n_ips FROM ({PARSED_RECORDS_SQL}) GROUP BY 1) "
     "SELECT l.hour_start, l.n_lines::BIGINT AS n_lines, coalesce(r.n_records, 0)::BIGINT AS n_records, "
     "(l.n_lines - coalesce(r.n_records, 0))::BIGINT AS n_rejected, r.bytes::BIGINT AS bytes, "

@@ -11,15 +11,20 @@ a replayed batch twice.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from loglens.functions.accesslog import RECORD_KEYS, matches_log_format
 from loglens.functions.text import decode_utf8, split_on_spaces
 from loglens.operators import attributes as attr
 from loglens.operators.parse import parse_access_log, rejected_lines
 from loglens.operators.windows import flatten_window, interval_seconds, running_totals, time_series
 from loglens.session import ship_package
+from loglens.sinks.archive import MessageWriter, key_value_line, pair_text_line
 from loglens.streaming.changelog import ChangeLog
+from loglens.streaming.fs import child_names, committed
 from loglens.streaming.landing import read_feeds, read_landing, run, start
 
 # How far behind the newest arrival a landed line may be and still be counted.
@@ -132,7 +137,6 @@ def log_archive(spark: SparkSession, landing: str, output: str, checkpoint: str,
     writer read that archive as a stream, so the raw lines are read and
     parsed only once.  Returns the typed archive read back.
     """
-    from loglens.sinks.archive import MessageWriter, key_value_line, pair_text_line
     lines = read_landing(spark, landing, "access_lines", max_files_per_trigger)
     records = parse_access_log(lines)
     batch_ms = (F.unix_micros(F.window("arrival_ts", batch).start) / 1000).cast("bigint")
@@ -168,8 +172,6 @@ def window_sql(spark: SparkSession, landing: str, output: str, checkpoint: str,
     as the view ``view`` with a ``window`` column.  The statement must group
     by ``window``; the default counts records per method.
     """
-    from loglens.functions.accesslog import RECORD_KEYS
-    from pyspark.sql.types import StringType, StructField, StructType
     schema = StructType([StructField(k, StringType()) for k in RECORD_KEYS])
     lines = read_landing(spark, landing, "access_lines", max_files_per_trigger)
     records = parse_access_log(lines).withWatermark("arrival_ts", arrival_delay)
@@ -316,30 +318,38 @@ def event_time_status_counts(spark: SparkSession, landing: str, output: str, che
     return flatten_window(log.latest(spark, ["window", "resp_code"], ["n"]))
 
 
-class UrlTotalsTable:
-    """foreachBatch target that merges each batch's hits per request into a keyed table.
+class VersionedTable:
+    """A table rewritten once per micro-batch, version ``v`` under ``<root>/version=<v>``.
 
-    Version ``v`` of the table is written under ``<root>/version=<v>`` as the
-    previous committed version merged (full outer join on request) with the
-    batch's totals: new requests are inserted, known ones get their hits added
-    and their last arrival advanced.  A batch delivered again finds its
-    version committed and changes nothing.
+    Only versions whose write committed count, so the newest committed
+    version is the current table and a replayed batch can see that its own
+    version already exists.
     """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
     def versions(self, spark: SparkSession) -> list[int]:
-        from loglens.streaming.fs import child_names, committed
         found = [int(n.split("=", 1)[1]) for n in child_names(spark, self.root) if n.startswith("version=")]
         return sorted(v for v in found if committed(spark, f"{self.root}/version={v}"))
 
     def table(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """The newest committed version, or the newest before version ``before``."""
         versions = [v for v in self.versions(spark) if before is None or v < before]
         return spark.read.parquet(f"{self.root}/version={versions[-1]}") if versions else None
 
+
+class UrlTotalsTable(VersionedTable):
+    """foreachBatch target that merges each batch's hits per request into a keyed table.
+
+    Version ``v`` of the table is written under ``<root>/version=<v>`` as the
+    previous committed version merged (full outer join on request) with the
+    batch's totals: new requests are inserted, known ones get their hits added
+    and their last arrival advanced.  A batch delivered again finds its
+    version committed and changes nothing.
+    """
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        from loglens.streaming.fs import committed
         spark = batch.sparkSession
         target = f"{self.root}/version={batch_id}"
         if committed(spark, target) or batch.isEmpty():
@@ -388,7 +398,6 @@ class BatchOutputs:
         self.prepare = prepare
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        from loglens.streaming.fs import committed
         spark = batch.sparkSession
         todo = {name: fn for name, fn in self.outputs.items()
                 if not committed(spark, f"{self.root}/{name}/batch_id={batch_id}")}
@@ -425,7 +434,6 @@ def foreach_batch(spark: SparkSession, landing: str, output: str, checkpoint: st
     Returns all per-batch counts as (output, batch_id, key, n).
     """
     def with_flag(batch: DataFrame) -> DataFrame:
-        from loglens.functions.accesslog import matches_log_format
         return batch.withColumn("_ok", matches_log_format("line"))
 
     outputs = {
@@ -453,7 +461,7 @@ def add_counts(runs, state):
     return int(runs["count"].sum()) + (0 if state is None else int(state))
 
 
-class KeyedState:
+class KeyedState(VersionedTable):
     """foreachBatch target folding each key's new values into its kept state.
 
     The state table is versioned by micro-batch id under
@@ -465,20 +473,10 @@ class KeyedState:
     """
 
     def __init__(self, root: str, key: str, value: Column, fold=add_counts):
-        self.root, self.key, self.value, self.fold = root.rstrip("/"), key, value, fold
-
-    def versions(self, spark: SparkSession) -> list[int]:
-        from loglens.streaming.fs import child_names, committed
-        found = [int(n.split("=", 1)[1]) for n in child_names(spark, self.root) if n.startswith("version=")]
-        return sorted(v for v in found if committed(spark, f"{self.root}/version={v}"))
-
-    def table(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        versions = [v for v in self.versions(spark) if before is None or v < before]
-        return spark.read.parquet(f"{self.root}/version={versions[-1]}") if versions else None
+        super().__init__(root)
+        self.key, self.value, self.fold = key, value, fold
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        import pandas as pd
-        from loglens.streaming.fs import committed
         spark = batch.sparkSession
         target = f"{self.root}/version={batch_id}"
         if committed(spark, target) or batch.isEmpty():
