@@ -27,7 +27,8 @@ STREAM_JOBS = {
     "url-totals": "url_totals",
 }
 FEED_JOBS = {"feed-ingest": "ingest_feeds", "feed-batch-counts": "feed_batch_counts"}
-BATCH_JOBS = ("company-json-sql", "line-count", "parsed-log-archive", "school-graph")
+BATCH_JOBS = ("company-json-sql", "line-count", "parsed-log-archive", "school-graph",
+              "json-quarantine", "feed-records")
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -71,6 +72,12 @@ def main(argv: list[str] | None = None) -> None:
         from loglens.plans.jobs import text_line_count
         result = text_line_count(spark, args.input)
         result.write.mode("overwrite").parquet(args.output)
+    elif args.job == "json-quarantine":
+        from loglens.plans.jobs import json_log_quarantine
+        result = json_log_quarantine(spark, args.input, args.output)
+    elif args.job == "feed-records":
+        from loglens.plans.jobs import feed_event_records
+        result = feed_event_records(spark, args.input, args.output)
     elif args.job == "parsed-log-archive":
         from loglens.plans.jobs import parsed_log_archive
         result = parsed_log_archive(spark, args.input, args.output)

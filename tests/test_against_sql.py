@@ -26,3 +26,17 @@ def test_parsed_log_archive_reruns_replace(spark, small_dir, tmp_path):
 
 def test_cases_found():
     assert len(CASES) >= 30
+
+
+def test_quarantine_job_writes_both_tables(spark, small_dir, tmp_path):
+    quarantine = jobs.json_log_quarantine(spark, small_dir, str(tmp_path))
+    oracle.assert_same(quarantine, small_dir, feeds.JSON_LOG_QUARANTINE_SQL)
+    oracle.assert_same(spark.read.parquet(f"{tmp_path}/typed"), small_dir, feeds.JSON_LOG_VALID_SQL)
+
+
+def test_feed_event_job_writes_rejects(spark, small_dir, tmp_path):
+    records = jobs.feed_event_records(spark, small_dir, str(tmp_path))
+    rejects = spark.read.parquet(f"{tmp_path}/rejects")
+    total = spark.read.parquet(f"{small_dir}/feed_events.parquet").count()
+    assert records.count() + rejects.count() == total
+    assert records.columns[:3] == ["event_id", "feed", "received_at"]
