@@ -42,6 +42,20 @@ def build_graph(vertex_frames: Sequence[DataFrame], edges: DataFrame,
     return vertices, edges
 
 
+def vertex_labels(vertex_frames: Sequence[DataFrame], id_col: str = "vertex_id",
+                  label_col: str = "label") -> DataFrame:
+    """One row per listed vertex id with its smallest non-null label.
+
+    For looking up labels this is enough: an id seen only as an edge endpoint
+    has a null label, which a left join against this table gives as well, so
+    the edges need not be read to build it.
+    """
+    listed = [v.select(F.col(id_col).alias("vertex_id"), F.col(label_col).alias("label"))
+              for v in vertex_frames]
+    return (union_all(listed).where(F.col("vertex_id").isNotNull())
+            .groupBy("vertex_id").agg(F.min("label").alias("label")))
+
+
 def graph_size(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """One row: n_vertices and n_edges."""
     n_vertices = vertices.agg(F.count(F.lit(1))).scalar()
@@ -51,7 +65,11 @@ def graph_size(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 def triplets(vertices: DataFrame, edges: DataFrame, src_col: str = "src_id",
              dst_col: str = "dst_id", relation_col: str = "relation") -> DataFrame:
-    """Each edge with both endpoint labels: src, src_label, relation, dst, dst_label."""
+    """Each edge with both endpoint labels: src, src_label, relation, dst, dst_label.
+
+    ``vertices`` may be the full vertex table or just :func:`vertex_labels`;
+    endpoints without a labelled vertex row get a null label either way.
+    """
     src_v = vertices.select(F.col("vertex_id").alias("src"), F.col("label").alias("src_label"))
     dst_v = vertices.select(F.col("vertex_id").alias("dst"), F.col("label").alias("dst_label"))
     e = edges.select(F.col(src_col).alias("src"), F.col(relation_col).alias("relation"),

@@ -362,3 +362,76 @@ HOURLY_TRAFFIC_ROLLUP_SQL = (
 PARSED_LOG_ARCHIVE_SQL = (
     f"SELECT *, (arrival_ts AT TIME ZONE 'UTC')::DATE AS arrival_date FROM ({PARSED_RECORDS_SQL})"
 )
+
+
+def batch_get_count(spark: SparkSession, data_dir: str, interval: str = "10 seconds") -> DataFrame:
+    """Records whose method contains 'GET' per 10 s batch, 0 for batches between busy ones."""
+    return windows.filled_batch_counts(records(spark, data_dir), "arrival_ts", interval,
+                                       counted=F.col("method").contains("GET"))
+
+
+BATCH_GET_COUNT_SQL = (
+    "WITH b AS (" + batches_sql(PARSED_RECORDS_SQL, "arrival_ts", 10) + "), "
+    "c AS (SELECT batch_start, count(*) FILTER (WHERE contains(method, 'GET')) AS n FROM b GROUP BY 1), "
+    "s AS (SELECT unnest(generate_series(min(batch_start), max(batch_start), INTERVAL 10 SECOND)) "
+    "AS batch_start FROM c) "
+    "SELECT s.batch_start, coalesce(c.n, 0)::BIGINT AS n FROM s LEFT JOIN c USING (batch_start)"
+)
+
+
+def _batch_method_counts(spark: SparkSession, data_dir: str, interval: str) -> DataFrame:
+    return (records(spark, data_dir).groupBy(F.window("arrival_ts", interval).start.alias("batch_start"),
+                                             "method")
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def batch_method_counts(spark: SparkSession, data_dir: str, interval: str = "10 seconds") -> DataFrame:
+    """Records per method per 10 s batch (only methods present in the batch)."""
+    return _batch_method_counts(spark, data_dir, interval)
+
+
+BATCH_METHOD_COUNTS_SQL = (
+    "SELECT batch_start, method, count(*)::BIGINT AS n FROM ("
+    + batches_sql(PARSED_RECORDS_SQL, "arrival_ts", 10) + ") GROUP BY ALL"
+)
+
+
+def running_method_counts(spark: SparkSession, data_dir: str, interval: str = "10 seconds") -> DataFrame:
+    """Total records per method since its first batch, for every batch up to the last one."""
+    return windows.running_totals(_batch_method_counts(spark, data_dir, interval), "method",
+                                  step_seconds=windows.interval_seconds(interval))
+
+
+RUNNING_METHOD_COUNTS_SQL = (
+    "WITH b AS (" + batches_sql(PARSED_RECORDS_SQL, "arrival_ts", 10) + "), "
+    "m AS (SELECT batch_start, method, count(*) AS n FROM b GROUP BY ALL), "
+    "s AS (SELECT unnest(generate_series(min(batch_start), max(batch_start), INTERVAL 10 SECOND)) AS batch_start FROM b), "
+    "f AS (SELECT method, min(batch_start) AS lo FROM m GROUP BY 1), "
+    "ms AS (SELECT f.method, s.batch_start FROM f JOIN s ON s.batch_start >= f.lo) "
+    "SELECT ms.batch_start, ms.method, (sum(coalesce(m.n, 0)) OVER (PARTITION BY ms.method "
+    "ORDER BY ms.batch_start))::BIGINT AS n FROM ms LEFT JOIN m USING (method, batch_start)"
+)
+
+
+def window_graph_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vertex and edge counts of each window's traffic graph (D + 4N and 4N) and its D addresses."""
+    return graph.window_graph_summary(records(spark, data_dir))
+
+
+WINDOW_GRAPH_SIZE_SQL = (
+    "SELECT window_start, window_end, (count(DISTINCT ip) + 4 * count(*))::BIGINT AS n_vertices, "
+    "(4 * count(*))::BIGINT AS n_edges, count(DISTINCT ip)::BIGINT AS n_ips FROM ("
+    + sliding_windows_sql(PARSED_RECORDS_SQL) + ") GROUP BY ALL"
+)
+
+
+def window_distinct_ip_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of distinct client addresses per window (two-level aggregate)."""
+    out = graph.window_graph_summary(records(spark, data_dir))
+    return out.select("window_start", "window_end", F.col("n_ips").alias("n"))
+
+
+WINDOW_DISTINCT_IP_COUNT_SQL = (
+    "SELECT window_start, window_end, count(DISTINCT ip)::BIGINT AS n FROM ("
+    + sliding_windows_sql(PARSED_RECORDS_SQL) + ") GROUP BY ALL"
+)

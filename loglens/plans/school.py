@@ -58,7 +58,9 @@ GRAPH_SIZE_SQL = (
 
 def graph_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every edge with both endpoint labels."""
-    return graph.triplets(*school_graph(spark, data_dir))
+    labels = graph.vertex_labels([read_table(spark, data_dir, "subjects"),
+                                  read_table(spark, data_dir, "school_vertices")])
+    return graph.triplets(labels, read_table(spark, data_dir, "school_edges"))
 
 
 GRAPH_TRIPLETS_SQL = (
@@ -114,3 +116,11 @@ SCHOOL_GRAPH_COMPONENTS_SQL = (
 def school_graph_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of every vertex (damping 0.85), summing to 1."""
     return pagerank(*school_graph(spark, data_dir))
+
+
+def graph_in_neighbors(spark: SparkSession, data_dir: str, label: str = "Math") -> DataFrame:
+    """Edges whose destination label equals ``label`` ignoring case."""
+    return graph.in_neighbors(graph_triplets(spark, data_dir), label)
+
+
+GRAPH_IN_NEIGHBORS_SQL = SCHOOL_GRAPH_JOB_SQL

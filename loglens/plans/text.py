@@ -67,3 +67,18 @@ def column_sum(spark: SparkSession, data_dir: str,
 
 
 COLUMN_SUM_SQL = f"SELECT sum({STAFF_COUNT_SQL})::BIGINT AS total FROM company_docs"
+
+
+def project_columns(spark: SparkSession, data_dir: str,
+                    columns: tuple[str, ...] | None = ("Name", "No_Of_Emp"),
+                    view: str = "departments") -> DataFrame:
+    """Select named columns (or every column with ``columns=None``) of the department table in SQL."""
+    company_records(spark, data_dir).createOrReplaceTempView(view)
+    selected = "*" if columns is None else ", ".join(f"`{c}`" for c in columns)
+    return spark.sql(f"SELECT {selected} FROM {view}")
+
+
+PROJECT_COLUMNS_SQL = (
+    "SELECT CASE WHEN json_type(doc, '$.Name') = 'VARCHAR' THEN json_extract_string(doc, '$.Name') END AS \"Name\", "
+    f"{STAFF_COUNT_SQL} AS \"No_Of_Emp\" FROM company_docs"
+)
