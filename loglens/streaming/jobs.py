@@ -71,7 +71,9 @@ def traffic_counts(spark: SparkSession, landing: str, output: str, checkpoint: s
     counts (with the value sums and value lists of each window and code) and
     the reject table of lines that do not parse.  Running totals and the GET
     counts of every batch (0 for idle ones) are derived from the per-batch
-    counts when the report is read.  Output rows: output, start, end, key, n.
+    counts when the report is read.  The per-window status sums and value
+    lists are written to ``output/window_values``.  Output rows: output,
+    start, end, key, n.
     """
     lines = read_landing(spark, landing, "access_lines", max_files_per_trigger)
     records = parse_access_log(lines).withWatermark("arrival_ts", arrival_delay)
@@ -88,6 +90,7 @@ def traffic_counts(spark: SparkSession, landing: str, output: str, checkpoint: s
               _sub(checkpoint, "rejects"), available_now=available_now),
     ]
     run(queries)
+    window_status_side_outputs(spark, output).write.mode("overwrite").parquet(_sub(output, "window_values"))
     return traffic_report(spark, output, batch)
 
 
@@ -120,10 +123,17 @@ def traffic_report(spark: SparkSession, output: str, batch: str = "10 seconds")
 
 
 def window_status_side_outputs(spark: SparkSession, output: str) -> DataFrame:
-    """Per window and status code: count, sum of ones and the list of values (all ones)."""
+    """Per window and status code: the record count, the sum of the values and the value list.
+
+    Every record contributes the value 1, so the list is kept as (value,
+    multiplicity) runs: ``value_runs`` holds one entry whatever the window's
+    size, and ``F.flatten(F.transform(...array_repeat...))`` expands it when a
+    consumer needs the literal list.
+    """
     statuses = flatten_window(ChangeLog(_sub(output, "window_status")).latest(
         spark, ["window", "resp_code"], ["n", "total"]))
-    return statuses.withColumn("vals", F.array_repeat(F.lit(1).cast("bigint"), F.col("n").cast("int")))
+    runs = F.array(F.struct(F.lit(1).cast("bigint").alias("value"), F.col("n").alias("multiplicity")))
+    return statuses.select("window_start", "window_end", "resp_code", "n", "total", runs.alias("value_runs"))
 
 
 def log_archive(spark: SparkSession, landing: str, output: str, checkpoint: str,

@@ -40,6 +40,9 @@ def test_traffic_job_window_counts_equal_table(spark, small_dir, tmp_path):
     streamed = Counter((r.start, r.key, r.n) for r in report.where("output = 'window_status'").collect())
     table = Counter((r.window_start, r.resp_code, r.n) for r in window_status_counts(spark, small_dir).collect())
     assert streamed == table
+    values = spark.read.parquet(str(tmp_path / "out" / "window_values")).collect()
+    assert Counter((r.window_start, r.resp_code, r.total) for r in values) == table
+    assert all(sum(run.multiplicity for run in r.value_runs) == r.n for r in values)
 
 
 def test_archive_round_trip_and_replay(spark, small_dir, tmp_path):
