@@ -82,3 +82,23 @@ def test_batch_functions_sum_to_table_counts(spark, small_dir, tmp_path):
     state = jobs.keyed_state_update(spark, landing, str(tmp_path / "ks"), str(tmp_path / "ks_ckpt"),
                                     max_files_per_trigger=1)
     assert {r.key: r.state for r in state.collect()} == dict(expected)
+
+
+def test_change_log_snapshots_keep_answers(spark, tmp_path):
+    from loglens.streaming.changelog import ChangeLog
+    log = ChangeLog(str(tmp_path / "log"))
+    # Made-up per-batch updates: key k gets value 10 * batch + k in every third batch.
+    for batch in range(7):
+        rows = [(f"k{k}", 10 * batch + k) for k in range(4) if (batch + k) % 3 == 0]
+        log(spark.createDataFrame(rows, "key string, v bigint"), batch)
+    expected = {}
+    for batch in range(7):
+        for k in range(4):
+            if (batch + k) % 3 == 0:
+                expected[f"k{k}"] = 10 * batch + k
+    first = {r.key: r.v for r in log.latest(spark, ["key"], ["v"], compact_after=3).collect()}
+    assert first == expected
+    assert log._snapshot(spark) == 6
+    log(spark.createDataFrame([("k0", 999)], "key string, v bigint"), 7)
+    expected["k0"] = 999
+    assert {r.key: r.v for r in log.latest(spark, ["key"], ["v"], compact_after=3).collect()} == expected
