@@ -78,11 +78,15 @@ def ship_package(spark: SparkSession) -> None:
     """Make the loglens package importable by executor Python workers.
 
     Needed only by jobs that run library Python code on the executors (the
-    per-row archive writer).  The package is zipped once per session into the
-    run folder and added with ``addPyFile``, as ``--py-files`` would on submit.
+    per-row archive writer and the keyed-state fold).  In local mode the
+    package is zipped once per session into the run folder and added with
+    ``addPyFile``; on a cluster the package is expected to be shipped with
+    ``spark-submit --py-files``, and nothing is done here.
     """
     import shutil
 
+    if not spark.sparkContext.master.startswith("local"):
+        return
     conf = spark.sparkContext.getConf()
     if conf.get("spark.loglens.shipped", "false") == "true" or spark.conf.get(
             "spark.loglens.shipped", "false") == "true":
