@@ -176,7 +176,7 @@ def batch_head(records: DataFrame, n: int = 100, time_col: str = "arrival_ts",
                cols: Sequence[str] = ("line_id", "method", "request", "resp_code")) -> DataFrame:
     """At most ``n`` records of each batch, for inspection.
 
-    Which records are shown is not part of the contract; ordering by
+    Which records are shown is left open; ordering by
     ``order_by`` only makes the choice repeatable.  Spark plans the per-batch
     limit as a partial limit before the shuffle, so a busy batch ships at most
     ``n`` rows per task.
