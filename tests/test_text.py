@@ -30,3 +30,13 @@ def test_matches_brute_force(spark):
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     got = [r.w for r in df.select(split_on_spaces("line").alias("w")).collect()]
     assert got == [java_split(x) for x in lines]
+
+
+def test_random_lines_split_like_java(spark):
+    import random
+    rng = random.Random(11)
+    alphabet = [" ", " ", "a", "b", "\t", "é", "é", "日"]
+    lines = ["".join(rng.choice(alphabet) for _ in range(rng.randrange(10))) for _ in range(800)]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    got = {r.i: r.w for r in df.select("i", split_on_spaces("line").alias("w")).collect()}
+    assert [got[i] for i in range(len(lines))] == [java_split(x) for x in lines]
