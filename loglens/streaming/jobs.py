@@ -11,6 +11,8 @@ a replayed batch twice.
 
 from __future__ import annotations
 
+import math
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,44 +65,51 @@ def _aggregate_to_log(agg: DataFrame, log: ChangeLog, checkpoint: str, available
 
 def traffic_counts(spark: SparkSession, landing: str, output: str, checkpoint: str,
                    batch: str = "10 seconds", length: str = "40 seconds", slide: str = "20 seconds",
-                   max_files_per_trigger: int | None = None, arrival_delay: str = ARRIVAL_DELAY,
-                   available_now: bool = True) -> DataFrame:
+                   max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
     """Per-batch GET and method counts, running method totals and window status counts.
 
-    Three queries share the landing folder: batch method counts, window status
-    counts (with the value sums and value lists of each window and code) and
-    the reject table of lines that do not parse.  Running totals and the GET
-    counts of every batch (0 for idle ones) are derived from the per-batch
-    counts when the report is read.  The per-window status sums and value
-    lists are written to ``output/window_values``.  Output rows: output,
-    start, end, key, n.
+    One streaming query reads the landing folder once.  Batches of ``batch``
+    and windows of ``length`` sliding by ``slide`` are all unions of panes
+    whose length divides the three durations, so each micro-batch is reduced
+    to record counts per (pane, method, resp_code) and written, with its
+    rejected lines, under its micro-batch id; a replayed micro-batch finds its
+    output committed and adds nothing.  The report rolls panes up into batches
+    and windows, derives running totals and the GET count of every batch (0
+    for idle ones), and writes the per-window status sums and value lists to
+    ``output/window_values``.  Output rows: output, start, end, key, n.
     """
+    pane = math.gcd(interval_seconds(batch), interval_seconds(length), interval_seconds(slide))
+
+    def pane_counts(lines: DataFrame) -> DataFrame:
+        records = parse_access_log(lines.where("_ok").drop("_ok"))
+        return records.groupBy(F.window("arrival_ts", f"{pane} seconds").start.alias("pane"),
+                               "method", "resp_code").agg(F.count(F.lit(1)).alias("n"))
+
+    outputs = BatchOutputs(output, {"pane_counts": pane_counts,
+                                    "rejects": lambda b: b.where(~F.col("_ok")).drop("_ok")},
+                           prepare=lambda b: b.withColumn("_ok", matches_log_format("line")))
     lines = read_landing(spark, landing, "access_lines", max_files_per_trigger)
-    records = parse_access_log(lines).withWatermark("arrival_ts", arrival_delay)
-    methods = records.groupBy(F.window("arrival_ts", batch).alias("window"), "method").agg(
-        F.count(F.lit(1)).alias("n"))
-    statuses = records.groupBy(F.window("arrival_ts", length, slide).alias("window"), "resp_code").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.lit(1)).alias("total"))
-    method_log = ChangeLog(_sub(output, "batch_method"))
-    status_log = ChangeLog(_sub(output, "window_status"))
-    queries = [
-        _aggregate_to_log(methods, method_log, _sub(checkpoint, "batch_method"), available_now),
-        _aggregate_to_log(statuses, status_log, _sub(checkpoint, "window_status"), available_now),
-        start(rejected_lines(lines).writeStream.format("parquet").option("path", _sub(output, "rejects")),
-              _sub(checkpoint, "rejects"), available_now=available_now),
-    ]
-    run(queries)
-    window_status_side_outputs(spark, output).write.mode("overwrite").parquet(_sub(output, "window_values"))
-    return traffic_report(spark, output, batch)
-
-
-def traffic_report(spark: SparkSession, output: str, batch: str = "10 seconds") -> DataFrame:
-    """The traffic-count report from the change logs of :func:`traffic_counts`."""
+    run([start(lines.writeStream.foreachBatch(outputs), checkpoint, available_now=available_now)])
+    window_status_side_outputs(spark, output, length, slide).write.mode("overwrite").parquet(
+        _sub(output, "window_values"))
+    return traffic_report(spark, output, batch, length, slide)
+
+
+def _panes(spark: SparkSession, output: str) -> DataFrame:
+    """Record counts per (pane, method, resp_code), summed over micro-batches."""
+    parts = BatchOutputs(output, {}).read(spark, "pane_counts")
+    return parts.groupBy("pane", "method", "resp_code").agg(F.sum("n").alias("n"))
+
+
+def traffic_report(spark: SparkSession, output: str, batch: str = "10 seconds",
+                   length: str = "40 seconds", slide: str = "20 seconds") -> DataFrame:
+    """The traffic-count report from the pane counts written by :func:`traffic_counts`."""
     step = interval_seconds(batch)
-    per_method = flatten_window(ChangeLog(_sub(output, "batch_method")).latest(
-        spark, ["window", "method"], ["n"]), "batch")
-    statuses = flatten_window(ChangeLog(_sub(output, "window_status")).latest(
-        spark, ["window", "resp_code"], ["n", "total"]))
+    panes = _panes(spark, output)
+    per_method = (panes.groupBy(F.window("pane", batch).alias("window"), "method")
+                  .agg(F.sum("n").alias("n")))
+    per_method = flatten_window(per_method, "batch")
+    statuses = _window_status(panes, length, slide)
 
     def end_of(start_col: Column) -> Column:
         return start_col + F.expr(f"INTERVAL {step} SECONDS")
@@ -113,7 +122,8 @@ def traffic_report(spark: SparkSession, output: str, batch: str = "10 seconds")
         end_of(F.col("batch_start")).alias("end"), F.lit(None).cast("string").alias("key"),
         F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
     batch_method = per_method.select(F.lit("batch_method").alias("output"), F.col("batch_start").alias("start"),
-                                     F.col("batch_end").alias("end"), F.col("method").alias("key"), "n")
+                                     F.col("batch_end").alias("end"), F.col("method").alias("key"),
+                                     F.col("n").cast("bigint").alias("n"))
     running = running_totals(per_method.select("batch_start", "method", "n"), "method", "batch_start", step)
     running_method = running.select(F.lit("running_method").alias("output"), F.col("batch_start").alias("start"),
                                     end_of(F.col("batch_start")).alias("end"), F.col("method").alias("key"), "n")
@@ -122,7 +132,19 @@ def traffic_report(spark: SparkSession, output: str, batch: str = "10 seconds")
     return batch_get.unionByName(batch_method).unionByName(running_method).unionByName(window_status)
 
 
-def window_status_side_outputs(spark: SparkSession, output: str) -> DataFrame:
+def _window_status(panes: DataFrame, length: str, slide: str) -> DataFrame:
+    """Records per sliding window and status code, rolled up from pane counts.
+
+    A pane lies wholly inside every window that contains its start, so the
+    window of the pane start places all of its records.
+    """
+    per_window = (panes.groupBy(F.window("pane", length, slide).alias("window"), "resp_code")
+                  .agg(F.sum("n").cast("bigint").alias("n")))
+    return flatten_window(per_window)
+
+
+def window_status_side_outputs(spark: SparkSession, output: str, length: str = "40 seconds",
+                               slide: str = "20 seconds") -> DataFrame:
     """Per window and status code: the record count, the sum of the values and the value list.
 
     Every record contributes the value 1, so the list is kept as (value,
@@ -130,10 +152,10 @@ def window_status_side_outputs(spark: SparkSession, output: str) -> DataFrame:
     size, and ``F.flatten(F.transform(...array_repeat...))`` expands it when a
     consumer needs the literal list.
     """
-    statuses = flatten_window(ChangeLog(_sub(output, "window_status")).latest(
-        spark, ["window", "resp_code"], ["n", "total"]))
+    statuses = _window_status(_panes(spark, output), length, slide)
     runs = F.array(F.struct(F.lit(1).cast("bigint").alias("value"), F.col("n").alias("multiplicity")))
-    return statuses.select("window_start", "window_end", "resp_code", "n", "total", runs.alias("value_runs"))
+    return statuses.select("window_start", "window_end", "resp_code", "n", F.col("n").alias("total"),
+                           runs.alias("value_runs"))
 
 
 def log_archive(spark: SparkSession, landing: str, output: str, checkpoint: str,
