@@ -223,44 +223,60 @@ def window_sql(spark: SparkSession, landing: str, output: str, checkpoint: str,
 
 def window_graph(spark: SparkSession, landing: str, output: str, checkpoint: str,
                  length: str = "40 seconds", slide: str = "20 seconds",
-                 max_files_per_trigger: int | None = None, arrival_delay: str = ARRIVAL_DELAY,
-                 available_now: bool = True) -> DataFrame:
+                 max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
     """Per sliding window: vertex and edge counts of its client traffic graph and its addresses.
 
     The graph of a window is a star per address with four leaves per record,
-    so it is fully described by the records per (window, ip); that one
-    aggregate gives the distinct IP vertices, D and N.  A second aggregate
-    counts hits per (window, request).  Returns window_start, window_end,
-    n_vertices (D + 4N), n_edges (4N) and n_ips (D).
+    so it is fully described by the records per (window, ip).  One streaming
+    query reads the landing folder once and reduces each micro-batch to
+    record counts per (pane, ip) and per (pane, request), where panes divide
+    the window length and slide; both are written under the micro-batch id,
+    so a replay adds nothing.  Windows are rolled up from panes when read.
+    Returns window_start, window_end, n_vertices (D + 4N), n_edges (4N) and
+    n_ips (D).
     """
+    pane = f"{math.gcd(interval_seconds(length), interval_seconds(slide))} seconds"
+
+    def per_pane(key: str):
+        def fn(lines: DataFrame) -> DataFrame:
+            return (parse_access_log(lines).groupBy(F.window("arrival_ts", pane).start.alias("pane"), key)
+                    .agg(F.count(F.lit(1)).alias("n")))
+        return fn
+
+    outputs = BatchOutputs(output, {"pane_ips": per_pane("ip"), "pane_urls": per_pane("request")})
     lines = read_landing(spark, landing, "access_lines", max_files_per_trigger)
-    records = parse_access_log(lines).withWatermark("arrival_ts", arrival_delay)
-    w = F.window("arrival_ts", length, slide).alias("window")
-    per_ip = records.groupBy(w, "ip").agg(F.count(F.lit(1)).alias("n"))
-    per_url = records.groupBy(w, "request").agg(F.count(F.lit(1)).alias("n"))
-    ip_log, url_log = ChangeLog(_sub(output, "window_ips")), ChangeLog(_sub(output, "window_urls"))
-    run([_aggregate_to_log(per_ip, ip_log, _sub(checkpoint, "window_ips"), available_now),
-         _aggregate_to_log(per_url, url_log, _sub(checkpoint, "window_urls"), available_now)])
-    return window_graph_report(spark, output)
+    run([start(lines.writeStream.foreachBatch(outputs), checkpoint, available_now=available_now)])
+    return window_graph_report(spark, output, length, slide)
+
+
+def _window_key_counts(spark: SparkSession, output: str, name: str, key: str, length: str,
+                       slide: str) -> DataFrame:
+    """Records per (window, key) rolled up from the pane counts ``name``."""
+    panes = BatchOutputs(output, {}).read(spark, name)
+    return (panes.groupBy(F.window("pane", length, slide).alias("window"), key)
+            .agg(F.sum("n").cast("bigint").alias("n")))
 
 
-def window_graph_report(spark: SparkSession, output: str) -> DataFrame:
-    ips = ChangeLog(_sub(output, "window_ips")).latest(spark, ["window", "ip"], ["n"])
+def window_graph_report(spark: SparkSession, output: str, length: str = "40 seconds",
+                        slide: str = "20 seconds") -> DataFrame:
+    ips = _window_key_counts(spark, output, "pane_ips", "ip", length, slide)
     per_window = ips.groupBy("window").agg(F.count(F.lit(1)).alias("n_ips"), F.sum("n").alias("_n"))
     return flatten_window(per_window.select(
         "window", (F.col("n_ips") + 4 * F.col("_n")).alias("n_vertices"),
         (4 * F.col("_n")).alias("n_edges"), "n_ips"))
 
 
-def window_graph_ips(spark: SparkSession, output: str) -> DataFrame:
+def window_graph_ips(spark: SparkSession, output: str, length: str = "40 seconds",
+                     slide: str = "20 seconds") -> DataFrame:
     """The distinct IP vertices ('IP=<ip>') of each window."""
-    ips = ChangeLog(_sub(output, "window_ips")).latest(spark, ["window", "ip"], ["n"])
+    ips = _window_key_counts(spark, output, "pane_ips", "ip", length, slide)
     return flatten_window(ips.select("window", F.concat(F.lit("IP="), "ip").alias("vertex")))
 
 
-def window_graph_urls(spark: SparkSession, output: str) -> DataFrame:
+def window_graph_urls(spark: SparkSession, output: str, length: str = "40 seconds",
+                      slide: str = "20 seconds") -> DataFrame:
     """Hits per request URL per window."""
-    return flatten_window(ChangeLog(_sub(output, "window_urls")).latest(spark, ["window", "request"], ["n"]))
+    return flatten_window(_window_key_counts(spark, output, "pane_urls", "request", length, slide))
 
 
 def feed_batch_counts(spark: SparkSession, feed_dirs: dict[str, str], output: str, checkpoint: str,

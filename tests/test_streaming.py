@@ -102,3 +102,16 @@ def test_change_log_snapshots_keep_answers(spark, tmp_path):
     log(spark.createDataFrame([("k0", 999)], "key string, v bigint"), 7)
     expected["k0"] = 999
     assert {r.key: r.v for r in log.latest(spark, ["key"], ["v"], compact_after=3).collect()} == expected
+
+
+def test_window_graph_job_side_outputs_equal_tables(spark, small_dir, tmp_path):
+    from loglens.plans.logs import window_distinct_ips, window_url_counts
+    lines = read_table(spark, small_dir, "access_lines")
+    landing, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _stage(lines, "arrival_ts", landing, 3)
+    summary = jobs.window_graph(spark, landing, out, str(tmp_path / "ckpt"), max_files_per_trigger=1)
+    ips = Counter((r.window_start, r.vertex) for r in jobs.window_graph_ips(spark, out).collect())
+    assert ips == Counter((r.window_start, "IP=" + r.ip) for r in window_distinct_ips(spark, small_dir).collect())
+    urls = Counter((r.window_start, r.request, r.n) for r in jobs.window_graph_urls(spark, out).collect())
+    assert urls == Counter((r.window_start, r.request, r.n) for r in window_url_counts(spark, small_dir).collect())
+    assert all(r.n_vertices == r.n_ips + r.n_edges for r in summary.collect())
