@@ -281,25 +281,29 @@ def window_graph_urls(spark: SparkSession, output: str, length: str = "40 second
 
 def feed_batch_counts(spark: SparkSession, feed_dirs: dict[str, str], output: str, checkpoint: str,
                       batch: str = "2 seconds", max_files_per_trigger: int | None = None,
-                      arrival_delay: str = ARRIVAL_DELAY, available_now: bool = True) -> DataFrame:
+                      available_now: bool = True) -> DataFrame:
     """Events per batch of receive time over all feeds, 0 for idle batches between busy ones.
 
-    Bodies are decoded (invalid UTF-8 replaced) into ``output/lines``; every
-    event counts once whatever its body.
+    One query merges a stream per feed and, per micro-batch, writes the
+    decoded lines (invalid UTF-8 replaced) to ``output/lines`` and the event
+    count per batch to ``output/batch_counts``, both under the micro-batch
+    id, so a replay adds nothing.  Every event counts once whatever its body.
     """
+    def decoded(events: DataFrame) -> DataFrame:
+        return events.select("event_id", "feed", "received_at", decode_utf8("body").alias("line"))
+
+    def counts(events: DataFrame) -> DataFrame:
+        return (events.groupBy(F.window("received_at", batch).start.alias("batch_start"))
+                .agg(F.count(F.lit(1)).alias("n")))
+
+    outputs = BatchOutputs(output, {"lines": decoded, "batch_counts": counts})
     events = read_feeds(spark, feed_dirs, "feed_events", max_files_per_trigger)
-    decoded = events.select("event_id", "feed", "received_at", decode_utf8("body").alias("line"))
-    counts = (events.withWatermark("received_at", arrival_delay)
-              .groupBy(F.window("received_at", batch).alias("window")).agg(F.count(F.lit(1)).alias("n")))
-    log = ChangeLog(_sub(output, "batch_counts"))
-    run([start(decoded.writeStream.format("parquet").option("path", _sub(output, "lines")),
-               _sub(checkpoint, "lines"), available_now=available_now),
-         _aggregate_to_log(counts, log, _sub(checkpoint, "batch_counts"), available_now)])
-    per_batch = log.latest(spark, ["window"], ["n"]).select(F.col("window.start").alias("t"), "n")
+    run([start(events.writeStream.foreachBatch(outputs), checkpoint, available_now=available_now)])
+    per_batch = outputs.read(spark, "batch_counts").groupBy("batch_start").agg(F.sum("n").alias("n"))
     step = interval_seconds(batch)
-    bounds = per_batch.agg(F.min("t").alias("lo"), F.max("t").alias("hi"))
+    bounds = per_batch.agg(F.min("batch_start").alias("lo"), F.max("batch_start").alias("hi"))
     series = time_series(bounds, "lo", "hi", step, "batch_start")
-    return series.join(per_batch.withColumnRenamed("t", "batch_start"), "batch_start", "left").select(
+    return series.join(per_batch, "batch_start", "left").select(
         "batch_start", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 

@@ -115,3 +115,21 @@ def test_window_graph_job_side_outputs_equal_tables(spark, small_dir, tmp_path):
     urls = Counter((r.window_start, r.request, r.n) for r in jobs.window_graph_urls(spark, out).collect())
     assert urls == Counter((r.window_start, r.request, r.n) for r in window_url_counts(spark, small_dir).collect())
     assert all(r.n_vertices == r.n_ips + r.n_edges for r in summary.collect())
+
+
+def test_feed_counts_and_decoded_lines(spark, small_dir, tmp_path):
+    import datetime as dt
+    events = read_table(spark, small_dir, "feed_events")
+    dirs = {}
+    for feed in ("feed-1", "feed-2"):
+        dirs[feed] = str(tmp_path / feed)
+        _stage(events.where(F.col("feed") == feed).drop("feed"), "received_at", dirs[feed], 2)
+    out = str(tmp_path / "out")
+    got = {r.batch_start: r.n for r in jobs.feed_batch_counts(spark, dirs, out, str(tmp_path / "ckpt")).collect()}
+    times = [r.received_at for r in events.select("received_at").collect()]
+    starts = Counter(t.replace(microsecond=0) - dt.timedelta(seconds=t.second % 2) for t in times)
+    first, last = min(starts), max(starts)
+    assert len(got) == int((last - first).total_seconds()) // 2 + 1
+    assert {k: v for k, v in got.items() if v} == dict(starts) and sum(got.values()) == len(times)
+    lines = spark.read.parquet(f"{out}/lines")
+    assert lines.count() == len(times) and lines.select("event_id").distinct().count() == len(times)
