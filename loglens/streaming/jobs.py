@@ -1,12 +1,20 @@
 """Streaming jobs.  Each takes input, output and checkpoint paths and its durations.
 
-A job runs its queries incrementally (``available_now=True``: process what has
-landed, then stop) or continuously, and returns its report as a DataFrame
-read back from the output folder.  Aggregations run in update mode with a
-watermark on arrival time, so state of intervals that can no longer change is
-dropped; their results go through a :class:`ChangeLog`.  Archives use Spark's
-file sink, which records committed files in its own log and so never writes
-a replayed batch twice.
+A job runs incrementally (``available_now=True``: process what has landed,
+then stop) or continuously, and returns its report as a DataFrame read back
+from the output folder.  Two patterns keep results exactly-once:
+
+* Jobs whose answers are sums over records (traffic counts, graph per
+  window, feed batch counts) read the input once per micro-batch in
+  ``foreachBatch`` and write small partial counts per time pane, with any
+  side outputs, under the micro-batch id (:class:`BatchOutputs`); reports
+  roll the panes up into batches and windows.
+* Jobs with SQL, word or per-key state keep Spark's streaming state (update
+  mode, watermark on the event column) and record each micro-batch's updated
+  rows in a :class:`ChangeLog`.
+
+Archives use Spark's file sink, which records committed files in its own
+log and so never writes a replayed batch twice.
 """
 
 from __future__ import annotations
