@@ -105,8 +105,7 @@ def traffic_counts(spark: SparkSession, landing: str, output: str, checkpoint: s
 
 def _panes(spark: SparkSession, output: str) -> DataFrame:
     """Record counts per (pane, method, resp_code), summed over micro-batches."""
-    parts = BatchOutputs(output, {}).read(spark, "pane_counts")
-    return parts.groupBy("pane", "method", "resp_code").agg(F.sum("n").alias("n"))
+    return BatchOutputs(output, {}).read_summed(spark, "pane_counts", ["pane", "method", "resp_code"])
 
 
 def traffic_report(spark: SparkSession, output: str, batch: str = "10 seconds",
@@ -260,7 +259,7 @@ def window_graph(spark: SparkSession, landing: str, output: str, checkpoint: str
 def _window_key_counts(spark: SparkSession, output: str, name: str, key: str, length: str,
                        slide: str) -> DataFrame:
     """Records per (window, key) rolled up from the pane counts ``name``."""
-    panes = BatchOutputs(output, {}).read(spark, name)
+    panes = BatchOutputs(output, {}).read_summed(spark, name, ["pane", key])
     return (panes.groupBy(F.window("pane", length, slide).alias("window"), key)
             .agg(F.sum("n").cast("bigint").alias("n")))
 
@@ -307,7 +306,7 @@ def feed_batch_counts(spark: SparkSession, feed_dirs: dict[str, str], output: st
     outputs = BatchOutputs(output, {"lines": decoded, "batch_counts": counts})
     events = read_feeds(spark, feed_dirs, "feed_events", max_files_per_trigger)
     run([start(events.writeStream.foreachBatch(outputs), checkpoint, available_now=available_now)])
-    per_batch = outputs.read(spark, "batch_counts").groupBy("batch_start").agg(F.sum("n").alias("n"))
+    per_batch = outputs.read_summed(spark, "batch_counts", ["batch_start"])
     step = interval_seconds(batch)
     bounds = per_batch.agg(F.min("batch_start").alias("lo"), F.max("batch_start").alias("hi"))
     series = time_series(bounds, "lo", "hi", step, "batch_start")
@@ -474,6 +473,35 @@ class BatchOutputs:
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(f"{self.root}/{name}")
 
+    def read_summed(self, spark: SparkSession, name: str, keys: list[str], value: str = "n",
+                    compact_after: int = 50) -> DataFrame:
+        """``value`` summed per ``keys`` over every committed micro-batch of output ``name``.
+
+        The sums up to some micro-batch are kept as snapshots under
+        ``<root>/<name>_snapshots/upto=<id>``; a read takes the newest one
+        plus the micro-batches after it, and writes a new snapshot once
+        ``compact_after`` newer micro-batches have piled up, so reading does
+        not slow down as the stream ages.
+        """
+        table, snaps = f"{self.root}/{name}", f"{self.root}/{name}_snapshots"
+        ids = sorted(int(n.split("=", 1)[1]) for n in child_names(spark, table)
+                     if n.startswith("batch_id=") and committed(spark, f"{table}/batch_id={n.split('=', 1)[1]}"))
+        done = [int(n.split("=", 1)[1]) for n in child_names(spark, snaps)
+                if n.startswith("upto=") and committed(spark, f"{snaps}/{n}")]
+        upto = max(done) if done else None
+        rows = spark.read.parquet(table).select(*keys, value, "batch_id")
+        if upto is not None:
+            rows = rows.where(F.col("batch_id") > upto).drop("batch_id").unionByName(
+                spark.read.parquet(f"{snaps}/upto={upto}"))
+        else:
+            rows = rows.drop("batch_id")
+        summed = rows.groupBy(*keys).agg(F.sum(value).alias(value))
+        newer = [i for i in ids if upto is None or i > upto]
+        if len(newer) >= compact_after:
+            summed.write.mode("overwrite").parquet(f"{snaps}/upto={newer[-1]}")
+            return self.read_summed(spark, name, keys, value, compact_after)
+        return summed
+
 
 def batch_transform(spark: SparkSession, landing: str, output: str, checkpoint: str, fn=method_counts,
                     max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:

@@ -133,3 +133,15 @@ def test_feed_counts_and_decoded_lines(spark, small_dir, tmp_path):
     assert {k: v for k, v in got.items() if v} == dict(starts) and sum(got.values()) == len(times)
     lines = spark.read.parquet(f"{out}/lines")
     assert lines.count() == len(times) and lines.select("event_id").distinct().count() == len(times)
+
+
+def test_summed_outputs_snapshots_keep_totals(spark, tmp_path):
+    outputs = jobs.BatchOutputs(str(tmp_path / "o"), {"counts": lambda b: b})
+    # Made-up per-batch partial counts for the test.
+    for batch in range(5):
+        outputs(spark.createDataFrame([("a", batch), ("b", 1)], "k string, n bigint"), batch)
+    first = {r.k: r.n for r in outputs.read_summed(spark, "counts", ["k"], compact_after=3).collect()}
+    assert first == {"a": 10, "b": 5}
+    outputs(spark.createDataFrame([("a", 7), ("c", 2)], "k string, n bigint"), 5)
+    assert {r.k: r.n for r in outputs.read_summed(spark, "counts", ["k"], compact_after=3).collect()} == \
+        {"a": 17, "b": 5, "c": 2}
