@@ -145,3 +145,29 @@ def test_summed_outputs_snapshots_keep_totals(spark, tmp_path):
     outputs(spark.createDataFrame([("a", 7), ("c", 2)], "k string, n bigint"), 5)
     assert {r.k: r.n for r in outputs.read_summed(spark, "counts", ["k"], compact_after=3).collect()} == \
         {"a": 17, "b": 5, "c": 2}
+
+
+def test_url_totals_merge_and_rerun(spark, small_dir, tmp_path):
+    lines = read_table(spark, small_dir, "access_lines")
+    landing, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
+    _stage(lines, "arrival_ts", landing, 3)
+    first = {r.request: (r.hits, r.last_arrival) for r in
+             jobs.url_totals(spark, landing, out, ckpt, max_files_per_trigger=1).collect()}
+    again = {r.request: (r.hits, r.last_arrival) for r in jobs.url_totals(spark, landing, out, ckpt).collect()}
+    recs = records(spark, small_dir).select("request", "arrival_ts").collect()
+    hits = Counter(r.request for r in recs)
+    last = {}
+    for r in recs:
+        last[r.request] = max(last.get(r.request, r.arrival_ts), r.arrival_ts)
+    assert first == again == {k: (hits[k], last[k]) for k in hits}
+
+
+def test_event_time_stream_equals_table(spark, small_dir, tmp_path):
+    from loglens.plans.logs import event_time_status_counts
+    lines = read_table(spark, small_dir, "access_lines")
+    landing = str(tmp_path / "in")
+    _stage(lines, "arrival_ts", landing, 3)
+    streamed = jobs.event_time_status_counts(spark, landing, str(tmp_path / "out"), str(tmp_path / "ckpt"),
+                                             max_files_per_trigger=1)
+    table = event_time_status_counts(spark, small_dir)
+    assert Counter(tuple(r) for r in streamed.collect()) == Counter(tuple(r) for r in table.collect())
