@@ -171,3 +171,16 @@ def test_event_time_stream_equals_table(spark, small_dir, tmp_path):
                                              max_files_per_trigger=1)
     table = event_time_status_counts(spark, small_dir)
     assert Counter(tuple(r) for r in streamed.collect()) == Counter(tuple(r) for r in table.collect())
+
+
+def test_dedupe_keeps_one_row_per_delivery(spark, data_root, tmp_path):
+    odd = f"{data_root}/odd"
+    lines = read_table(spark, odd, "access_lines")
+    landing = str(tmp_path / "in")
+    _stage(lines, "arrival_ts", landing, 3)
+    kept = jobs.dedupe_lines(spark, landing, str(tmp_path / "out"), str(tmp_path / "ckpt"),
+                             max_files_per_trigger=1).collect()
+    ids = Counter(r.line_id for r in kept)
+    assert set(ids.values()) == {1}
+    assert len(ids) == lines.select("line_id").distinct().count()
+    assert lines.count() > len(ids)
