@@ -5,7 +5,6 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-import oracle
 from loglens.plans.logs import records, window_status_counts
 from loglens.sources.tables import read_table
 from loglens.streaming import jobs
