@@ -19,29 +19,46 @@ def connected_components(vertices: DataFrame, edges: DataFrame, src_col: str = "
                          dst_col: str = "dst_id", max_rounds: int = 200) -> DataFrame:
     """Weakly connected components: each vertex gets the smallest id of its component.
 
-    Labels start as the vertex's own id and each round every vertex takes the
-    smallest label among itself and its neighbours (edges followed both ways),
-    until no label changes.  Parallel edges and self-loops are dropped first as
-    they cannot change a label.
+    Uses the Large-Star / Small-Star alternation (Kiveris et al., 2014) on
+    the undirected edge set, which converges in O(log^2 n) rounds whatever
+    the graph's diameter.  Large-star links every neighbour larger than a
+    node to the smallest id of the node's neighbourhood; small-star links a
+    node and its smaller neighbours to the smallest of them.  Each step emits
+    one edge per existing edge, never pairs of neighbours, so a hub costs its
+    degree.  At the fixed point every component is a star around its
+    smallest id.  Each round is written as a checkpoint.
     """
     shared_dir(vertices.sparkSession)
-    pairs = edges.select(F.col(src_col).alias("a"), F.col(dst_col).alias("b")).where(
+    und = edges.select(F.col(src_col).alias("a"), F.col(dst_col).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
-    pairs = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    # Each undirected edge once, as (larger, smaller).
+    pairs = und.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     pairs = pairs.checkpoint(eager=True)
-    labels = vertices.select("vertex_id", F.col("vertex_id").alias("component")).checkpoint(eager=True)
+
+    def large_star(p: DataFrame) -> DataFrame:
+        both = p.select("u", "v").unionByName(p.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        out = both.where(F.col("v") > F.col("u")).join(smallest, "u").select(
+            F.col("v").alias("u"), F.col("m").alias("v"))
+        return out.where(F.col("u") != F.col("v")).distinct()
+
+    def small_star(p: DataFrame) -> DataFrame:
+        smallest = p.groupBy("u").agg(F.min("v").alias("m"))
+        linked = p.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        hubs = smallest.select("u", F.col("m").alias("v"))
+        out = linked.unionByName(hubs).select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+        return out.where(F.col("u") != F.col("v")).distinct()
+
     for _ in range(max_rounds):
-        offers = (pairs.join(labels.withColumnRenamed("vertex_id", "a"), "a")
-                  .groupBy(F.col("b").alias("vertex_id")).agg(F.min("component").alias("_offer")))
-        updated = (labels.join(offers, "vertex_id", "left")
-                   .select("vertex_id", F.least("component", F.coalesce("_offer", "component"))
-                           .alias("component"), (F.col("_offer") < F.col("component")).alias("_moved")))
-        updated = updated.checkpoint(eager=True)
-        moved = updated.where("_moved").limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
+        after = small_star(large_star(pairs)).checkpoint(eager=True)
+        changed = (after.join(pairs, ["u", "v"], "left_anti").limit(1).count()
+                   + pairs.join(after, ["u", "v"], "left_anti").limit(1).count())
+        pairs = after
+        if changed == 0:
             break
-    return labels
+    parent = pairs.groupBy("u").agg(F.min("v").alias("component"))
+    return (vertices.select("vertex_id").join(parent, vertices["vertex_id"] == parent["u"], "left")
+            .select("vertex_id", F.coalesce("component", "vertex_id").alias("component")))
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, src_col: str = "src_id",

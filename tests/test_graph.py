@@ -71,3 +71,19 @@ def test_pagerank_matches_power_iteration(spark):
         r = new
     assert abs(sum(got.values()) - 1) < 1e-9
     assert max(abs(got[k] - r[idx[k]]) for k in ids) < 1e-9
+
+
+def test_components_on_long_chain_and_hub(spark):
+    import random
+    rng = random.Random(3)
+    ids = list(range(100, 160))
+    rng.shuffle(ids)
+    chain = [(ids[i], ids[i + 1], "mentors") for i in range(len(ids) - 1)]
+    hub = [(500, 500 + k, "mentors") for k in range(1, 30)] + [(530, 501, "mentors")]
+    edges = chain + hub
+    v = spark.createDataFrame([(i,) for i in sorted({x for e in edges for x in e[:2]} | {999})], "vertex_id bigint")
+    e = spark.createDataFrame(edges, "src_id bigint, dst_id bigint, relation string")
+    got = {r.vertex_id: r.component for r in connected_components(v, e).collect()}
+    assert all(got[i] == 100 for i in ids)
+    assert all(got[500 + k] == 500 for k in range(0, 31))
+    assert got[999] == 999
