@@ -112,11 +112,12 @@ def document_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tupl
 class Words:
     """The words of a block of documents: their hashes, byte spans and bounds by document.
 
-    Words ``bounds[i]`` to ``bounds[i + 1]`` belong to document i.
+    Words ``bounds[i]`` to ``bounds[i + 1]`` belong to document i.  ``separators``
+    marks the byte values that end a word.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray) -> None:
-        solid = ~_SPACE[data]
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = _SPACE) -> None:
+        solid = ~separators[data]
         cut = np.zeros(len(data) + 1, bool)
         cut[offsets] = True
         before = np.ones(len(data), bool)
@@ -125,7 +126,8 @@ class Words:
         after[:-1] = ~solid[1:]
         self.starts = np.flatnonzero(solid & (before | cut[:-1]))
         self.ends = np.flatnonzero(solid & (after | cut[1:])) + 1
-        self.hashes = span_hashes(prefix_hashes(_LOWER[data]), self.starts, self.ends)
+        self.prefix = prefix_hashes(_LOWER[data])
+        self.hashes = span_hashes(self.prefix, self.starts, self.ends)
         self.bounds = np.searchsorted(self.starts, offsets)
 
     def runs(self, length: int) -> np.ndarray:
