@@ -25,11 +25,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.text_blocks import (document_blocks, mix, prefix_hashes, prepare, settle, span_hashes,
-                                     string_buffers, unused_name)
+from loglens.llm.text_blocks import (document_blocks, mix, powers, prefix_hashes, prepare, settle,
+                                     span_hashes, string_buffers, unused_name)
 from loglens.sources.tables import read_table
 
 _GROUP_BYTES = 8 << 20
+#: Blocks whose arrays fit a core's cache: every byte of the corpus goes through them.
+_CACHED_BYTES = 1 << 15
 
 
 def _core(length: int) -> int:
@@ -53,13 +55,14 @@ def _find_anchors(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last, data, offsets in document_blocks(batch.column("text")):
+            for first, last, data, offsets in document_blocks(batch.column("text"), _CACHED_BYTES):
                 if len(data) < length:
                     continue
                 prefix = prefix_hashes(data)
-                at = np.arange(len(data) - core + 1)
-                hashes = span_hashes(prefix, at, at + core)
-                least = _sliding_least((hashes & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64), length - core + 1)
+                rank = (prefix[core:] - prefix[:-core]) * powers(len(prefix) - core)[1]
+                rank &= np.uint64(0xFFFFFFFF00000000)
+                rank |= np.arange(len(rank), dtype=np.uint64)
+                least = _sliding_least(rank, length - core + 1)
                 inside = np.repeat(offsets[1:], np.diff(offsets))[:len(least)] - np.arange(len(least)) >= length
                 found = (least[inside] & np.uint64(0xFFFFFFFF)).astype(np.int64)
                 if not len(found):
@@ -69,10 +72,10 @@ def _find_anchors(length: int):
                 start = np.maximum(offsets[row], found - (length - core))
                 end = np.minimum(offsets[row + 1], found + length)
                 content = mix(span_hashes(prefix, start, end) + (found - start).astype(np.uint64))
-                rows = batch.slice(first, last - first).take(pa.array(row))
+                rows = batch.select(["doc_id", "row_key"]).slice(first, last - first).take(pa.array(row))
                 yield pa.RecordBatch.from_arrays([
                     rows.column("doc_id"), rows.column("row_key"), pa.array((found - offsets[row]).astype(np.int32)),
-                    pa.array(hashes[found].view(np.int64)), pa.array(content.view(np.int64)),
+                    pa.array(span_hashes(prefix, found, found + core).view(np.int64)), pa.array(content.view(np.int64)),
                 ], ["doc_id", "row_key", "pos", "anchor", "content"])
 
     return run
