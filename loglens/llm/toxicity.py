@@ -24,12 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.text_blocks import Words, document_blocks, prepare, span_hashes
+from loglens.llm.text_blocks import NOT_LETTERS, Words, document_blocks, prepare, span_hashes
 from loglens.sources.tables import read_table
 
 PREFIXES = (4, 5, 6)
-_SEPARATORS = np.ones(256, bool)
-_SEPARATORS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
 _SEGMENT = 32
 _FAR = 64
 
@@ -109,7 +107,7 @@ def fit_toxicity(texts: list[str], labels: list[int], least_documents: int = 5,
         return model
     parts, owner, row = [], [], 0
     for _, _, data, offsets in document_blocks(pa.array(texts, pa.string())):
-        words = Words(data, offsets, _SEPARATORS)
+        words = Words(data, offsets, NOT_LETTERS)
         parts.append(_spellings(words))
         owner.append(np.repeat(np.arange(row, row + len(offsets) - 1), np.diff(words.bounds)))
         row += len(offsets) - 1
@@ -217,7 +215,7 @@ def _score(model: ToxicityModel, id_column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in document_blocks(batch.column("text")):
-                words = Words(data, offsets, _SEPARATORS)
+                words = Words(data, offsets, NOT_LETTERS)
                 scores, spans = [], []
                 for i, marks in enumerate(_marginals(_spellings(words), words.bounds, model)):
                     x = model.slope * math.log(1e-3 + sum(p for _, p in marks)) + model.intercept

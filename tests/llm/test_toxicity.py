@@ -4,6 +4,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from loglens.llm import toxicity as tx
 from loglens.llm.text_blocks import Words, string_buffers
@@ -38,11 +39,10 @@ def test_unseen_documents_and_spans(spark):
 
 
 def test_marginals_equal_enumeration():
-    import pyarrow as pa
     model = tx.fit_toxicity(*texts(400, 1))
     for text in ("a grumbok b c zzyrt d", "zzyrt zzyrt", "a b zzyrt"):
         data, offsets = string_buffers(pa.array([text]))
-        words = Words(data, offsets, tx._SEPARATORS)
+        words = Words(data, offsets, tx.NOT_LETTERS)
         spell = tx._spellings(words)
         at, weights = tx._evidence(spell, model)
         score = np.full(len(words.starts), model.bias)
