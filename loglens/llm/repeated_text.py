@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm.text_blocks import (document_blocks, mix, powers, prefix_hashes, prepare, settle,
-                                     span_hashes, string_buffers, unused_name)
+                                     span_hashes, string_buffers, unused_name, widened)
 from loglens.sources.tables import read_table
 
 _GROUP_BYTES = 8 << 20
@@ -277,10 +277,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = False)
                 columns + [pa.array(x, pa.string() if t == "string" else pa.int64()) for x, t in zip(new, added.values())],
                 [*kept, *added])
 
-    schema = docs.select(*kept).schema
-    for name, kind in added.items():
-        schema = schema.add(name, kind)
-    return docs.select(*kept).withColumn(key, F.xxhash64("doc_id", "text")).join(found, key, "left").drop(key).mapInArrow(run, schema)
+    marked = docs.select(*kept).withColumn(key, F.xxhash64("doc_id", "text")).join(found, key, "left").drop(key)
+    return marked.mapInArrow(run, widened(docs.select(*kept), added))
 
 
 def repeats_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:

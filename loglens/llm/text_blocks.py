@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from loglens.session import shared_dir, ship_package
 
@@ -50,6 +51,12 @@ def prepare(df: DataFrame) -> DataFrame:
     return df
 
 
+def widened(df: DataFrame, columns: dict[str, str]) -> StructType:
+    """The schema of ``df`` followed by ``columns``, names with their SQL types."""
+    ddl = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    return StructType(df.schema.fields + StructType.fromDDL(ddl).fields)
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

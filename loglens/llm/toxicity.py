@@ -92,15 +92,34 @@ def _chain_gradient(scores: np.ndarray, real: np.ndarray, labels: np.ndarray, mo
     return (labels - toxic) * real, by_move
 
 
-def fit_toxicity(texts: list[str], labels: list[int], least_documents: int = 5, ratio: float = 20.0,
-                 steps: int = 60) -> ToxicityModel:
+def _first_of_copies(texts: list[str]) -> list[int]:
+    """Rows that share none of four minwise word runs with an earlier row.
+
+    Copies of one document would make any of its words look typical of its label.
+    """
+    seen: set[tuple[int, int]] = set()
+    kept, row = [], 0
+    for _, _, data, offsets in document_blocks(pa.array(texts, pa.string())):
+        for runs in Words(data, offsets, NOT_LETTERS).shingle_sets(5):
+            own = {(k, int((runs * np.uint64(2 * k + 1) * np.uint64(0x9E3779B97F4A7C15)).min())) for k in range(4) if len(runs)}
+            if not own & seen:
+                kept.append(row)
+            seen |= own
+            row += 1
+    return kept
+
+
+def fit_toxicity(texts: list[str], labels: list[int], ratio: float = 15.0, steps: int = 60) -> ToxicityModel:
     """Train on documents with labels 0 or 1.
 
-    A spelling becomes a feature when it occurs in ``least_documents`` toxic
-    documents or more and is ``ratio`` times as frequent there as in clean ones.
+    A spelling becomes a feature when it is ``ratio`` times as frequent in toxic
+    documents as in clean ones, and so clearly that no spelling of its length
+    is likely to be by chance (a likelihood ratio above 20 times their number).
+    Of near copies, the first alone is counted.
     Without documents of both labels, every score is the share of toxic ones.
     """
-    labels = np.array(labels, np.int64)
+    kept = _first_of_copies(texts)
+    texts, labels = [texts[i] for i in kept], np.array(labels, np.int64)[kept]
     model = ToxicityModel()
     if not 0 < labels.sum() < len(labels):
         model.intercept = 20.0 if labels.any() else -20.0
@@ -113,15 +132,17 @@ def fit_toxicity(texts: list[str], labels: list[int], least_documents: int = 5,
         row += len(offsets) - 1
     spellings, owner = np.concatenate(parts), np.concatenate(owner)
     n1, n0 = labels.sum(), (1 - labels).sum()
-    toxic_counts, clean = [], labels[owner] == 0
+    toxic_word, chosen = labels[owner] == 1, []
     for column in range(spellings.shape[1]):
-        pairs = pd.DataFrame({"f": spellings[:, column], "d": owner, "y": ~clean}).drop_duplicates(["f", "d"])
-        toxic_counts.append(pairs.groupby("f")["y"].agg(["sum", "count"]))
-    counts = pd.concat(toxic_counts).groupby(level=0).max()
-    toxic, rest = counts["sum"], counts["count"] - counts["sum"]
-    odds = (toxic / n1) / ((rest + 0.5) / n0)
-    chosen = odds[(toxic >= least_documents) & (odds >= ratio)].sort_index()
-    model.features = chosen.index.to_numpy(np.uint64)
+        pairs = pd.DataFrame({"f": spellings[:, column], "d": owner, "y": toxic_word}).drop_duplicates(["f", "d"])
+        counts = pairs.groupby("f")["y"].agg(["sum", "count"])
+        toxic, rest = counts["sum"], counts["count"] - counts["sum"]
+        odds = (toxic / n1) / ((rest + 0.5) / n0)
+        share = counts["count"] / len(labels)
+        surprise = toxic * np.log((toxic / n1 / share).clip(1e-9)) + rest * np.log((rest / n0 / share).clip(1e-9))
+        chosen.append(counts.index[(surprise >= math.log(20 * len(counts))) & (odds >= ratio)].to_numpy(np.uint64))
+    chosen = np.unique(np.concatenate(chosen))
+    model.features = chosen
     model.weights = np.full(len(chosen), 1.0)
     if not len(chosen):
         model.intercept = math.log(n1 / n0)
@@ -237,7 +258,7 @@ def _score(model: ToxicityModel, id_column: str):
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, documents: int = 4000, characters: int = 20_000) -> tuple[list, list]:
-    """Texts and labels of at most ``documents`` labelled rows, half of them toxic where there are enough.
+    """Texts and labels of at most ``documents`` labelled rows, a quarter of them toxic where there are enough.
 
     Rows come in the order of a hash of their id.  Texts of more than
     ``characters`` are left out of training (not of scoring), which bounds what
@@ -245,8 +266,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, documents: int = 4000, c
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic")
     order = F.xxhash64("doc_id", F.lit(11))
-    some = known.where("toxic = 1").orderBy(order).limit(documents // 2).unionByName(
-        known.where("toxic = 0").orderBy(order).limit(documents // 2))
+    some = known.where("toxic = 1").orderBy(order).limit(documents // 4).unionByName(
+        known.where("toxic = 0").orderBy(order).limit(3 * documents // 4))
     rows = docs.select("doc_id", "text").where(F.length("text") <= characters).join(
         F.broadcast(some), "doc_id").select("text", "toxic").limit(documents).collect()
     return [r.text for r in rows], [r.toxic for r in rows]
