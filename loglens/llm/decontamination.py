@@ -48,7 +48,8 @@ class BenchmarkIndex:
     """Postings of item passages by word, with the greatest weight of each list and of each block of it.
 
     A weight is a word's BM25 contribution as a share of what the passage's own
-    text scores, so that 1 is a full match.
+    text scores, so that 1 is a full match.  ``rare`` marks words with short lists,
+    and ``rest`` is what all other words of a passage weigh together.
     """
 
     items: list[tuple[int, np.ndarray, np.ndarray]]
@@ -56,6 +57,8 @@ class BenchmarkIndex:
     words: np.ndarray
     most: np.ndarray
     postings: list[tuple[list[int], list[float], list[float]]]
+    rare: np.ndarray
+    rest: np.ndarray
 
     @classmethod
     def of(cls, rows: list[tuple[int, str | None, str | None]]) -> "BenchmarkIndex":
@@ -75,7 +78,7 @@ class BenchmarkIndex:
                 unit_item.append(len(items))
             items.append((item, np.unique(_run_hashes(asked, RUN_WORDS)), np.unique(_run_hashes(told, RUN_WORDS))))
         if not units:
-            return cls([], [], np.zeros(0, np.uint64), np.zeros(0), [])
+            return cls([], [], np.zeros(0, np.uint64), np.zeros(0), [], np.zeros(0, bool), np.zeros(0))
         counted = [np.unique(u, return_counts=True) for u in units]
         words, frequency = np.unique(np.concatenate([w for w, _ in counted]), return_counts=True)
         idf = np.log(1 + (len(units) - frequency + 0.5) / (frequency + 0.5))
@@ -88,7 +91,35 @@ class BenchmarkIndex:
                 lists[word][0].append(unit)
                 lists[word][1].append(w)
         postings = [(u, w, [max(w[i:i + INDEX_BLOCK]) for i in range(0, len(w), INDEX_BLOCK)]) for u, w in lists]
-        return cls(items, unit_item, words, np.array([max(w) for _, w in lists]), postings)
+        rare = frequency <= max(1, len(units) // 32)
+        rest = np.zeros(len(units))
+        for word in np.flatnonzero(~rare).tolist():
+            rest[lists[word][0]] += lists[word][1]
+        return cls(items, unit_item, words, np.array([max(w) for _, w in lists]), postings, rare, rest)
+
+    def promising(self, terms: np.ndarray, passages: np.ndarray, count: int, threshold: float) -> np.ndarray:
+        """Which of ``count`` passages could reach the threshold for some unit.
+
+        ``terms`` are the known words of the passages.  Only short lists are
+        read; a unit's common words count in full, found or not.
+        """
+        if (self.rest >= threshold - 1e-9).any():
+            return np.ones(count, bool)
+        own = self.rare[terms]
+        terms, passages = terms[own], passages[own]
+        sizes = self._sizes[terms]
+        at = np.repeat(self._starts[terms] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+        keys, inverse = np.unique(np.repeat(passages, sizes) * len(self.rest) + self._units[at], return_inverse=True)
+        reach = np.bincount(inverse, self._weights[at], len(keys)) + self.rest[keys % len(self.rest)]
+        out = np.zeros(count, bool)
+        out[keys[reach >= threshold - 1e-9] // len(self.rest)] = True
+        return out
+
+    def __post_init__(self) -> None:
+        self._sizes = np.array([len(p[0]) for p in self.postings], np.int64)
+        self._starts = np.cumsum(self._sizes) - self._sizes
+        self._units = np.array([u for p in self.postings for u in p[0]], np.int64)
+        self._weights = np.array([w for p in self.postings for w in p[1]])
 
     def search(self, query: list[int], threshold: float) -> list[tuple[int, float]]:
         """Units that score ``threshold`` or more for the distinct words ``query``, with their scores."""
@@ -125,17 +156,6 @@ class BenchmarkIndex:
 def _find_items(index: BenchmarkIndex, threshold: float, overlap: float):
     """A mapInArrow function: verified (document, item) pairs."""
 
-    def best_scores(starts: list[int], last: int, terms: np.ndarray) -> dict[int, float]:
-        best: dict[int, float] = {}
-        for start in starts:
-            own = np.unique(terms[start:min(last, start + 2 * STRIDE)])
-            own = own[own >= 0]
-            if index.most[own].sum() >= threshold:
-                for unit, score in index.search(own.tolist(), threshold):
-                    item = index.unit_item[unit]
-                    best[item] = max(score, best.get(item, 0.0))
-        return best
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
@@ -144,20 +164,31 @@ def _find_items(index: BenchmarkIndex, threshold: float, overlap: float):
                 if not len(words.hashes) or not len(index.words):
                     continue
                 at = np.searchsorted(index.words, words.hashes).clip(max=len(index.words) - 1)
-                terms = np.where(index.words[at] == words.hashes, at, -1)
-                bound = np.concatenate([[0.0], np.cumsum(np.where(terms >= 0, index.most[terms], 0.0))])
-                for row, (a, b) in enumerate(zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist())):
-                    starts = np.arange(a, max(a + 1, b - STRIDE), STRIDE)
-                    ends = np.minimum(b, starts + 2 * STRIDE)
-                    starts = starts[bound[ends] - bound[starts] >= threshold - 1e-9]
-                    for item, score in best_scores(starts.tolist(), b, terms).items():
-                        key, asked, told = index.items[item]
-                        shares = []
-                        for own in (asked, told):
-                            runs = _run_hashes(words.hashes[a:b], RUN_WORDS)
-                            shares.append(float(np.isin(own, runs).mean()))
-                        if min(shares) >= overlap:
-                            found.append((first + row, key, score, *shares))
+                known = np.flatnonzero(index.words[at] == words.hashes)
+                # Passages are two strides long, so a word lies in the one that begins with its stride and the one before.
+                sizes = np.diff(words.bounds)
+                counts = np.maximum(1, -(-sizes // STRIDE) - 1)
+                bases = np.cumsum(counts) - counts
+                row = np.repeat(np.arange(len(sizes)), sizes)[known]
+                stride = (known - words.bounds[row]) // STRIDE
+                later, earlier = np.minimum(stride, counts[row] - 1), np.maximum(stride - 1, 0)
+                twice = later != earlier
+                terms = np.concatenate([at[known], at[known][twice]])
+                passages = np.concatenate([bases[row] + later, (bases[row] + earlier)[twice]])
+                best: dict[tuple[int, int], float] = {}
+                for passage in np.flatnonzero(index.promising(terms, passages, int(counts.sum()), threshold)).tolist():
+                    own = int(np.searchsorted(bases, passage, "right")) - 1
+                    begin = words.bounds[own] + (passage - bases[own]) * STRIDE
+                    inside = slice(*np.searchsorted(known, [begin, min(words.bounds[own + 1], begin + 2 * STRIDE)]))
+                    for unit, score in index.search(np.unique(at[known[inside]]).tolist(), threshold):
+                        key = own, index.unit_item[unit]
+                        best[key] = max(score, best.get(key, 0.0))
+                for (own, item), score in best.items():
+                    runs = _run_hashes(words.hashes[words.bounds[own]:words.bounds[own + 1]], RUN_WORDS)
+                    key, *parts = index.items[item]
+                    shares = [float(np.isin(part, runs).mean()) for part in parts]
+                    if min(shares) >= overlap:
+                        found.append((first + own, key, score, *shares))
             rows = list(zip(*found)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row_key").take(pa.array(rows[0], pa.int64())), batch.column("doc_id").take(pa.array(rows[0], pa.int64())),
