@@ -29,7 +29,9 @@ from pyspark.sql import functions as F
 from loglens.llm.text_blocks import BLOCK_BYTES, document_blocks, prepare, widened
 from loglens.sources.tables import read_table
 
-_KEPT_WORDS = 400_000
+_KEPT_WORDS = 1_000_000
+_INDEXED_CHARACTERS = 200_000
+_encoders: dict[int, Encoder] = {}
 _WORDS = re.compile(r"\n| *[^ \n]+| +(?![^\n])")
 
 
@@ -57,7 +59,7 @@ class Encoder:
     """Encodes documents in one task, remembering the words that it has seen."""
 
     def __init__(self, model: PieceModel) -> None:
-        self.scores = {p: s for p, (_, s) in model.pieces.items()}
+        self.ranks = {p: -s for p, (_, s) in model.pieces.items()}
         self.texts = [p for p in sorted(model.pieces) if self._merged(p) == [p]]
         self.ids = [model.pieces[p][0] for p in self.texts]
         raw = [p.encode() for p in self.texts]
@@ -81,12 +83,17 @@ class Encoder:
 
     def _merged(self, text: str) -> list[str]:
         """Merge the characters of a short text by rank, the best pair first and the leftmost of equals."""
+        rank, none = self.ranks.get, np.inf
         parts = list(text)
-        while len(parts) > 1:
-            score, at = max((self.scores.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if score == -np.inf:
-                break
-            parts[-at:2 - at] = [parts[-at] + parts[1 - at]]
+        pairs = [rank(a + b, none) for a, b in zip(parts, parts[1:])]
+        while pairs and (best := min(pairs)) != none:
+            i = pairs.index(best)
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del pairs[i]
+            if i:
+                pairs[i - 1] = rank(parts[i - 1] + parts[i], none)
+            if i < len(pairs):
+                pairs[i] = rank(parts[i] + parts[i + 1], none)
         return parts
 
     def _may_follow(self, a: int, b: int) -> bool:
@@ -157,8 +164,12 @@ class Encoder:
         words = [_WORDS.findall(f" {t}") if t else [] for t in texts]
         flat = [w for own in words for w in own]
         new = [w for w in dict.fromkeys(flat) if w not in self.known]
-        if new:
-            self._learn(new)
+        size, first = 0, 0
+        for i, word in enumerate(new):
+            size += len(word)
+            if size >= _INDEXED_CHARACTERS or i + 1 == len(new):
+                self._learn(new[first:i + 1])
+                size, first = 0, i + 1
         at = np.fromiter(map(self.known.__getitem__, flat), np.int64, len(flat))
         ends = np.frombuffer(self.ends, np.int64)
         ids, sizes = _gather(np.frombuffer(self.found, np.int32), ends[at], ends[at + 1] - ends[at])
@@ -174,6 +185,15 @@ class Encoder:
         return [raw[a:b].removeprefix(b" ").decode(errors="replace") for a, b in zip(cuts, cuts[1:])]
 
 
+def encoder_of(model: PieceModel) -> Encoder:
+    """This process's encoder for ``model``; later tasks find the words that earlier ones learnt."""
+    key = hash((tuple(model.pieces.items()), tuple(model.byte_ids)))
+    if key not in _encoders:
+        _encoders.clear()
+        _encoders[key] = Encoder(model)
+    return _encoders[key]
+
+
 def _gather(store: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The runs of ``store`` that begin at ``starts``, one after another, and their sizes."""
     shift = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
@@ -191,7 +211,7 @@ def encode_documents(docs: DataFrame, model: PieceModel, verify: bool = False) -
     kept = [c for c in docs.columns if c not in added]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(model)
+        encoder = encoder_of(model)
         for batch in batches:
             for first, last, _, _ in document_blocks(batch.column("text"), 2 * BLOCK_BYTES):
                 rows = batch.slice(first, last - first)
@@ -210,7 +230,7 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
     kept = [c for c in encoded.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(model)
+        encoder = encoder_of(model)
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 rows = batch.slice(first, 500)
