@@ -56,6 +56,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, src_col: str = "
         pairs = after
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     parent = pairs.groupBy("u").agg(F.min("v").alias("component"))
     return (vertices.select("vertex_id").join(parent, vertices["vertex_id"] == parent["u"], "left")
             .select("vertex_id", F.coalesce("component", "vertex_id").alias("component")))

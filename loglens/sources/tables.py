@@ -52,10 +52,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read one Parquet table; later projections and filters prune the scan.
 
-    With ``spread``, a scan that yields fewer input splits than the cluster
+    On request (``spread``), a scan that yields fewer input splits than the cluster
     has cores (a small table stored as one row group) is redistributed
     round-robin, so per-row work such as log parsing uses every core.  Large
     inputs already have many splits and are read as they are.

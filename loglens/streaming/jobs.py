@@ -9,9 +9,8 @@ from the output folder.  Two patterns keep results exactly-once:
   ``foreachBatch`` and write small partial counts per time pane, with any
   side outputs, under the micro-batch id (:class:`BatchOutputs`); reports
   roll the panes up into batches and windows.
-* Jobs with SQL, word or per-key state keep Spark's streaming state (update
-  mode, watermark on the event column) and record each micro-batch's updated
-  rows in a :class:`ChangeLog`.
+* Jobs with SQL or per-key state keep Spark's streaming state (update mode)
+  and record each micro-batch's updated rows in a :class:`ChangeLog`.
 
 Archives use Spark's file sink, which records committed files in its own
 log and so never writes a replayed batch twice.
@@ -37,9 +36,6 @@ from loglens.streaming.changelog import ChangeLog
 from loglens.streaming.fs import child_names, committed
 from loglens.streaming.landing import read_feeds, read_landing, run, start
 
-# How far behind the newest arrival a landed line may be and still be counted.
-ARRIVAL_DELAY = "10 minutes"
-
 
 def _sub(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
@@ -202,18 +198,23 @@ def log_archive(spark: SparkSession, landing: str, output: str, checkpoint: str,
 def window_sql(spark: SparkSession, landing: str, output: str, checkpoint: str,
                length: str = "40 seconds", slide: str = "20 seconds", sql: str | None = None,
                view: str = "log_windows", max_files_per_trigger: int | None = None,
-               arrival_delay: str = ARRIVAL_DELAY, available_now: bool = True) -> DataFrame:
+               arrival_delay: str | None = None, available_now: bool = True) -> DataFrame:
     """SQL over every sliding window of JSON-encoded log records.
 
     Parsed records are encoded as JSON objects with the nine reference keys,
     decoded again with the fixed record schema (written to ``output/schema``
     as the job's schema report) and exposed, one row per record and window,
     as the view ``view`` with a ``window`` column.  The statement must group
-    by ``window``; the default counts records per method.
+    by ``window``; the default counts records per method.  Every record counts,
+    however late its file lands, and the state keeps a row per group.  Only with
+    ``arrival_delay`` are windows closed that far behind the newest arrival;
+    later records are then left out.
     """
     schema = StructType([StructField(k, StringType()) for k in RECORD_KEYS])
     lines = read_landing(spark, landing, "access_lines", max_files_per_trigger)
-    records = parse_access_log(lines).withWatermark("arrival_ts", arrival_delay)
+    records = parse_access_log(lines)
+    if arrival_delay:
+        records = records.withWatermark("arrival_ts", arrival_delay)
     encoded = attr.logs_to_json(records, ids=("line_id", "arrival_ts"))
     decoded = encoded.select("arrival_ts", F.from_json("json", schema).alias("r")).select("arrival_ts", "r.*")
     decoded.select(F.window("arrival_ts", length, slide).alias("window"), *RECORD_KEYS) \
@@ -316,16 +317,19 @@ def feed_batch_counts(spark: SparkSession, feed_dirs: dict[str, str], output: st
 
 def word_counts(spark: SparkSession, landing: str, output: str, checkpoint: str,
                 batch: str = "2 seconds", max_files_per_trigger: int | None = None,
-                arrival_delay: str = ARRIVAL_DELAY, available_now: bool = True) -> DataFrame:
-    """Words per batch of send time, split on single spaces as Java's split(" ") does."""
-    lines = read_landing(spark, landing, "typed_lines", max_files_per_trigger).withWatermark(
-        "sent_at", arrival_delay)
-    tokens = lines.select("sent_at", F.explode(split_on_spaces("line")).alias("word"))
-    counts = tokens.groupBy(F.window("sent_at", batch).alias("window"), "word").agg(F.count(F.lit(1)).alias("n"))
-    log = ChangeLog(_sub(output, "word_counts"))
-    run([_aggregate_to_log(counts, log, _sub(checkpoint, "word_counts"), available_now)])
-    out = log.latest(spark, ["window", "word"], ["n"])
-    return out.select(F.col("window.start").alias("batch_start"), "word", "n")
+                available_now: bool = True) -> DataFrame:
+    """Words per batch of send time, split on single spaces as Java's split(" ") does.
+
+    Each micro-batch adds its own counts, so a line counts however late it lands.
+    """
+    def counts(lines: DataFrame) -> DataFrame:
+        tokens = lines.select("sent_at", F.explode(split_on_spaces("line")).alias("word"))
+        return tokens.groupBy(F.window("sent_at", batch).start.alias("batch_start"), "word").agg(F.count(F.lit(1)).alias("n"))
+
+    outputs = BatchOutputs(output, {"word_counts": counts})
+    lines = read_landing(spark, landing, "typed_lines", max_files_per_trigger)
+    run([start(lines.writeStream.foreachBatch(outputs), checkpoint, available_now=available_now)])
+    return outputs.read_summed(spark, "word_counts", ["batch_start", "word"])
 
 
 def method_totals(spark: SparkSession, landing: str, output: str, checkpoint: str,
@@ -339,18 +343,37 @@ def method_totals(spark: SparkSession, landing: str, output: str, checkpoint: st
 
 
 def dedupe_lines(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                 max_files_per_trigger: int | None = None, arrival_delay: str = ARRIVAL_DELAY,
-                 available_now: bool = True) -> DataFrame:
-    """Keep one row per delivery id; copies redelivered within the arrival delay are dropped.
+                 max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
+    """Keep one row per delivery id, however far apart its copies land.
 
-    The seen ids are kept in the query state only as long as a copy can still
-    arrive (the watermark on arrival time), so state does not grow without bound.
+    A redelivery repeats the whole row, so copies share their arrival time.  The
+    output is partitioned by arrival hour, and a micro-batch is compared only with
+    what earlier ones wrote for the hours that it touches.
     """
+    root = output.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        target = f"{root}/batch_id={batch_id}"
+        if committed(session, target):
+            return
+        hour = F.coalesce(F.date_format("arrival_ts", "yyyyMMddHH").cast("long"), F.lit(0))
+        rows = batch.dropDuplicates(["line_id"]).withColumn("arrival_hour", hour).persist()
+        try:
+            earlier = [f"{root}/{n}" for n in child_names(session, root) if n.startswith("batch_id=")
+                       and int(n.split("=", 1)[1]) < batch_id and committed(session, f"{root}/{n}")]
+            new = rows
+            if earlier:
+                hours = [r.arrival_hour for r in rows.select("arrival_hour").distinct().collect()]
+                seen = session.read.schema(rows.schema).option("basePath", root).parquet(*earlier).where(F.col("arrival_hour").isin(hours))
+                new = rows.join(seen.select("arrival_hour", "line_id"), ["arrival_hour", "line_id"], "left_anti")
+            new.write.mode("overwrite").partitionBy("arrival_hour").parquet(target)
+        finally:
+            rows.unpersist()
+
     lines = read_landing(spark, landing, "access_lines", max_files_per_trigger)
-    unique = lines.withWatermark("arrival_ts", arrival_delay).dropDuplicatesWithinWatermark(["line_id"])
-    run([start(unique.writeStream.format("parquet").option("path", output), checkpoint,
-               available_now=available_now)])
-    return spark.read.parquet(output)
+    run([start(lines.writeStream.foreachBatch(write), checkpoint, available_now=available_now)])
+    return spark.read.schema(lines.schema).parquet(root).select(*lines.columns)
 
 
 def event_time_status_counts(spark: SparkSession, landing: str, output: str, checkpoint: str,
@@ -360,21 +383,19 @@ def event_time_status_counts(spark: SparkSession, landing: str, output: str, che
     """Status codes per window of logged time, dropping records that arrive too late.
 
     A record counts in a window only when it arrived before the window end
-    plus ``lateness``.  The watermark on logged time trails the newest logged
-    time by the window length plus the lateness, so a window's state is
-    dropped only once no record that could still count for it can arrive.
+    plus ``lateness``.  That depends on the record alone: neither the order in
+    which files land nor the dates of other records change it.
     """
+    def counts(lines: DataFrame) -> DataFrame:
+        rows = parse_access_log(lines).where(F.col("ts").isNotNull()).select(
+            F.window("ts", length, slide).alias("window"), "resp_code", "arrival_ts")
+        on_time = F.col("arrival_ts") < F.col("window.end") + F.expr(f"INTERVAL {interval_seconds(lateness)} SECONDS")
+        return rows.where(on_time).groupBy("window", "resp_code").agg(F.count(F.lit(1)).alias("n"))
+
+    outputs = BatchOutputs(output, {"status_counts": counts})
     lines = read_landing(spark, landing, "access_lines", max_files_per_trigger)
-    delay = interval_seconds(length) + interval_seconds(lateness)
-    records = (parse_access_log(lines).where(F.col("ts").isNotNull())
-               .withWatermark("ts", f"{delay} seconds"))
-    rows = records.select(F.window("ts", length, slide).alias("window"), "resp_code", "arrival_ts")
-    on_time = rows.where(F.col("arrival_ts") < F.col("window.end") + F.expr(
-        f"INTERVAL {interval_seconds(lateness)} SECONDS"))
-    counts = on_time.groupBy("window", "resp_code").agg(F.count(F.lit(1)).alias("n"))
-    log = ChangeLog(_sub(output, "status_counts"))
-    run([_aggregate_to_log(counts, log, _sub(checkpoint, "status_counts"), available_now)])
-    return flatten_window(log.latest(spark, ["window", "resp_code"], ["n"]))
+    run([start(lines.writeStream.foreachBatch(outputs), checkpoint, available_now=available_now)])
+    return flatten_window(outputs.read_summed(spark, "status_counts", ["window", "resp_code"]))
 
 
 class VersionedTable:
@@ -489,14 +510,11 @@ class BatchOutputs:
         done = [int(n.split("=", 1)[1]) for n in child_names(spark, snaps)
                 if n.startswith("upto=") and committed(spark, f"{snaps}/{n}")]
         upto = max(done) if done else None
-        rows = spark.read.parquet(table).select(*keys, value, "batch_id")
-        if upto is not None:
-            rows = rows.where(F.col("batch_id") > upto).drop("batch_id").unionByName(
-                spark.read.parquet(f"{snaps}/upto={upto}"))
-        else:
-            rows = rows.drop("batch_id")
-        summed = rows.groupBy(*keys).agg(F.sum(value).alias(value))
         newer = [i for i in ids if upto is None or i > upto]
+        # Only what was committed when the ids were listed: a batch that is being
+        # written now belongs to the next read, and to a later snapshot.
+        paths = [f"{table}/batch_id={i}" for i in newer] + ([] if upto is None else [f"{snaps}/upto={upto}"])
+        summed = spark.read.parquet(*paths).select(*keys, value).groupBy(*keys).agg(F.sum(value).alias(value))
         if len(newer) >= compact_after:
             summed.write.mode("overwrite").parquet(f"{snaps}/upto={newer[-1]}")
             return self.read_summed(spark, name, keys, value, compact_after)

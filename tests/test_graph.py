@@ -5,11 +5,10 @@ import numpy as np
 from loglens.operators import graph
 from loglens.operators.graph_algorithms import connected_components, pagerank
 
-SUBJECTS = [(1, "English"), (2, "Math"), (3, "Science")]
-PEOPLE = [(4, "Leena"), (5, "Kate"), (6, "Mary"), (7, "Adam"), (8, "Joseph"), (9, "Jessica"),
-          (10, "Ram"), (11, "brooks"), (12, "Camily")]
-EDGES = [(4, 1, "teaches"), (5, 2, "teaches"), (6, 3, "teaches"), (7, 3, "Enrolled"), (8, 3, "Enrolled"),
-         (9, 2, "Enrolled"), (10, 2, "Enrolled"), (11, 1, "Enrolled"), (12, 1, "Enrolled")]
+# Made up for these tests: two subjects with several edges, one with a single edge, and a person without a name.
+SUBJECTS = [(1, "Optics"), (2, "Poetry"), (3, "Botany")]
+PEOPLE = [(11, "Iva"), (12, None), (13, "Tomek"), (14, "Noor"), (15, "Sefa")]
+EDGES = [(11, 2, "teaches"), (12, 1, "teaches"), (13, 2, "Enrolled"), (14, 2, "enrolled"), (15, 3, "Enrolled"), (15, 1, "Enrolled")]
 
 
 def _graph(spark, extra_vertices=(), extra_edges=()):
@@ -19,20 +18,20 @@ def _graph(spark, extra_vertices=(), extra_edges=()):
     return graph.build_graph([s, p], e)
 
 
-def test_size_and_math_neighbours(spark):
+def test_size_and_neighbours_by_label(spark):
     v, e = _graph(spark)
-    assert graph.graph_size(v, e).first().asDict() == {"n_vertices": 12, "n_edges": 9}
-    got = sorted((r.src_label, r.relation) for r in graph.in_neighbors(graph.triplets(v, e), "mATH").collect())
-    assert got == [("Jessica", "Enrolled"), ("Kate", "teaches"), ("Ram", "Enrolled")]
+    assert graph.graph_size(v, e).first().asDict() == {"n_vertices": 8, "n_edges": 6}
+    got = sorted((r.src_label, r.relation) for r in graph.in_neighbors(graph.triplets(v, e), "pOETRY").collect())
+    assert got == [("Iva", "teaches"), ("Noor", "enrolled"), ("Tomek", "Enrolled")]
 
 
 def test_unknown_endpoints_and_parallel_edges(spark):
-    v, e = _graph(spark, extra_vertices=[(2, "Math")], extra_edges=[(9, 2, "Enrolled"), (99, 2, None)])
-    assert graph.graph_size(v, e).first().asDict() == {"n_vertices": 13, "n_edges": 11}
+    v, e = _graph(spark, extra_vertices=[(2, "Poetry")], extra_edges=[(13, 2, "Enrolled"), (99, 2, None)])
+    assert graph.graph_size(v, e).first().asDict() == {"n_vertices": 9, "n_edges": 8}
     labels = {r.vertex_id: r.label for r in v.collect()}
-    assert labels[99] is None and labels[2] == "Math"
+    assert labels[99] is None and labels[2] == "Poetry"
     degrees = {r.vertex_id: (r.in_degree, r.out_degree) for r in graph.degrees(v, e).collect()}
-    assert degrees[2] == (5, 0) and degrees[99] == (0, 1) and degrees[9] == (0, 2)
+    assert degrees[2] == (5, 0) and degrees[99] == (0, 1) and degrees[13] == (0, 2)
 
 
 def test_components_match_brute_force(spark):
@@ -53,7 +52,7 @@ def test_components_match_brute_force(spark):
 
 
 def test_pagerank_matches_power_iteration(spark):
-    extra = [(7, 8, "mentors"), (7, 8, "mentors"), (2, 5, "mentors")]
+    extra = [(13, 14, "mentors"), (13, 14, "mentors"), (2, 15, "mentors")]
     v, e = _graph(spark, extra_edges=extra)
     got = {r.vertex_id: r.rank for r in pagerank(v, e).collect()}
     ids = sorted(got)

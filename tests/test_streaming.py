@@ -183,3 +183,53 @@ def test_dedupe_keeps_one_row_per_delivery(spark, data_root, tmp_path):
     assert set(ids.values()) == {1}
     assert len(ids) == lines.select("line_id").distinct().count()
     assert lines.count() > len(ids)
+
+
+def _land_out_of_order(spark, folder, name, rows, schema):
+    """One file per row, in the order of ``rows``; each trigger takes one file."""
+    import os
+    import time
+    for i, row in enumerate(rows):
+        path = f"{folder}/{name}-{i}"
+        spark.createDataFrame([row], schema).coalesce(1).write.parquet(path)
+        part = next(f for f in os.listdir(path) if f.endswith(".parquet"))
+        os.makedirs(f"{folder}/in", exist_ok=True)
+        os.link(f"{path}/{part}", f"{folder}/in/{i}.parquet")
+        os.utime(f"{folder}/in/{i}.parquet", (time.time() - 100 + i,) * 2)
+    return f"{folder}/in"
+
+
+def test_late_files_count_like_any_other(spark, tmp_path):
+    from datetime import datetime, timedelta
+    from loglens.sources.tables import ACCESS_LINES_SCHEMA, TYPED_LINES_SCHEMA
+    noon = datetime(2024, 3, 4, 12)
+
+    def line(i, at, logged=None):
+        when = (logged or at).strftime("%d/%b/%Y:%H:%M:%S +0000")
+        return (i, "feed-1", at, f'10.0.0.{i} - - [{when}] "GET /{i} HTTP/1.1" 200 5')
+
+    two_hours = timedelta(hours=2)
+    # The third file is two hours older; the fourth is dated a year ahead; the fifth repeats the first.
+    rows = [line(1, noon), line(2, noon + timedelta(seconds=5)), line(3, noon - two_hours),
+            line(4, noon, noon + timedelta(days=365)), line(1, noon), line(5, noon + timedelta(seconds=9))]
+    landing = _land_out_of_order(spark, str(tmp_path / "a"), "lines", rows, ACCESS_LINES_SCHEMA)
+
+    def job(name, fn, source=landing):
+        return fn(spark, source, str(tmp_path / name), str(tmp_path / f"{name}-state"), max_files_per_trigger=1).collect()
+
+    assert sorted(r.line_id for r in job("unique", jobs.dedupe_lines)) == [1, 2, 3, 4, 5]
+    assert sum(r.total for r in job("sql", jobs.window_sql)) == 2 * len(rows)
+    assert sum(r.n for r in job("late", jobs.event_time_status_counts)) == 2 * len(rows)
+    typed = [(1, noon, "a b"), (2, noon + timedelta(minutes=1), "c"), (3, noon - two_hours, "late words")]
+    words = job("words", jobs.word_counts, _land_out_of_order(spark, str(tmp_path / "b"), "typed", typed, TYPED_LINES_SCHEMA))
+    assert sorted(r.word for r in words) == ["a", "b", "c", "late", "words"]
+
+
+def test_a_batch_in_writing_is_not_summed(spark, tmp_path):
+    outputs = jobs.BatchOutputs(str(tmp_path), {"counts": lambda b: b})
+    for i, n in enumerate((1, 10)):
+        outputs(spark.createDataFrame([("k", n)], "key string, n long"), i)
+    (tmp_path / "counts" / "batch_id=1" / "_SUCCESS").unlink()
+    assert outputs.read_summed(spark, "counts", ["key"], compact_after=1).first().n == 1
+    (tmp_path / "counts" / "batch_id=1" / "_SUCCESS").touch()
+    assert outputs.read_summed(spark, "counts", ["key"], compact_after=1).first().n == 11

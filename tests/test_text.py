@@ -40,3 +40,10 @@ def test_random_lines_split_like_java(spark):
     df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
     got = {r.i: r.w for r in df.select("i", split_on_spaces("line").alias("w")).collect()}
     assert [got[i] for i in range(len(lines))] == [java_split(x) for x in lines]
+
+
+def test_only_spaces_end_a_line(spark):
+    from pyspark.sql import functions as F
+    from loglens.functions.text import split_on_spaces
+    row = spark.range(1).select(split_on_spaces(F.lit("a  \u0085")).alias("t")).first()
+    assert row.t == ["a", "", "\u0085"]
