@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from loglens.llm.text_blocks import BLOCK_BYTES, document_blocks, prepare, widened
 from loglens.sources.tables import read_table
 
-_KEPT_WORDS = 1_000_000
+_KEPT_WORDS = 400_000
+_KEPT_PAIRS = 400_000
 _INDEXED_CHARACTERS = 200_000
 _encoders: dict[int, Encoder] = {}
 _WORDS = re.compile(r"\n| *[^ \n]+| +(?![^\n])")
@@ -68,7 +69,7 @@ class Encoder:
         self.raw = np.array(raw, f"S{self.width}")
         self.beyond = np.array([p + b"\xff" for p in raw], f"S{self.width}")
         self.byte_ids = model.byte_ids
-        self.follows: dict[tuple[int, int], bool] = {}
+        self.follows: dict[int, bool] = {}
         self._forget()
         # For decoding: the bytes of every id.
         by_id = dict(zip(self.ids, raw)) | {i: bytes([b]) for b, i in enumerate(model.byte_ids)}
@@ -97,10 +98,11 @@ class Encoder:
         return parts
 
     def _may_follow(self, a: int, b: int) -> bool:
-        if (known := self.follows.get((a, b))) is None:
-            if len(self.follows) > 2_000_000:
+        key = a * len(self.texts) + b
+        if (known := self.follows.get(key)) is None:
+            if len(self.follows) >= _KEPT_PAIRS:
                 self.follows.clear()
-            known = self.follows[a, b] = self._merged(self.texts[a] + self.texts[b]) == [self.texts[a], self.texts[b]]
+            known = self.follows[key] = self._merged(self.texts[a] + self.texts[b]) == [self.texts[a], self.texts[b]]
         return known
 
     def _learn(self, words: list[str]) -> None:
@@ -133,7 +135,7 @@ class Encoder:
         opens[0], opens[stops] = True, True
         opens = opens.tolist()
         reached: list[int | None] = [None] * (n + 1)
-        back, follows = [0] * (n + 1), self.follows
+        back, follows, many = [0] * (n + 1), self.follows, len(self.texts)
         for s, e, p in zip(start[order].tolist(), end[order].tolist(), piece[order].tolist()):
             if reached[e] is None:
                 if not opens[s]:
@@ -141,7 +143,7 @@ class Encoder:
                     if before is None:
                         continue
                     if before >= 0 and p >= 0:
-                        fits = follows.get((before, p))
+                        fits = follows.get(before * many + p)
                         if not (self._may_follow(before, p) if fits is None else fits):
                             continue
                 reached[e], back[e] = p, s
