@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from loglens.llm.text_blocks import BLOCK_BYTES, document_blocks, prepare, widened
 from loglens.sources.tables import read_table
 
-_KEPT_WORDS = 400_000
-_KEPT_PAIRS = 400_000
+_KEPT_WORDS = 200_000
+_KEPT_PAIRS = 300_000
 _INDEXED_CHARACTERS = 200_000
 _encoders: dict[int, Encoder] = {}
 _WORDS = re.compile(r"\n| *[^ \n]+| +(?![^\n])")

@@ -29,7 +29,7 @@ from loglens.llm.text_blocks import (document_blocks, mix, powers, prefix_hashes
                                      span_hashes, string_buffers, unused_name, widened)
 from loglens.sources.tables import read_table
 
-_GROUP_BYTES = 8 << 20
+_GROUP_BYTES = 1 << 20
 #: Blocks whose arrays fit a core's cache: every byte of the corpus goes through them.
 _CACHED_BYTES = 1 << 15
 
