@@ -161,6 +161,14 @@ def window_status_side_outputs(spark: SparkSession, output: str, length: str = "
                            runs.alias("value_runs"))
 
 
+def window_value_lists(spark: SparkSession, output: str, length: str = "40 seconds",
+                       slide: str = "20 seconds") -> DataFrame:
+    """The values of each window and status code written out, one per record, with their sum."""
+    runs = window_status_side_outputs(spark, output, length, slide)
+    values = F.flatten(F.transform("value_runs", lambda r: F.array_repeat(r["value"], r["multiplicity"].cast("int"))))
+    return runs.select("window_start", "window_end", "resp_code", "total", values.alias("vals"))
+
+
 def log_archive(spark: SparkSession, landing: str, output: str, checkpoint: str,
                 batch: str = "10 seconds", max_files_per_trigger: int | None = None,
                 writer=None, available_now: bool = True) -> DataFrame:
@@ -283,8 +291,9 @@ def window_graph_ips(spark: SparkSession, output: str, length: str = "40 seconds
 
 def window_graph_urls(spark: SparkSession, output: str, length: str = "40 seconds",
                       slide: str = "20 seconds") -> DataFrame:
-    """Hits per request URL per window."""
-    return flatten_window(_window_key_counts(spark, output, "pane_urls", "request", length, slide))
+    """Hits of each request vertex ('Request=<request>') per window."""
+    urls = _window_key_counts(spark, output, "pane_urls", "request", length, slide)
+    return flatten_window(urls.select("window", F.concat(F.lit("Request="), "request").alias("label"), "n"))
 
 
 def feed_batch_counts(spark: SparkSession, feed_dirs: dict[str, str], output: str, checkpoint: str,

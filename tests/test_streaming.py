@@ -111,7 +111,7 @@ def test_window_graph_job_side_outputs_equal_tables(spark, small_dir, tmp_path):
     summary = jobs.window_graph(spark, landing, out, str(tmp_path / "ckpt"), max_files_per_trigger=1)
     ips = Counter((r.window_start, r.vertex) for r in jobs.window_graph_ips(spark, out).collect())
     assert ips == Counter((r.window_start, "IP=" + r.ip) for r in window_distinct_ips(spark, small_dir).collect())
-    urls = Counter((r.window_start, r.request, r.n) for r in jobs.window_graph_urls(spark, out).collect())
+    urls = Counter((r.window_start, r.label.removeprefix("Request="), r.n) for r in jobs.window_graph_urls(spark, out).collect())
     assert urls == Counter((r.window_start, r.request, r.n) for r in window_url_counts(spark, small_dir).collect())
     assert all(r.n_vertices == r.n_ips + r.n_edges for r in summary.collect())
 
