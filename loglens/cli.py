@@ -4,7 +4,7 @@
 
 Streaming jobs run incrementally by default (process what has landed, then
 stop; run again to continue from the checkpoint); ``--continuous`` keeps them
-running with a processing-time trigger of ``--trigger``.  Durations are Spark
+running, looking for new files and printing the report every ``--trigger``.  Durations are Spark
 interval strings such as '10 seconds'.
 """
 
@@ -42,7 +42,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--window", help="window length, e.g. '40 seconds'")
     parser.add_argument("--slide", help="window slide, e.g. '20 seconds'")
     parser.add_argument("--max-files-per-trigger", type=int)
-    parser.add_argument("--continuous", action="store_true")
+    parser.add_argument("--continuous", action="store_true", help="run on until stopped")
+    parser.add_argument("--trigger", default="10 seconds", help="time between micro-batches with --continuous")
     parser.add_argument("--subject", default="Math")
     parser.add_argument("--show", type=int, default=20, help="rows of the report to print")
     args = parser.parse_args(argv)
@@ -50,9 +51,12 @@ def main(argv: list[str] | None = None) -> None:
 
     if args.job in STREAM_JOBS or args.job in FEED_JOBS:
         from loglens.streaming import jobs
+        from loglens.streaming.landing import Schedule
         if not args.checkpoint:
             parser.error("streaming jobs need --checkpoint")
-        options = {"available_now": not args.continuous}
+        options = {}
+        if args.continuous:
+            options["schedule"] = Schedule(args.trigger, lambda report: report.show(args.show, truncate=False))
         if args.max_files_per_trigger:
             options["max_files_per_trigger"] = args.max_files_per_trigger
         for flag, name in (("batch", "batch"), ("window", "length"), ("slide", "slide")):

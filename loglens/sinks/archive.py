@@ -1,18 +1,17 @@
-"""Line formats of the attribute archives and a per-row writer for external stores.
+"""Line formats of the attribute archives and the per-row writer for external stores.
 
 The text archive holds '(key,value)' lines and the second archive
-'key<TAB>value' lines, both without quoting or escaping.  ``MessageWriter``
-is the default per-row writer: it runs on the executors through Spark's
-``foreach`` sink and records 'Key = k, Value = v' for every pair.  Spark hands
-it the micro-batch id with every partition, so a batch delivered again after
-a failure finds its partition already recorded and is skipped.
+'key<TAB>value' lines, both without quoting or escaping.  A per-row writer is a
+function of key and value that runs on the executors; what it returns is
+recorded.  The default records 'Key = k, Value = v'.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -31,41 +30,15 @@ def message(key: str, value: str) -> str:
     return f"Key = {key}, Value = {value}"
 
 
-class MessageWriter:
-    """Per-row writer recording one message per pair in files keyed by (batch id, partition).
+def written_pairs(pairs: DataFrame, writer: Callable[[str, str], str] = message) -> DataFrame:
+    """Hand every pair to ``writer`` and return what it recorded: batch_ms and message.
 
-    Files are written under ``<root>/batch_id=<id>/part-<partition>.txt`` as
-    '<batch_ms><TAB><message>' lines, first to a hidden temporary name and
-    then renamed, so a recorded partition is always complete.  ``root`` must
-    be a folder every executor can write to.
+    A task that runs again calls the writer again, so one that changes an
+    external store must bear repeated calls.
     """
+    def write(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in parts:
+            yield pd.DataFrame({"batch_ms": rows["batch_ms"],
+                                "message": [writer(k, v) for k, v in zip(rows["key"], rows["value"])]})
 
-    def __init__(self, root: str):
-        self.root = root.removeprefix("file:")
-
-    def open(self, partition_id: int, epoch_id: int) -> bool:
-        folder = os.path.join(self.root, f"batch_id={epoch_id}")
-        self.final = os.path.join(folder, f"part-{partition_id:05d}.txt")
-        if os.path.exists(self.final):
-            return False
-        os.makedirs(folder, exist_ok=True)
-        self.temp = os.path.join(folder, f".part-{partition_id:05d}-{os.getpid()}.tmp")
-        self.out = open(self.temp, "w", encoding="utf-8")
-        return True
-
-    def process(self, row) -> None:
-        self.out.write(f"{row['batch_ms']}\t{message(row['key'], row['value'])}\n")
-
-    def close(self, error) -> None:
-        if not hasattr(self, "out"):
-            return
-        self.out.close()
-        if error is None:
-            os.replace(self.temp, self.final)
-
-
-def read_messages(spark, root: str):
-    """The recorded messages: batch_ms and message, one row per pair."""
-    lines = spark.read.text(f"{root}/batch_id=*/part-*.txt")
-    parts = F.split(F.col("value"), "\t", 2)
-    return lines.select(parts.getItem(0).cast("bigint").alias("batch_ms"), parts.getItem(1).alias("message"))
+    return pairs.select("batch_ms", "key", "value").mapInPandas(write, "batch_ms bigint, message string")

@@ -38,6 +38,11 @@ class ChangeLog:
         # of the same batch from a failed attempt; it is replaced.
         batch.write.mode("overwrite").parquet(target)
 
+    def create(self, rows: DataFrame) -> None:
+        """Make the log readable before the first micro-batch, with the columns of ``rows``."""
+        if not child_names(rows.sparkSession, self.path):
+            self(rows.sparkSession.createDataFrame([], rows.schema), -1)
+
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path)
 

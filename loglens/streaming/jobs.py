@@ -1,24 +1,25 @@
 """Streaming jobs.  Each takes input, output and checkpoint paths and its durations.
 
-A job runs incrementally (``available_now=True``: process what has landed,
-then stop) or continuously, and returns its report as a DataFrame read back
-from the output folder.  Two patterns keep results exactly-once:
-
-* Jobs whose answers are sums over records (traffic counts, graph per
-  window, feed batch counts) read the input once per micro-batch in
-  ``foreachBatch`` and write small partial counts per time pane, with any
-  side outputs, under the micro-batch id (:class:`BatchOutputs`); reports
-  roll the panes up into batches and windows.
+A job processes what has landed, then stops, or runs on by its
+:class:`~loglens.streaming.landing.Schedule`.  It returns its report as a
+DataFrame read back from the output folder, empty while nothing has landed.
+Two patterns keep results exactly-once:
+
+* Archives, and jobs whose answers are sums over records, read the input once
+  per micro-batch in ``foreachBatch`` and write their rows or small partial
+  counts, with any side outputs, under the micro-batch id
+  (:class:`BatchOutputs`); reports roll partial counts up.
 * Jobs with SQL or per-key state keep Spark's streaming state (update mode)
   and record each micro-batch's updated rows in a :class:`ChangeLog`.
 
-Archives use Spark's file sink, which records committed files in its own
+Plain copies use Spark's file sink, which records committed files in its own
 log and so never writes a replayed batch twice.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,10 +32,10 @@ from loglens.operators import attributes as attr
 from loglens.operators.parse import parse_access_log
 from loglens.operators.windows import flatten_window, interval_seconds, running_totals, time_series
 from loglens.session import ship_package
-from loglens.sinks.archive import MessageWriter, key_value_line, pair_text_line
+from loglens.sinks.archive import key_value_line, message, pair_text_line, written_pairs
 from loglens.streaming.changelog import ChangeLog
-from loglens.streaming.fs import child_names, committed
-from loglens.streaming.landing import read_feeds, read_landing, run, start
+from loglens.streaming.fs import child_names, committed, exists
+from loglens.streaming.landing import ONCE, Schedule, read_feeds, read_landing, run
 
 
 def _sub(root: str, name: str) -> str:
@@ -42,34 +43,41 @@ def _sub(root: str, name: str) -> str:
 
 
 def ingest_landing(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                   max_files_per_trigger: int = 1, available_now: bool = True) -> DataFrame:
+                   max_files_per_trigger: int = 1, schedule: Schedule = ONCE) -> DataFrame:
     """Copy one feed's landing files into a Parquet table, a capped number of files per trigger."""
     stream = read_landing(spark, landing, "access_lines", max_files_per_trigger)
-    q = start(stream.writeStream.format("parquet").option("path", output), checkpoint,
-              available_now=available_now)
-    run([q])
-    return spark.read.parquet(output)
+    return _copy(stream, output, checkpoint, schedule)
 
 
 def ingest_feeds(spark: SparkSession, feed_dirs: dict[str, str], output: str, checkpoint: str,
-                 max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
+                 max_files_per_trigger: int | None = None, schedule: Schedule = ONCE) -> DataFrame:
     """Merge one stream per feed into one table of (feed, event_id, received_at, body)."""
     merged = read_feeds(spark, feed_dirs, "feed_events", max_files_per_trigger).select(
         "feed", "event_id", "received_at", "body")
-    q = start(merged.writeStream.format("parquet").option("path", output), checkpoint,
-              available_now=available_now)
-    run([q])
-    return spark.read.parquet(output)
+    return _copy(merged, output, checkpoint, schedule)
 
 
-def _aggregate_to_log(agg: DataFrame, log: ChangeLog, checkpoint: str, available_now: bool):
-    return start(agg.writeStream.outputMode("update").foreachBatch(log), checkpoint,
-                 available_now=available_now)
+def _copy(stream: DataFrame, output: str, checkpoint: str, schedule: Schedule) -> DataFrame:
+    """Append a stream's rows to the Parquet table ``output``."""
+    def copied() -> DataFrame:
+        spark = stream.sparkSession
+        if not exists(spark, f"{output.rstrip('/')}/_spark_metadata/0"):
+            return spark.createDataFrame([], stream.schema)
+        return spark.read.schema(stream.schema).parquet(output)
+
+    return run(stream.writeStream.format("parquet").option("path", output), checkpoint, copied, schedule)
+
+
+def _log_updates(agg: DataFrame, log: ChangeLog, checkpoint: str, report: Callable[[], DataFrame],
+                 schedule: Schedule) -> DataFrame:
+    """Keep the changed rows of an aggregated stream in ``log``."""
+    log.create(agg)
+    return run(agg.writeStream.outputMode("update").foreachBatch(log), checkpoint, report, schedule)
 
 
 def traffic_counts(spark: SparkSession, landing: str, output: str, checkpoint: str,
                    batch: str = "10 seconds", length: str = "40 seconds", slide: str = "20 seconds",
-                   max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
+                   max_files_per_trigger: int | None = None, schedule: Schedule = ONCE) -> DataFrame:
     """Per-batch GET and method counts, running method totals and window status counts.
 
     One streaming query reads the landing folder once.  Batches of ``batch``
@@ -93,15 +101,18 @@ def traffic_counts(spark: SparkSession, landing: str, output: str, checkpoint: s
                                     "rejects": lambda b: b.where(~F.col("_ok")).drop("_ok")},
                            prepare=lambda b: b.withColumn("_ok", matches_log_format("line")))
     lines = read_landing(spark, landing, "access_lines", max_files_per_trigger)
-    run([start(lines.writeStream.foreachBatch(outputs), checkpoint, available_now=available_now)])
-    window_status_side_outputs(spark, output, length, slide).write.mode("overwrite").parquet(
-        _sub(output, "window_values"))
-    return traffic_report(spark, output, batch, length, slide)
+
+    def report() -> DataFrame:
+        window_status_side_outputs(spark, output, length, slide).write.mode("overwrite").parquet(
+            _sub(output, "window_values"))
+        return traffic_report(spark, output, batch, length, slide)
+
+    return outputs.run(lines, checkpoint, report, schedule)
 
 
 def _panes(spark: SparkSession, output: str) -> DataFrame:
     """Record counts per (pane, method, resp_code), summed over micro-batches."""
-    return BatchOutputs(output, {}).read_summed(spark, "pane_counts", ["pane", "method", "resp_code"])
+    return BatchOutputs(output, {}).read_merged(spark, "pane_counts", ["pane", "method", "resp_code"])
 
 
 def traffic_report(spark: SparkSession, output: str, batch: str = "10 seconds",
@@ -171,42 +182,49 @@ def window_value_lists(spark: SparkSession, output: str, length: str = "40 secon
 
 def log_archive(spark: SparkSession, landing: str, output: str, checkpoint: str,
                 batch: str = "10 seconds", max_files_per_trigger: int | None = None,
-                writer=None, available_now: bool = True) -> DataFrame:
+                writer: Callable[[str, str], str] = message, schedule: Schedule = ONCE) -> DataFrame:
     """Archive the nine key/value pairs of every record, per batch of arrival time.
 
-    The landing stream is parsed once into the typed Parquet archive
-    (batch_ms, line_id, key, value) partitioned by batch_ms.  The text
-    archive ('(key,value)' lines), the tab-separated archive and the per-row
-    writer read that archive as a stream, so the raw lines are read and
-    parsed only once.  Returns the typed archive read back.
+    One query reads and parses the landing folder once and writes, per
+    micro-batch, the ``typed`` Parquet archive (batch_ms, line_id, key, value),
+    the ``text`` archive of '(key,value)' lines, the tab-separated
+    ``key_value`` archive, what the per-row ``writer`` recorded (``messages``)
+    and the lines that do not parse (``rejects``).  The first three are
+    partitioned by batch_ms.  Returns the typed archive read back.
     """
-    lines = read_landing(spark, landing, "access_lines", max_files_per_trigger)
-    records = parse_access_log(lines)
-    batch_ms = (F.unix_micros(F.window("arrival_ts", batch).start) / 1000).cast("bigint")
-    pairs = attr.log_attributes(records.withColumn("batch_ms", batch_ms), ids=("batch_ms", "line_id"))
-    typed_dir, text_dir, kv_dir = (_sub(output, n) for n in ("typed", "text", "key_value"))
-    q1 = start(pairs.writeStream.format("parquet").option("path", typed_dir).partitionBy("batch_ms"),
-               _sub(checkpoint, "typed"), available_now=available_now)
-    run([q1])
-    archived = spark.readStream.schema(spark.read.parquet(typed_dir).schema).parquet(typed_dir)
-    q2 = start(archived.select("batch_ms", pair_text_line().alias("value")).writeStream.format("text")
-               .option("path", text_dir).partitionBy("batch_ms"), _sub(checkpoint, "text"),
-               available_now=available_now)
-    q3 = start(archived.select("batch_ms", key_value_line().alias("value")).writeStream.format("text")
-               .option("path", kv_dir).partitionBy("batch_ms"), _sub(checkpoint, "key_value"),
-               available_now=available_now)
-    writer = writer or MessageWriter(_sub(output, "messages"))
+    def pairs(lines: DataFrame) -> DataFrame:
+        batch_ms = (F.unix_micros(F.window("arrival_ts", batch).start) / 1000).cast("bigint")
+        records = parse_access_log(lines.where("_ok").drop("_ok")).withColumn("batch_ms", batch_ms)
+        return attr.log_attributes(records, ids=("batch_ms", "line_id"))
+
     ship_package(spark)
-    q4 = start(archived.writeStream.foreach(writer), _sub(checkpoint, "messages"),
-               available_now=available_now)
-    run([q2, q3, q4])
-    return spark.read.parquet(typed_dir).select("batch_ms", "line_id", "key", "value")
+    outputs = BatchOutputs(output, {
+        "typed": pairs,
+        "text": lambda b: pairs(b).select("batch_ms", pair_text_line().alias("value")),
+        "key_value": lambda b: pairs(b).select("batch_ms", key_value_line().alias("value")),
+        "messages": lambda b: written_pairs(pairs(b), writer),
+        "rejects": lambda b: b.where(~F.col("_ok")).drop("_ok"),
+    }, prepare=lambda b: b.withColumn("_ok", matches_log_format("line")),
+        text=("text", "key_value"), partition_by={n: "batch_ms" for n in ("typed", "text", "key_value")})
+    lines = read_landing(spark, landing, "access_lines", max_files_per_trigger)
+    return outputs.run(lines, checkpoint, lambda: archived_pairs(spark, output), schedule)
+
+
+def archived_pairs(spark: SparkSession, output: str) -> DataFrame:
+    """The typed archive written by :func:`log_archive`."""
+    return BatchOutputs(output, {}).read(spark, "typed", "batch_ms bigint, line_id bigint, key string, value string")
+
+
+def archived_lines(spark: SparkSession, output: str, name: str = "text") -> DataFrame:
+    """The lines of the ``text`` or ``key_value`` archive with their batch: batch_ms, line."""
+    archive = BatchOutputs(output, {}, text=(name,)).read(spark, name, "value string, batch_ms bigint")
+    return archive.select("batch_ms", F.col("value").alias("line"))
 
 
 def window_sql(spark: SparkSession, landing: str, output: str, checkpoint: str,
                length: str = "40 seconds", slide: str = "20 seconds", sql: str | None = None,
                view: str = "log_windows", max_files_per_trigger: int | None = None,
-               arrival_delay: str | None = None, available_now: bool = True) -> DataFrame:
+               arrival_delay: str | None = None, schedule: Schedule = ONCE) -> DataFrame:
     """SQL over every sliding window of JSON-encoded log records.
 
     Parsed records are encoded as JSON objects with the nine reference keys,
@@ -231,15 +249,14 @@ def window_sql(spark: SparkSession, landing: str, output: str, checkpoint: str,
     spark.createDataFrame([(f.name, f.dataType.simpleString()) for f in schema.fields],
                           "field string, data_type string").write.mode("overwrite").parquet(_sub(output, "schema"))
     log = ChangeLog(_sub(output, "windows"))
-    run([_aggregate_to_log(result, log, _sub(checkpoint, "windows"), available_now)])
     keys = [c for c in result.columns if c != "total"]
-    out = log.latest(spark, keys, ["total"])
-    return flatten_window(out)
+    return _log_updates(result, log, _sub(checkpoint, "windows"),
+                        lambda: flatten_window(log.latest(spark, keys, ["total"])), schedule)
 
 
 def window_graph(spark: SparkSession, landing: str, output: str, checkpoint: str,
                  length: str = "40 seconds", slide: str = "20 seconds",
-                 max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
+                 max_files_per_trigger: int | None = None, schedule: Schedule = ONCE) -> DataFrame:
     """Per sliding window: vertex and edge counts of its client traffic graph and its addresses.
 
     The graph of a window is a star per address with four leaves per record,
@@ -254,21 +271,21 @@ def window_graph(spark: SparkSession, landing: str, output: str, checkpoint: str
     pane = f"{math.gcd(interval_seconds(length), interval_seconds(slide))} seconds"
 
     def per_pane(key: str):
-        def fn(lines: DataFrame) -> DataFrame:
-            return (parse_access_log(lines).groupBy(F.window("arrival_ts", pane).start.alias("pane"), key)
+        def fn(records: DataFrame) -> DataFrame:
+            return (records.groupBy(F.window("arrival_ts", pane).start.alias("pane"), key)
                     .agg(F.count(F.lit(1)).alias("n")))
         return fn
 
-    outputs = BatchOutputs(output, {"pane_ips": per_pane("ip"), "pane_urls": per_pane("request")})
+    outputs = BatchOutputs(output, {"pane_ips": per_pane("ip"), "pane_urls": per_pane("request")},
+                           prepare=lambda b: parse_access_log(b).select("arrival_ts", "ip", "request"))
     lines = read_landing(spark, landing, "access_lines", max_files_per_trigger)
-    run([start(lines.writeStream.foreachBatch(outputs), checkpoint, available_now=available_now)])
-    return window_graph_report(spark, output, length, slide)
+    return outputs.run(lines, checkpoint, lambda: window_graph_report(spark, output, length, slide), schedule)
 
 
 def _window_key_counts(spark: SparkSession, output: str, name: str, key: str, length: str,
                        slide: str) -> DataFrame:
     """Records per (window, key) rolled up from the pane counts ``name``."""
-    panes = BatchOutputs(output, {}).read_summed(spark, name, ["pane", key])
+    panes = BatchOutputs(output, {}).read_merged(spark, name, ["pane", key])
     return (panes.groupBy(F.window("pane", length, slide).alias("window"), key)
             .agg(F.sum("n").cast("bigint").alias("n")))
 
@@ -298,7 +315,7 @@ def window_graph_urls(spark: SparkSession, output: str, length: str = "40 second
 
 def feed_batch_counts(spark: SparkSession, feed_dirs: dict[str, str], output: str, checkpoint: str,
                       batch: str = "2 seconds", max_files_per_trigger: int | None = None,
-                      available_now: bool = True) -> DataFrame:
+                      schedule: Schedule = ONCE) -> DataFrame:
     """Events per batch of receive time over all feeds, 0 for idle batches between busy ones.
 
     One query merges a stream per feed and, per micro-batch, writes the
@@ -315,18 +332,20 @@ def feed_batch_counts(spark: SparkSession, feed_dirs: dict[str, str], output: st
 
     outputs = BatchOutputs(output, {"lines": decoded, "batch_counts": counts})
     events = read_feeds(spark, feed_dirs, "feed_events", max_files_per_trigger)
-    run([start(events.writeStream.foreachBatch(outputs), checkpoint, available_now=available_now)])
-    per_batch = outputs.read_summed(spark, "batch_counts", ["batch_start"])
-    step = interval_seconds(batch)
-    bounds = per_batch.agg(F.min("batch_start").alias("lo"), F.max("batch_start").alias("hi"))
-    series = time_series(bounds, "lo", "hi", step, "batch_start")
-    return series.join(per_batch, "batch_start", "left").select(
-        "batch_start", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+
+    def report() -> DataFrame:
+        per_batch = outputs.read_merged(spark, "batch_counts", ["batch_start"])
+        bounds = per_batch.agg(F.min("batch_start").alias("lo"), F.max("batch_start").alias("hi"))
+        series = time_series(bounds, "lo", "hi", interval_seconds(batch), "batch_start")
+        return series.join(per_batch, "batch_start", "left").select(
+            "batch_start", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+
+    return outputs.run(events, checkpoint, report, schedule)
 
 
 def word_counts(spark: SparkSession, landing: str, output: str, checkpoint: str,
                 batch: str = "2 seconds", max_files_per_trigger: int | None = None,
-                available_now: bool = True) -> DataFrame:
+                schedule: Schedule = ONCE) -> DataFrame:
     """Words per batch of send time, split on single spaces as Java's split(" ") does.
 
     Each micro-batch adds its own counts, so a line counts however late it lands.
@@ -337,22 +356,22 @@ def word_counts(spark: SparkSession, landing: str, output: str, checkpoint: str,
 
     outputs = BatchOutputs(output, {"word_counts": counts})
     lines = read_landing(spark, landing, "typed_lines", max_files_per_trigger)
-    run([start(lines.writeStream.foreachBatch(outputs), checkpoint, available_now=available_now)])
-    return outputs.read_summed(spark, "word_counts", ["batch_start", "word"])
+    return outputs.run(lines, checkpoint, lambda: outputs.read_merged(spark, "word_counts", ["batch_start", "word"]),
+                       schedule)
 
 
 def method_totals(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                  max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
+                  max_files_per_trigger: int | None = None, schedule: Schedule = ONCE) -> DataFrame:
     """Running request totals per method, kept in the query's state across runs."""
     records = parse_access_log(read_landing(spark, landing, "access_lines", max_files_per_trigger))
     totals = records.groupBy("method").agg(F.count(F.lit(1)).alias("n"))
     log = ChangeLog(_sub(output, "method_totals"))
-    run([_aggregate_to_log(totals, log, _sub(checkpoint, "method_totals"), available_now)])
-    return log.latest(spark, ["method"], ["n"])
+    return _log_updates(totals, log, _sub(checkpoint, "method_totals"),
+                        lambda: log.latest(spark, ["method"], ["n"]), schedule)
 
 
 def dedupe_lines(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                 max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
+                 max_files_per_trigger: int | None = None, schedule: Schedule = ONCE) -> DataFrame:
     """Keep one row per delivery id, however far apart its copies land.
 
     A redelivery repeats the whole row, so copies share their arrival time.  The
@@ -381,14 +400,19 @@ def dedupe_lines(spark: SparkSession, landing: str, output: str, checkpoint: str
             rows.unpersist()
 
     lines = read_landing(spark, landing, "access_lines", max_files_per_trigger)
-    run([start(lines.writeStream.foreachBatch(write), checkpoint, available_now=available_now)])
-    return spark.read.schema(lines.schema).parquet(root).select(*lines.columns)
+
+    def kept() -> DataFrame:
+        if not child_names(spark, root):
+            return spark.createDataFrame([], lines.schema)
+        return spark.read.schema(lines.schema).parquet(root).select(*lines.columns)
+
+    return run(lines.writeStream.foreachBatch(write), checkpoint, kept, schedule)
 
 
 def event_time_status_counts(spark: SparkSession, landing: str, output: str, checkpoint: str,
                              length: str = "40 seconds", slide: str = "20 seconds",
                              lateness: str = "40 seconds", max_files_per_trigger: int | None = None,
-                             available_now: bool = True) -> DataFrame:
+                             schedule: Schedule = ONCE) -> DataFrame:
     """Status codes per window of logged time, dropping records that arrive too late.
 
     A record counts in a window only when it arrived before the window end
@@ -403,8 +427,8 @@ def event_time_status_counts(spark: SparkSession, landing: str, output: str, che
 
     outputs = BatchOutputs(output, {"status_counts": counts})
     lines = read_landing(spark, landing, "access_lines", max_files_per_trigger)
-    run([start(lines.writeStream.foreachBatch(outputs), checkpoint, available_now=available_now)])
-    return flatten_window(outputs.read_summed(spark, "status_counts", ["window", "resp_code"]))
+    return outputs.run(lines, checkpoint, lambda: flatten_window(
+        outputs.read_merged(spark, "status_counts", ["window", "resp_code"])), schedule)
 
 
 class VersionedTable:
@@ -428,42 +452,19 @@ class VersionedTable:
         return spark.read.parquet(f"{self.root}/version={versions[-1]}") if versions else None
 
 
-class UrlTotalsTable(VersionedTable):
-    """foreachBatch target that merges each batch's hits per request into a keyed table.
+def url_totals(spark: SparkSession, landing: str, output: str, checkpoint: str,
+               max_files_per_trigger: int | None = None, schedule: Schedule = ONCE) -> DataFrame:
+    """Hit totals and last arrival per requested URL.
 
-    Version ``v`` of the table is written under ``<root>/version=<v>`` as the
-    previous committed version merged (full outer join on request) with the
-    batch's totals: new requests are inserted, known ones get their hits added
-    and their last arrival advanced.  A batch delivered again finds its
-    version committed and changes nothing.
+    A micro-batch writes only the URLs that it saw; they are merged when read.
     """
+    def increments(records: DataFrame) -> DataFrame:
+        return records.groupBy("request").agg(F.count(F.lit(1)).alias("hits"), F.max("arrival_ts").alias("last_arrival"))
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        target = f"{self.root}/version={batch_id}"
-        if committed(spark, target) or batch.isEmpty():
-            return
-        increments = batch.groupBy("request").agg(F.count(F.lit(1)).alias("_hits"),
-                                                  F.max("arrival_ts").alias("_last"))
-        previous = self.table(spark, before=batch_id)
-        if previous is None:
-            merged = increments.select("request", F.col("_hits").alias("hits"),
-                                       F.col("_last").alias("last_arrival"))
-        else:
-            merged = previous.join(increments, "request", "full_outer").select(
-                "request", (F.coalesce("hits", F.lit(0)) + F.coalesce("_hits", F.lit(0))).alias("hits"),
-                F.greatest("last_arrival", "_last").alias("last_arrival"))
-        merged.write.mode("overwrite").parquet(target)
-
-
-def url_totals(spark: SparkSession, landing: str, output: str, checkpoint: str,
-               max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
-    """Hit totals and last arrival per requested URL, merged into a keyed table per batch."""
-    records = parse_access_log(read_landing(spark, landing, "access_lines", max_files_per_trigger))
-    table = UrlTotalsTable(output)
-    run([start(records.select("request", "arrival_ts").writeStream.foreachBatch(table), checkpoint,
-               available_now=available_now)])
-    return table.table(spark)
+    outputs = BatchOutputs(output, {"url_totals": increments}, prepare=parse_access_log)
+    lines = read_landing(spark, landing, "access_lines", max_files_per_trigger)
+    return outputs.run(lines, checkpoint, lambda: outputs.read_merged(
+        spark, "url_totals", ["request"], {"hits": F.sum, "last_arrival": F.max}), schedule)
 
 
 def method_counts(batch: DataFrame) -> DataFrame:
@@ -478,13 +479,27 @@ class BatchOutputs:
     each result is written under ``<root>/<name>/batch_id=<id>``.  The batch
     is kept in executor storage while its outputs are written, so one read of
     the input feeds all of them, and a replayed batch finds its outputs
-    committed and writes nothing again.
+    committed and writes nothing again.  Outputs named in ``text`` are text
+    files, the others Parquet; ``partition_by`` names the column that an
+    output's folders are split by.
     """
 
-    def __init__(self, root: str, outputs: dict, prepare=None):
+    def __init__(self, root: str, outputs: dict, prepare=None, text: Sequence[str] = (),
+                 partition_by: dict[str, str] | None = None):
         self.root = root.rstrip("/")
         self.outputs = outputs
         self.prepare = prepare
+        self.text = text
+        self.partition_by = partition_by or {}
+
+    def run(self, stream: DataFrame, checkpoint: str, report: Callable[[], DataFrame],
+            schedule: Schedule = ONCE) -> DataFrame:
+        """Feed ``stream`` to the outputs and return the report."""
+        spark = stream.sparkSession
+        if any(not child_names(spark, f"{self.root}/{name}") for name in self.outputs):
+            # Empty tables, so that a report can be read before anything has landed.
+            self(spark.createDataFrame([], stream.schema), -1)
+        return run(stream.writeStream.foreachBatch(self), checkpoint, report, schedule)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -496,54 +511,69 @@ class BatchOutputs:
         data = data.persist()
         try:
             for name, fn in todo.items():
-                fn(data).write.mode("overwrite").parquet(f"{self.root}/{name}/batch_id={batch_id}")
+                rows = fn(data) if batch_id >= 0 else fn(data).limit(0)
+                writer = rows.write.mode("overwrite").format("text" if name in self.text else "parquet")
+                if name in self.partition_by:
+                    writer = writer.partitionBy(self.partition_by[name])
+                writer.save(f"{self.root}/{name}/batch_id={batch_id}")
         finally:
             data.unpersist()
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.parquet(f"{self.root}/{name}")
-
-    def read_summed(self, spark: SparkSession, name: str, keys: list[str], value: str = "n",
-                    compact_after: int = 50) -> DataFrame:
-        """``value`` summed per ``keys`` over every committed micro-batch of output ``name``.
-
-        The sums up to some micro-batch are kept as snapshots under
+    def _batch_ids(self, spark: SparkSession, name: str) -> list[int]:
+        table = f"{self.root}/{name}"
+        return sorted(int(n.split("=", 1)[1]) for n in child_names(spark, table)
+                      if n.startswith("batch_id=") and committed(spark, f"{table}/{n}"))
+
+    def read(self, spark: SparkSession, name: str, schema: str | None = None) -> DataFrame:
+        """The rows of every committed micro-batch; without ``schema``, with their batch_id."""
+        table = f"{self.root}/{name}"
+        reader = spark.read.format("text" if name in self.text else "parquet").option("basePath", table)
+        if schema:
+            reader = reader.schema(schema)
+        rows = reader.load([f"{table}/batch_id={i}" for i in self._batch_ids(spark, name)])
+        return rows.drop("batch_id") if schema else rows
+
+    def read_merged(self, spark: SparkSession, name: str, keys: list[str],
+                    merge: dict[str, Callable[[str], Column]] | None = None, compact_after: int = 50) -> DataFrame:
+        """One row per ``keys`` over every committed micro-batch of output ``name``.
+
+        ``merge`` gives the aggregate that joins the partial values of each column, by
+        default the sum of ``n``.  The rows up to some micro-batch are kept as snapshots under
         ``<root>/<name>_snapshots/upto=<id>``; a read takes the newest one
         plus the micro-batches after it, and writes a new snapshot once
         ``compact_after`` newer micro-batches have piled up, so reading does
         not slow down as the stream ages.
         """
+        merge = merge or {"n": F.sum}
         table, snaps = f"{self.root}/{name}", f"{self.root}/{name}_snapshots"
-        ids = sorted(int(n.split("=", 1)[1]) for n in child_names(spark, table)
-                     if n.startswith("batch_id=") and committed(spark, f"{table}/batch_id={n.split('=', 1)[1]}"))
         done = [int(n.split("=", 1)[1]) for n in child_names(spark, snaps)
                 if n.startswith("upto=") and committed(spark, f"{snaps}/{n}")]
         upto = max(done) if done else None
-        newer = [i for i in ids if upto is None or i > upto]
+        newer = [i for i in self._batch_ids(spark, name) if upto is None or i > upto]
         # Only what was committed when the ids were listed: a batch that is being
         # written now belongs to the next read, and to a later snapshot.
         paths = [f"{table}/batch_id={i}" for i in newer] + ([] if upto is None else [f"{snaps}/upto={upto}"])
-        summed = spark.read.parquet(*paths).select(*keys, value).groupBy(*keys).agg(F.sum(value).alias(value))
+        merged = spark.read.parquet(*paths).select(*keys, *merge).groupBy(*keys).agg(
+            *[fn(c).alias(c) for c, fn in merge.items()])
         if len(newer) >= compact_after:
-            summed.write.mode("overwrite").parquet(f"{snaps}/upto={newer[-1]}")
-            return self.read_summed(spark, name, keys, value, compact_after)
-        return summed
+            merged.write.mode("overwrite").parquet(f"{snaps}/upto={newer[-1]}")
+            return self.read_merged(spark, name, keys, merge, compact_after)
+        return merged
 
 
 def batch_transform(spark: SparkSession, landing: str, output: str, checkpoint: str, fn=method_counts,
-                    max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
+                    max_files_per_trigger: int | None = None, schedule: Schedule = ONCE) -> DataFrame:
     """Apply a table-to-table function to the parsed records of every micro-batch.
 
     Returns the function's result for each batch with its batch_id.
     """
     target = BatchOutputs(output, {"result": fn}, prepare=parse_access_log)
     lines = read_landing(spark, landing, "access_lines", max_files_per_trigger)
-    run([start(lines.writeStream.foreachBatch(target), checkpoint, available_now=available_now)])
-    return target.read(spark, "result")
+    return target.run(lines, checkpoint, lambda: target.read(spark, "result"), schedule)
 
 
 def foreach_batch(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                  max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
+                  max_files_per_trigger: int | None = None, schedule: Schedule = ONCE) -> DataFrame:
     """Feed several outputs from each micro-batch: method counts, status counts and rejects.
 
     Returns all per-batch counts as (output, batch_id, key, n).
@@ -559,12 +589,15 @@ def foreach_batch(spark: SparkSession, landing: str, output: str, checkpoint: st
     }
     target = BatchOutputs(output, outputs, prepare=with_flag)
     lines = read_landing(spark, landing, "access_lines", max_files_per_trigger)
-    run([start(lines.writeStream.foreachBatch(target), checkpoint, available_now=available_now)])
-    methods = target.read(spark, "methods").select(F.lit("methods").alias("output"), "batch_id",
-                                                   F.col("method").alias("key"), "n")
-    statuses = target.read(spark, "statuses").select(F.lit("statuses").alias("output"), "batch_id",
-                                                     F.col("resp_code").alias("key"), "n")
-    return methods.unionByName(statuses)
+
+    def report() -> DataFrame:
+        methods = target.read(spark, "methods").select(F.lit("methods").alias("output"), "batch_id",
+                                                       F.col("method").alias("key"), "n")
+        statuses = target.read(spark, "statuses").select(F.lit("statuses").alias("output"), "batch_id",
+                                                         F.col("resp_code").alias("key"), "n")
+        return methods.unionByName(statuses)
+
+    return target.run(lines, checkpoint, report, schedule)
 
 
 def add_counts(runs, state):
@@ -620,7 +653,7 @@ class KeyedState(VersionedTable):
 
 def keyed_state_update(spark: SparkSession, landing: str, output: str, checkpoint: str,
                        key: str = "method", value: Column | None = None, fold=add_counts,
-                       max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
+                       max_files_per_trigger: int | None = None, schedule: Schedule = ONCE) -> DataFrame:
     """Keep per-key state folded by a user function across micro-batches and runs.
 
     The defaults reproduce running request totals per method: each record
@@ -629,5 +662,9 @@ def keyed_state_update(spark: SparkSession, landing: str, output: str, checkpoin
     ship_package(spark)
     state = KeyedState(output, key, F.lit(1) if value is None else value, fold)
     records = parse_access_log(read_landing(spark, landing, "access_lines", max_files_per_trigger))
-    run([start(records.writeStream.foreachBatch(state), checkpoint, available_now=available_now)])
-    return state.table(spark)
+
+    def latest() -> DataFrame:
+        table = state.table(spark)
+        return spark.createDataFrame([], "key string, state bigint") if table is None else table
+
+    return run(records.writeStream.foreachBatch(state), checkpoint, latest, schedule)

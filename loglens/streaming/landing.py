@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from loglens.operators.windows import interval_seconds
 from loglens.sources.tables import SCHEMAS
 
 
@@ -36,22 +40,34 @@ def read_feeds(spark: SparkSession, feed_dirs: dict[str, str], table: str = "fee
     return merged
 
 
-def start(writer: DataStreamWriter, checkpoint: str, name: str | None = None,
-          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start a query with its checkpoint, incrementally (available-now) or on a timer."""
+@dataclass(frozen=True)
+class Schedule:
+    """When a streaming job runs.
+
+    Without ``interval`` it processes what has landed, then stops.  With one, such as
+    '10 seconds', it looks for new files that often until its query is stopped, and
+    calls ``on_report`` with the report so far once per interval.
+    """
+
+    interval: str | None = None
+    on_report: Callable[[DataFrame], None] | None = None
+
+
+ONCE = Schedule()
+
+
+def run(writer: DataStreamWriter, checkpoint: str, report: Callable[[], DataFrame],
+        schedule: Schedule = ONCE) -> DataFrame:
+    """Run a query from its checkpoint until it ends, and return the report; a failed query raises."""
     writer = writer.option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
-
-
-def run(queries: list[StreamingQuery]) -> None:
-    """Wait for incremental queries to finish, failing if any of them failed."""
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
+    if schedule.interval is None:
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return report()
+    query = writer.trigger(processingTime=schedule.interval).start()
+    try:
+        while not query.awaitTermination(interval_seconds(schedule.interval)):
+            if schedule.on_report:
+                schedule.on_report(report())
+    finally:
+        query.stop()
+    return report()

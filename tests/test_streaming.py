@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from loglens.plans.logs import records, window_status_counts
+from loglens.plans.logs import log_attributes, records, rejected_lines, window_status_counts
 from loglens.sources.tables import read_table
 from loglens.streaming import jobs
 
@@ -45,20 +45,56 @@ def test_traffic_job_window_counts_equal_table(spark, small_dir, tmp_path):
 
 
 def test_archive_round_trip_and_replay(spark, small_dir, tmp_path):
-    from loglens.sinks.archive import read_messages
     lines = read_table(spark, small_dir, "access_lines")
     landing, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
     _stage(lines, "arrival_ts", landing, 2)
-    typed = jobs.log_archive(spark, landing, out, ckpt, batch="10 minutes")
-    n_pairs = 9 * records(spark, small_dir).count()
-    assert typed.count() == n_pairs
-    text = spark.read.text(f"{out}/text")
-    assert text.count() == n_pairs and text.where(~F.col("value").startswith("(")).count() == 0
-    assert spark.read.text(f"{out}/key_value").count() == n_pairs
-    assert read_messages(spark, f"{out}/messages").count() == n_pairs
-    jobs.log_archive(spark, landing, out, ckpt, batch="10 minutes")
-    assert spark.read.parquet(f"{out}/typed").count() == n_pairs
-    assert read_messages(spark, f"{out}/messages").count() == n_pairs
+    typed = jobs.log_archive(spark, landing, out, ckpt, batch="10 minutes", max_files_per_trigger=1)
+    pairs = Counter((r.key, r.value) for r in log_attributes(spark, small_dir).collect())
+
+    def archives():
+        messages = jobs.BatchOutputs(out, {}).read(spark, "messages")
+        return {"text": jobs.archived_lines(spark, out, "text"), "key_value": jobs.archived_lines(spark, out, "key_value"),
+                "messages": messages.select("batch_ms", F.col("message").alias("line"))}
+
+    formats = {"text": "({},{})", "key_value": "{}\t{}", "messages": "Key = {}, Value = {}"}
+    expected = {name: Counter({f.format(*pair): n for pair, n in pairs.items()}) for name, f in formats.items()}
+    assert Counter((r.key, r.value) for r in typed.collect()) == pairs
+    assert {name: Counter(r.line for r in a.collect()) for name, a in archives().items()} == expected
+    rejects = jobs.BatchOutputs(out, {}).read(spark, "rejects")
+    assert Counter(r.line_id for r in rejects.collect()) == Counter(r.line_id for r in rejected_lines(spark, small_dir).collect())
+
+    # A batch that was half written and comes again, cut into other tasks, is recorded once.
+    os.remove(f"{out}/messages/batch_id=1/_SUCCESS")
+    for name in ("1", ".1.crc"):
+        os.remove(f"{ckpt}/commits/{name}")
+    jobs.log_archive(spark, landing, out, ckpt, batch="10 minutes", max_files_per_trigger=1)
+    assert {name: Counter(r.line for r in a.collect()) for name, a in archives().items()} == expected
+
+
+def test_empty_landing_folders_give_empty_reports(spark, tmp_path):
+    landing = tmp_path / "in"
+    landing.mkdir()
+    for name in ("ingest_landing", "traffic_counts", "log_archive", "window_sql", "window_graph", "word_counts", "method_totals",
+                 "dedupe_lines", "event_time_status_counts", "url_totals", "batch_transform", "keyed_state_update"):
+        report = getattr(jobs, name)(spark, str(landing), str(tmp_path / name), str(tmp_path / f"{name}-state"))
+        assert report.columns and report.count() == 0, name
+
+
+def test_a_continuous_job_reports_while_it_runs(spark, small_dir, tmp_path):
+    from loglens.streaming.landing import Schedule
+    landing = str(tmp_path / "in")
+    _stage(read_table(spark, small_dir, "access_lines"), "arrival_ts", landing, 2)
+    total, seen = records(spark, small_dir).count(), []
+
+    def stop_when_complete(report):
+        seen.append(report.agg(F.sum("hits")).first()[0] or 0)
+        if seen[-1] == total or len(seen) > 60:
+            for query in spark.streams.active:
+                query.stop()
+
+    last = jobs.url_totals(spark, landing, str(tmp_path / "out"), str(tmp_path / "ckpt"), max_files_per_trigger=1,
+                           schedule=Schedule("1 second", stop_when_complete))
+    assert seen[-1] == total == last.agg(F.sum("hits")).first()[0]
 
 
 def test_batch_functions_sum_to_table_counts(spark, small_dir, tmp_path):
@@ -139,10 +175,10 @@ def test_summed_outputs_snapshots_keep_totals(spark, tmp_path):
     # Made-up per-batch partial counts for the test.
     for batch in range(5):
         outputs(spark.createDataFrame([("a", batch), ("b", 1)], "k string, n bigint"), batch)
-    first = {r.k: r.n for r in outputs.read_summed(spark, "counts", ["k"], compact_after=3).collect()}
+    first = {r.k: r.n for r in outputs.read_merged(spark, "counts", ["k"], compact_after=3).collect()}
     assert first == {"a": 10, "b": 5}
     outputs(spark.createDataFrame([("a", 7), ("c", 2)], "k string, n bigint"), 5)
-    assert {r.k: r.n for r in outputs.read_summed(spark, "counts", ["k"], compact_after=3).collect()} == \
+    assert {r.k: r.n for r in outputs.read_merged(spark, "counts", ["k"], compact_after=3).collect()} == \
         {"a": 17, "b": 5, "c": 2}
 
 
@@ -230,6 +266,6 @@ def test_a_batch_in_writing_is_not_summed(spark, tmp_path):
     for i, n in enumerate((1, 10)):
         outputs(spark.createDataFrame([("k", n)], "key string, n long"), i)
     (tmp_path / "counts" / "batch_id=1" / "_SUCCESS").unlink()
-    assert outputs.read_summed(spark, "counts", ["key"], compact_after=1).first().n == 1
+    assert outputs.read_merged(spark, "counts", ["key"], compact_after=1).first().n == 1
     (tmp_path / "counts" / "batch_id=1" / "_SUCCESS").touch()
-    assert outputs.read_summed(spark, "counts", ["key"], compact_after=1).first().n == 11
+    assert outputs.read_merged(spark, "counts", ["key"], compact_after=1).first().n == 11
