@@ -28,7 +28,7 @@ STREAM_JOBS = {
 }
 FEED_JOBS = {"feed-ingest": "ingest_feeds", "feed-batch-counts": "feed_batch_counts"}
 BATCH_JOBS = ("company-json-sql", "line-count", "parsed-log-archive", "school-graph",
-              "json-quarantine", "feed-records")
+              "json-quarantine", "feed-records", "rejected-lines")
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -44,6 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--max-files-per-trigger", type=int)
     parser.add_argument("--continuous", action="store_true", help="run on until stopped")
     parser.add_argument("--trigger", default="10 seconds", help="time between micro-batches with --continuous")
+    parser.add_argument("--strict", action="store_true", help="rejected-lines: fail on the first line that does not parse")
     parser.add_argument("--subject", default="Math")
     parser.add_argument("--show", type=int, default=20, help="rows of the report to print")
     args = parser.parse_args(argv)
@@ -79,6 +80,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "json-quarantine":
         from loglens.plans.jobs import json_log_quarantine
         result = json_log_quarantine(spark, args.input, args.output)
+    elif args.job == "rejected-lines":
+        from loglens.plans.jobs import reject_table
+        result = reject_table(spark, args.input, args.output, args.strict)
     elif args.job == "feed-records":
         from loglens.plans.jobs import feed_event_records
         result = feed_event_records(spark, args.input, args.output)

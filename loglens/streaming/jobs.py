@@ -212,7 +212,8 @@ def log_archive(spark: SparkSession, landing: str, output: str, checkpoint: str,
 
 def archived_pairs(spark: SparkSession, output: str) -> DataFrame:
     """The typed archive written by :func:`log_archive`."""
-    return BatchOutputs(output, {}).read(spark, "typed", "batch_ms bigint, line_id bigint, key string, value string")
+    archive = BatchOutputs(output, {}).read(spark, "typed", "batch_ms bigint, line_id bigint, key string, value string")
+    return archive.select("batch_ms", "line_id", "key", "value")
 
 
 def archived_lines(spark: SparkSession, output: str, name: str = "text") -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from loglens.operators.parse import decode_events, parse_access_log, rejected_lines
@@ -51,7 +52,6 @@ def test_rejects_complement_parse(spark):
 
 
 def test_strict_mode_fails(spark):
-    import pytest
     with pytest.raises(Exception):
         parse_access_log(_lines(spark), strict=True).collect()
 
@@ -61,3 +61,12 @@ def test_decode_replaces_invalid_bytes(spark):
     df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "event_id bigint, body binary")
     got = {r.event_id: r.line for r in decode_events(df).collect()}
     assert [got[i] for i in range(len(bodies))] == [b.decode("utf-8", "replace") for b in bodies]
+
+
+def test_reject_table_and_strict_mode(spark, small_dir, tmp_path):
+    from loglens.plans.jobs import reject_table
+    from loglens.plans.logs import rejected_lines as rejects
+    written = reject_table(spark, small_dir, str(tmp_path / "rejects"))
+    assert sorted(written.collect()) == sorted(rejects(spark, small_dir).collect()) != []
+    with pytest.raises(Exception, match="line does not parse"):
+        reject_table(spark, small_dir, str(tmp_path / "strict"), strict=True)
