@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.text_blocks import NOT_LETTERS, Words, document_blocks, prepare, settle, unused_name
+from loglens.llm.text_blocks import NOT_LETTERS_OR_DIGITS, Words, document_blocks, prepare, settle, unused_name
 from loglens.sources.tables import read_table
 
 UNIT_WORDS = 64
@@ -31,7 +31,7 @@ _K1, _B = 1.2, 0.75
 
 
 def _known_words(text: str | None) -> np.ndarray:
-    return next((Words(d, o, NOT_LETTERS).hashes for _, _, d, o in document_blocks(pa.array([text or ""]))), np.zeros(0, np.uint64))
+    return next((Words(d, o, NOT_LETTERS_OR_DIGITS).hashes for _, _, d, o in document_blocks(pa.array([text or ""]))), np.zeros(0, np.uint64))
 
 
 def _run_hashes(h: np.ndarray, length: int) -> np.ndarray:
@@ -43,6 +43,11 @@ def _run_hashes(h: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
+def _part(words: np.ndarray) -> tuple[int, np.ndarray]:
+    """The run length that fits a question or answer, and its distinct runs; short ones are a single run."""
+    return min(RUN_WORDS, len(words)), np.unique(_run_hashes(words, RUN_WORDS))
+
+
 @dataclass
 class BenchmarkIndex:
     """Postings of item passages by word, with the greatest weight of each list and of each block of it.
@@ -52,7 +57,7 @@ class BenchmarkIndex:
     and ``rest`` is what all other words of a passage weigh together.
     """
 
-    items: list[tuple[int, np.ndarray, np.ndarray]]
+    items: list[tuple[int, tuple[int, np.ndarray], tuple[int, np.ndarray]]]
     unit_item: list[int]
     words: np.ndarray
     most: np.ndarray
@@ -76,7 +81,7 @@ class BenchmarkIndex:
             for first in range(0, len(whole), UNIT_WORDS):
                 units.append(whole[first:first + UNIT_WORDS])
                 unit_item.append(len(items))
-            items.append((item, np.unique(_run_hashes(asked, RUN_WORDS)), np.unique(_run_hashes(told, RUN_WORDS))))
+            items.append((item, _part(asked), _part(told)))
         if not units:
             return cls([], [], np.zeros(0, np.uint64), np.zeros(0), [], np.zeros(0, bool), np.zeros(0))
         counted = [np.unique(u, return_counts=True) for u in units]
@@ -160,7 +165,7 @@ def _find_items(index: BenchmarkIndex, threshold: float, overlap: float):
         for batch in batches:
             found = []
             for first, _, data, offsets in document_blocks(batch.column("text")):
-                words = Words(data, offsets, NOT_LETTERS)
+                words = Words(data, offsets, NOT_LETTERS_OR_DIGITS)
                 if not len(words.hashes) or not len(index.words):
                     continue
                 at = np.searchsorted(index.words, words.hashes).clip(max=len(index.words) - 1)
@@ -183,10 +188,13 @@ def _find_items(index: BenchmarkIndex, threshold: float, overlap: float):
                     for unit, score in index.search(np.unique(at[known[inside]]).tolist(), threshold):
                         key = own, index.unit_item[unit]
                         best[key] = max(score, best.get(key, 0.0))
+                runs: dict[tuple[int, int], np.ndarray] = {}
                 for (own, item), score in best.items():
-                    runs = _run_hashes(words.hashes[words.bounds[own]:words.bounds[own + 1]], RUN_WORDS)
                     key, *parts = index.items[item]
-                    shares = [float(np.isin(part, runs).mean()) for part in parts]
+                    for length, _ in parts:
+                        if (own, length) not in runs:
+                            runs[own, length] = _run_hashes(words.hashes[words.bounds[own]:words.bounds[own + 1]], length)
+                    shares = [float(np.isin(part, runs[own, length]).mean()) for length, part in parts]
                     if min(shares) >= overlap:
                         found.append((first + own, key, score, *shares))
             rows = list(zip(*found)) or [[]] * 5
@@ -207,6 +215,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
     ``doc_id``, ``item_id``, ``score`` (share of the item's own BM25 score in
     the best passage), ``question_share`` and ``answer_share`` (of their
     five-word runs that the document has), and ``row_key``, a hash of id and text.
+    A question or answer of fewer words is one run, which the document has or not.
+    Words are made of letters and digits; an item without any matches nothing.
 
     The index travels to every task, so it is built of at most about
     ``index_bytes`` of items; a larger benchmark is searched in several passes.

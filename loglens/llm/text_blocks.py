@@ -30,6 +30,9 @@ _LOWER[65:91] += 32
 #: Separators that leave only letters and bytes of non-ASCII characters in words.
 NOT_LETTERS = np.ones(256, bool)
 NOT_LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
+#: The same, with digits kept as well.
+NOT_LETTERS_OR_DIGITS = NOT_LETTERS.copy()
+NOT_LETTERS_OR_DIGITS[48:58] = False
 _powers: dict[str, np.ndarray] = {}
 
 

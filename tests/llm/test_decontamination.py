@@ -60,6 +60,19 @@ def test_half_an_item_is_no_leak_and_answers_count(spark):
     assert [r.doc_id for r in dc.benchmark_matches(docs, benchmark).collect()] == [3]
 
 
+def test_short_and_numeric_items(spark):
+    # Questions and answers made up for the test.
+    items = [(1, "Which town lies at the mouth of the river Velm?", "Ostrava"), (2, "17 + 25 = ?", "42"),
+             (3, "Name the largest moon of planet Ankor", None), (4, "1729 4104", None), (5, "Who wrote it?", "Lena Marsh"), (6, "?!", None)]
+    copies = {i: f"{question} {answer or ''}" for i, question, answer in items}
+    rows = [(i, f"Some notes come first. {text} And more of them follow.") for i, text in copies.items()]
+    rows += [(10 + i, text) for i, text in copies.items()]
+    rows += [(21, items[0][1]), (22, "17 + 25 = 43"), (23, "the largest moon"), (24, "4104 1730"), (25, "Lena Marsh")]
+    found = dc.benchmark_matches(spark.createDataFrame(rows, "doc_id long, text string"),
+                                 spark.createDataFrame(items, "item_id long, text string, answer string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(d + i, i) for i in range(1, 6) for d in (0, 10)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
