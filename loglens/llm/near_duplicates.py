@@ -27,6 +27,7 @@ from loglens.operators.graph_algorithms import connected_components
 from loglens.sources.tables import read_table
 
 COORDINATES = 32
+BRANCHES = 4
 _MULTIPLIERS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -129,10 +130,11 @@ def _compare_nodes(shingle: int, percent: int):
 def _small_nodes(sets: DataFrame, trees: int, node_shingles: int, levels: int) -> DataFrame:
     """(node, row_key, set_key) of all tree nodes with two or more sets and few enough shingles.
 
-    The root of each tree branches on two coordinates; a deeper node on one,
-    and every fourth on two.  Nodes still too large after ``levels`` are tight
-    clusters; their members are dealt into stripes and every pair of stripes
-    becomes a node, so that no pair goes without its comparison.
+    The root of each tree branches on two coordinates, a deeper node on
+    ``BRANCHES``, so that hardly any similar pair is parted on all of them.  In
+    nodes still too large after ``levels``, and in those where it takes fewer
+    copies than branching, members are dealt into stripes and every pair of
+    stripes becomes a node, so that no pair goes without its comparison.
     """
     root = F.transform(F.sequence(F.lit(0), F.lit(2 * trees - 1)),
                        lambda i: F.xxhash64(i, F.element_at("least", i + 1)))
@@ -147,24 +149,28 @@ def _small_nodes(sets: DataFrame, trees: int, node_shingles: int, levels: int) -
         small = nodes.where(F.col("shingles") <= node_shingles).groupBy("n", "who").agg(F.min("node").alias("node"))
         leaves = members.join(small.select("node"), "node").select("node", "row_key", "set_key")
         out = leaves if out is None else out.unionByName(leaves)
-        large = nodes.where(F.col("shingles") > node_shingles)
+        large = nodes.where(F.col("shingles") > node_shingles).withColumn("stripes", F.ceil(2 * F.col("shingles") / node_shingles))
         if large.isEmpty():
             return out
-        members = members.join(large.select("node", "shingles"), "node")
+        striped = large if level == levels else large.where(F.col("stripes") <= BRANCHES)
+        striped = striped.groupBy("n", "who").agg(F.min("node").alias("node"), F.max("stripes").alias("stripes"))
+        own = F.pmod(F.xxhash64("set_key", F.lit(7)), F.col("stripes"))
+        pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("stripes") - 1),
+                            lambda j: F.xxhash64("node", F.least(own, j), F.greatest(own, j)))
+        out = out.unionByName(members.join(striped.select("node", "stripes"), "node").select(
+            F.explode(pairs).alias("node"), "row_key", "set_key"))
         if level == levels:
-            stripes = F.ceil(2 * F.col("shingles") / node_shingles)
-            own = F.pmod(F.xxhash64("set_key", F.lit(7)), stripes)
-            pairs = F.transform(F.sequence(F.lit(0).cast("long"), stripes - 1),
-                                lambda j: F.xxhash64("node", F.least(own, j), F.greatest(own, j)))
-            return out.unionByName(members.select(F.explode(pairs).alias("node"), "row_key", "set_key"))
-        pick = [F.pmod(F.xxhash64("node", F.lit(i)), F.lit(COORDINATES)).cast("int") for i in (0, 1)]
-        child = [F.xxhash64("node", p, F.element_at("least", p + 1)) for p in pick]
-        both = F.when(F.pmod("node", F.lit(4)) == 0, F.array_distinct(F.array(*child))).otherwise(F.array(child[0]))
-        members = settle(members.select("row_key", "set_key", "n_shingles", "least", F.explode(both).alias("node")), "path-members")
+            return out
+        # An odd step leads to different coordinates.
+        first, step = F.xxhash64("node", F.lit(0)), 2 * F.pmod(F.xxhash64("node", F.lit(1)), F.lit(COORDINATES // 2)) + 1
+        pick = [F.pmod(F.pmod(first, F.lit(COORDINATES)) + i * step, F.lit(COORDINATES)).cast("int") for i in range(BRANCHES)]
+        child = F.array(*(F.xxhash64("node", p, F.element_at("least", p + 1)) for p in pick))
+        members = settle(members.join(large.where(F.col("stripes") > BRANCHES).select("node"), "node").select(
+            "row_key", "set_key", "n_shingles", "least", F.explode(child).alias("node")), "path-members")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, trees: int = 4,
-                    node_shingles: int = 4_000_000, levels: int = 8) -> DataFrame:
+                    node_shingles: int = 4_000_000, levels: int = 2) -> DataFrame:
     """Group documents whose word-shingle sets have a Jaccard similarity of ``percent`` or more.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns
@@ -173,7 +179,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, trees:
     that document), and ``row_key``, a hash of id and text.
 
     A pair at the threshold misses all nodes of ``trees`` trees with a
-    probability of (1 - percent/100) ** (2 * trees), below 3e-6 by default.
+    probability of (1 - percent/100) ** (2 * trees), below 3e-6 by default; large
+    nodes that branch again leave it there.
     Links are confirmed on full sets.  Documents without words (null, empty or
     blank text) are linked with nothing and kept.  Rows that repeat an id
     belong to the same component as far as their texts are linked; repeated

@@ -1,6 +1,8 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
+import inspect
 import random
+from collections import defaultdict
 
 from loglens.llm import near_duplicates as nd
 
@@ -67,3 +69,19 @@ def test_one_row_of_each_group_stays_with_all_columns(spark):
 
 def test_empty_table(spark):
     assert nd.near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_pairs_stay_together_through_large_nodes(spark):
+    # Pairs at 0.8 that share most of their words with all other documents.
+    texts = []
+    for i in range(300):
+        common = [f"all{j}" for j in range(70)] + [f"own{i}_{j}" for j in range(10)]
+        texts += [" ".join(common + [f"{side}{i}_{j}" for j in range(10)]) for side in "ab"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "row_key long, text string").selectExpr("row_key doc_id", "row_key", "text")
+    sets = nd.settle(nd.prepare(docs).mapInArrow(
+        nd._signatures(1), "doc_id long, row_key long, n_shingles long, set_key binary, least array<int>"), "signatures")
+    defaults = inspect.signature(nd.near_duplicates).parameters
+    nodes = defaultdict(set)
+    for r in nd._small_nodes(sets, defaults["trees"].default, 3000, defaults["levels"].default).collect():
+        nodes[r.row_key].add(r.node)
+    assert not [i for i in range(300) if not nodes[2 * i] & nodes[2 * i + 1]]
