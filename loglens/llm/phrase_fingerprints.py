@@ -3,8 +3,9 @@
 A text is parsed into dictionary phrases: each phrase is the longest one seen
 before in this text plus one more symbol.  Texts that would compress well
 together share phrases, so the minimum hashes of their phrase sets agree in about
-the share of phrases that they have in common.  Symbols are words; in texts that
-hardly have white space, they are characters.
+the share of phrases that they have in common.  Symbols are words; a run of more
+than ``WORD_BYTES`` bytes without white space gives its characters instead.  That
+depends on the run alone, so texts share symbols wherever they share passages.
 """
 
 from __future__ import annotations
@@ -17,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.text_blocks import Words, mix, prepare
+from loglens.llm.text_blocks import Words, mix, prepare, span_hashes
 from loglens.sources.tables import read_table
 
 MINIMA = 64
+WORD_BYTES = 40
 _MULTIPLIERS = mix(np.arange(101, 101 + MINIMA, dtype=np.uint64)) | np.uint64(1)
 _STEP, _MASK = 0x9E3779B97F4A7C15, (1 << 64) - 1
 
@@ -39,12 +41,26 @@ def phrases(symbols: list[int]) -> set[int]:
     return seen
 
 
+def symbols_of(text: str) -> np.ndarray:
+    """Hashes of the text's words, and of the characters of its long runs without white space."""
+    raw = np.frombuffer(text.encode(), np.uint8)
+    words = Words(raw, np.array([0, len(raw)]))
+    long = words.ends - words.starts > WORD_BYTES
+    if not long.any():
+        return words.hashes
+    inside = np.zeros(len(raw) + 1, np.int8)
+    inside[words.starts[long]] = 1
+    inside[words.ends[long]] -= 1
+    # A character begins at each byte that doesn't continue one.
+    begins = np.flatnonzero((np.cumsum(inside[:-1]) > 0) & (raw & 0xC0 != 0x80))
+    starts = np.sort(np.concatenate([words.starts[~long], begins]))
+    limits = np.sort(np.concatenate([words.ends, begins]))
+    return span_hashes(words.prefix, starts, limits[np.searchsorted(limits, starts, "right")])
+
+
 def signature(text: str) -> np.ndarray:
     """Minimum hashes of the text's phrases, 16 bits each; all ones for an empty text."""
-    raw = np.frombuffer(text.encode(), np.uint8)
-    symbols = Words(raw, np.array([0, len(raw)])).hashes
-    if 40 * len(symbols) < len(text):
-        symbols = mix(np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64))
+    symbols = symbols_of(text)
     if not len(symbols):
         return np.full(MINIMA, 0xFFFF, np.uint16)
     own = mix(np.fromiter(phrases(symbols.tolist()), np.uint64))

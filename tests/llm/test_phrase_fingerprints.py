@@ -25,6 +25,16 @@ def test_phrases_are_those_of_a_string_parse():
         assert len(pf.phrases(symbols)) == len(seen)
 
 
+def test_texts_without_spaces_share_phrases_with_mixed_ones():
+    # Characters and words drawn at random for the test, not real text.
+    rng = random.Random(5)
+    solid = "".join(chr(0x4E00 + int(rng.expovariate(0.02))) for _ in range(4000))
+    spaced = texts(1)[0]
+    edited = solid[:3000] + spaced[:1000]
+    assert (pf.signature(solid) == pf.signature(edited)).mean() > 0.4
+    assert (pf.signature(solid) == pf.signature(spaced)).mean() < 0.1
+
+
 def test_neighbours_and_likeness(spark):
     rows = [None, "", "x", "abcdefgh" * 40, *texts(60)]
     rows.append(rows[-1])
