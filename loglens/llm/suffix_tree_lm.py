@@ -1,6 +1,6 @@
 """Word language model as a probabilistic suffix tree.
 
-The states of the tree are contexts of zero, one or two words.  A context is kept
+The states of the tree are contexts of zero to ``longest`` words.  A context is kept
 only when what follows it diverges enough from what follows its suffix, and
 each word of a text is scored in the longest kept state that ends before it:
 
@@ -11,9 +11,9 @@ and ``left`` is the remaining mass, so that every state sums to one.  The root
 is the unigram distribution, with the mass of words seen once given to one
 symbol for all unknown words.
 
-States and their successors must make up ``least_share`` of all words, so there
-are at most 1 / least_share of them per length and they travel to every task.
-The vocabulary has no such bound: rare words meet their counts in a join.
+All word sequences are counted, and those seen ``least_count`` times or more are
+listed, so the tree grows with the corpus.  It stays a table.  Counts and look-ups
+travel packed, in one row for each chunk of the corpus and bucket of hashes.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from loglens.sources.tables import read_table
 
 END = np.uint64(0x656E64)
 _CHUNK = 2_000_000
+_CHUNK_BYTES = 12 << 20
 _DISCOUNT = 0.75
 
 
@@ -44,18 +45,31 @@ def _after(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(context * np.uint64(0x9E3779B97F4A7C15) + word)
 
 
-def _histories(tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of each token: its place in the document, the word before and the hash of the two words before."""
-    place = np.arange(len(tokens)) - np.repeat(bounds[:-1], np.diff(bounds))
-    one = np.concatenate([tokens[:1], tokens[:-1]])
-    two = _after(np.concatenate([one[:1], one[:-1]]), one)
-    return place, one, two
+def _places(bounds: np.ndarray) -> np.ndarray:
+    return np.arange(bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds))
+
+
+def _sequences(tokens: np.ndarray, longest: int) -> list[np.ndarray]:
+    """Hashes of the sequences that end at each token, with 0 to ``longest`` words before it."""
+    out = [tokens]
+    for _ in range(longest):
+        out.append(_after(np.concatenate([out[-1][:1], out[-1][:-1]]), tokens))
+    return out
 
 
 def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(x).view(np.int64))
 
 
+def _by_bucket(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Where the keys of each bucket lie."""
+    bucket = keys.view(np.int64) % buckets
+    order = np.argsort(bucket, kind="stable")
+    bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    for b in np.flatnonzero(np.diff(bounds)).tolist():
+        yield b, order[bounds[b]:bounds[b + 1]]
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [_tokens(data, offsets)[0] for _, _, data, offsets in document_blocks(batch.column("text"))]
@@ -64,30 +78,34 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([_signed(words), pa.array(n)], ["word", "n"])
 
 
-def _count_successors(least_share: float):
-    """A mapInArrow function: successors of contexts, counted by chunks of the corpus.
+def _count_sequences(longest: int, buckets: int):
+    """A mapInArrow function: all sequences of two and more words, counted by chunks of the corpus.
 
-    What makes up less than half of ``least_share`` in a chunk is left out there,
-    so a count falls short by at most that share of all words.
+    A row has the distinct words of its sequences, each sequence as numbers of
+    these words, and the counts.
     """
 
-    def counts(parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
-        place, one, two, tokens = (np.concatenate(x) for x in zip(*parts))
-        for length, context in ((1, one), (2, two)):
+    def counts(parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        tokens, place = (np.concatenate(x) for x in zip(*parts))
+        for length, ends in enumerate(_sequences(tokens, longest)[1:], 1):
             at = np.flatnonzero(place >= length)
-            keys, first, n = np.unique(_after(context[at], tokens[at]), return_index=True, return_counts=True)
-            often = n >= least_share / 2 * len(tokens)
-            at = at[first[often]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(at), length, np.int32)), _signed(keys[often]), _signed(context[at]), _signed(one[at]),
-                 _signed(tokens[at]), pa.array(n[often])], ["length", "key", "context", "last", "word", "n"])
+            keys, first, n = np.unique(ends[at], return_index=True, return_counts=True)
+            at, rows = at[first], []
+            for bucket, own in _by_bucket(keys, buckets):
+                words, codes = np.unique(np.concatenate([tokens[at[own] - j] for j in range(length, -1, -1)]), return_inverse=True)
+                codes = codes.astype(np.uint16 if len(words) <= 1 << 16 else np.uint32)
+                rows.append((bucket, length, words.tobytes(), codes.tobytes(), n[own].astype(np.uint32).tobytes()))
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int32(), *[pa.binary()] * 3))],
+                    ["bucket", "length", "words", "codes", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
         for batch in batches:
             for _, _, data, offsets in document_blocks(batch.column("text")):
                 tokens, bounds = _tokens(data, offsets)
-                parts.append((*_histories(tokens, bounds), tokens))
+                parts.append((tokens, _places(bounds)))
                 size += len(tokens)
                 if size >= _CHUNK:
                     yield from counts(parts)
@@ -98,34 +116,63 @@ def _count_successors(least_share: float):
     return run
 
 
+def _add_counts(least_count: int):
+    """A mapInArrow function over rows sorted by bucket and length: sequences with ``least_count`` or more in all chunks."""
+
+    def folded(words: list[np.ndarray]) -> np.ndarray:
+        out = words[0]
+        for word in words[1:]:
+            out = _after(out, word)
+        return out
+
+    def total(length: int, parts: list[tuple[bytes, bytes, bytes]]) -> pa.RecordBatch:
+        columns, counts = [], []
+        for words, codes, n in parts:
+            counts.append(np.frombuffer(n, np.uint32))
+            kind = np.uint16 if len(words) <= 8 << 16 else np.uint32
+            columns.append(np.frombuffer(words, np.uint64)[np.frombuffer(codes, kind)].reshape(length + 1, -1))
+        words = np.concatenate(columns, 1)
+        _, first, inverse = np.unique(folded(list(words)), return_index=True, return_inverse=True)
+        n = np.bincount(inverse, np.concatenate(counts)).astype(np.int64)
+        often = n >= least_count
+        own = list(words[:, first[often]])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(own[0]), length, np.int32)), _signed(folded(own)), _signed(folded(own[:-1])),
+             _signed(folded(own[1:])), pa.array(n[often])], ["length", "key", "context", "below", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, parts = None, []
+        for batch in batches:
+            for bucket, length, *part in zip(*(c.to_pylist() for c in batch.columns)):
+                if held != (bucket, length):
+                    if parts:
+                        yield total(held[1], parts)
+                    held, parts = (bucket, length), []
+                parts.append(part)
+        if parts:
+            yield total(held[1], parts)
+
+    return run
+
+
 @dataclass
 class SuffixTree:
-    """Sorted word table with counts, and by context length the states and their listed successors."""
+    """The tree as a table by word sequence, and the size of the training text.
 
-    words: np.ndarray
-    counts: np.ndarray
+    ``table`` has ``key``, the hash of a sequence; ``n``, the count of a single word;
+    ``listed``, the log probability of the last word in the state of those before it;
+    and ``left``, the log of the mass that the sequence, as a state, leaves to its suffix.
+    """
+
+    table: DataFrame
     total: int
     distinct: int
     unknown: float
-    states: list[tuple[np.ndarray, np.ndarray]]
-    listed: list[tuple[np.ndarray, np.ndarray]]
+    longest: int
 
-    def root(self, counts: np.ndarray) -> np.ndarray:
-        """Probabilities of words by their counts at the root."""
-        return np.where(counts > 0, counts / max(self.total, 1) * (1 - self.unknown), self.unknown)
 
-
-def _lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where ``wanted`` lie in the sorted ``keys``, and which are there."""
-    if not len(keys):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    at = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
-    return at, keys[at] == wanted
-
-
-def fit_suffix_tree(docs: DataFrame, least_share: float = 1e-5, word_share: float = 1e-6,
-                    divergence: float = 0.05) -> tuple[SuffixTree, DataFrame]:
-    """Learn from the texts of ``docs``; returns the tree and the whole vocabulary (word, n).
+def fit_suffix_tree(docs: DataFrame, least_count: int = 5, divergence: float = 0.05, longest: int = 2) -> SuffixTree:
+    """Learn from the texts of ``docs``.
 
     A context stays when the mean log ratio of its listed successors'
     probabilities to those by its suffix is ``divergence`` nats or more.
@@ -134,87 +181,171 @@ def fit_suffix_tree(docs: DataFrame, least_share: float = 1e-5, word_share: floa
     vocabulary = settle(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
     total, distinct, once = vocabulary.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).first()
     total = total or 0
-    frequent = vocabulary.where(F.col("n") >= word_share * total).toArrow()
-    words = np.array(frequent.column("word").combine_chunks()).astype(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    tree = SuffixTree(words[order], np.array(frequent.column("n").combine_chunks()).astype(np.int64)[order],
-                      total, distinct, (once + 1) / (total + 2), [], [])
-    rows = texts.mapInArrow(_count_successors(least_share), "length int, key long, context long, last long, word long, n long")
-    rows = rows.groupBy("length", "key").agg(*(F.min(c).alias(c) for c in ("context", "last", "word")), F.sum("n").alias("n"))
-    table = rows.where(F.col("n") >= least_share * total).toArrow().to_pandas()
-    for c in ("key", "context", "last", "word"):
-        table[c] = table[c].to_numpy(np.int64).view(np.uint64)
-    sizes = (tree.words, tree.counts)
-    for length in (1, 2):
-        own = table[table["length"] == length].sort_values("key")
-        key, context, last, word, n = (own[c].to_numpy() for c in ("key", "context", "last", "word", "n"))
-        # How often each context occurs: its own count as a word or as a successor.
-        at, known = _lookup(sizes[0], context)
-        size = np.where(known, sizes[1][at] if len(sizes[1]) else 0, np.inf)
-        listed = (n - _DISCOUNT) / size
-        below = np.exp(_score_below(tree, length - 1, last, word))
-        contexts, inverse = np.unique(context, return_inverse=True)
-        left = 1 - np.bincount(inverse, listed, len(contexts))
-        full = listed + left[inverse] * below
-        gain = np.bincount(inverse, listed * np.log(full / below), len(contexts))
-        kept = gain >= divergence
-        tree.states.append((contexts[kept], np.log(left[kept].clip(1e-12))))
-        tree.listed.append((key[kept[inverse]], np.log(full[kept[inverse]])))
-        sizes = (key, n)
-    return tree, vocabulary
-
-
-def _score_below(tree: SuffixTree, length: int, last: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Log probability of frequent words after ``last`` by contexts of at most ``length`` (0 or 1) words."""
-    at, known = _lookup(tree.words, word)
-    out = np.log(tree.root(np.where(known, tree.counts[at] if len(tree.counts) else 0, 0)))
-    return _in_state(tree, 1, last, word, out) if length else out
-
-
-def _in_state(tree: SuffixTree, length: int, context: np.ndarray, word: np.ndarray, below: np.ndarray) -> np.ndarray:
-    """Log probabilities in states of ``length`` words; ``below`` are those by their suffixes."""
-    state, kept = _lookup(tree.states[length - 1][0], context)
-    out, inside = below.copy(), np.flatnonzero(kept)
-    out[inside] += tree.states[length - 1][1][state[inside]]
-    at, found = _lookup(tree.listed[length - 1][0], _after(context[inside], word[inside]))
-    out[inside[found]] = tree.listed[length - 1][1][at[found]]
-    return out
+    unknown, buckets = (once + 1) / (total + 2), total // _CHUNK + 1
+    counted = settle(
+        texts.mapInArrow(_count_sequences(longest, buckets), "bucket long, length int, words binary, codes binary, n binary")
+        .repartition(buckets, "bucket").sortWithinPartitions("bucket", "length")
+        .mapInArrow(_add_counts(least_count), "length int, key long, context long, below long, n long"), "sequences")
+    none = F.lit(None).cast("double")
+    table = vocabulary.select(F.col("word").alias("key"), "n", none.alias("listed"), none.alias("left"))
+    shorter = vocabulary.select(F.col("word").alias("key"), "n", F.log(F.col("n") / max(total, 1) * (1 - unknown)).alias("score"))
+    for length in range(1, longest + 1):
+        # What is frequent has a frequent context and suffix, so these joins lose nothing.
+        own = (counted.where(F.col("length") == length)
+               .join(shorter.select(F.col("key").alias("context"), F.col("n").alias("size")), "context")
+               .join(shorter.select(F.col("key").alias("below"), F.col("score").alias("under")), "below")
+               .select("key", "context", "n", "under", ((F.col("n") - _DISCOUNT) / F.col("size")).alias("share")))
+        own = settle(own, "successors")
+        mass = own.groupBy("context").agg((1 - F.sum("share")).alias("mass"))
+        full = own.join(mass, "context").withColumn("full", F.log(F.col("share") + F.col("mass") * F.exp("under")))
+        states = settle(full.groupBy("context").agg(
+            F.log(F.first("mass")).alias("left"), F.sum(F.col("share") * (F.col("full") - F.col("under"))).alias("gain"))
+            .where(F.col("gain") >= divergence).select("context", "left"), "states")
+        scored = settle(own.join(states, "context", "left").select(
+            "key", "n", "under", F.log(F.col("share") + F.exp(F.col("left") + F.col("under"))).alias("listed")), "listed")
+        table = (table.unionByName(scored.where("listed is not null").select("key", F.lit(None).cast("long").alias("n"), "listed", none.alias("left")))
+                 .unionByName(states.select(F.col("context").alias("key"), F.lit(None).cast("long").alias("n"), none.alias("listed"), "left")))
+        shorter = scored.select("key", "n", F.coalesce("listed", "under").alias("score"))
+    table = table.groupBy("key").agg(*(F.max(c).alias(c) for c in ("n", "listed", "left")))
+    return SuffixTree(settle(table, "suffix-tree"), total, distinct, unknown, longest)
+
+
+def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number chunks of about ``_CHUNK_BYTES`` by their first row."""
+    chunk, size = None, _CHUNK_BYTES
+    for batch in batches:
+        for first, last, data, _ in document_blocks(batch.column("text")):
+            if size >= _CHUNK_BYTES:
+                chunk, size = batch.column("id")[first].as_py(), 0
+            size += len(data)
+            own = batch.slice(first, last - first)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), chunk, np.int64)), *own.columns], ["chunk", "id", "doc_id", "text"])
+
 
+def _short(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(32)).astype(np.uint32)
 
-def _score(tree: SuffixTree):
-    """A mapInArrow function: a row of sums for each document, and one for each of its rare words."""
+
+def _ask(longest: int, buckets: int):
+    """A mapInArrow function: which sequences each chunk has, by bucket.
+
+    Half of a hash is enough to ask, as answers have whole ones.  Sorted halves
+    are sent as differences, byte by byte, which compresses well.
+    """
+
+    def wanted(chunk: int, parts: list[np.ndarray]) -> pa.RecordBatch:
+        keys = np.unique(np.concatenate(parts))
+        rows = []
+        for bucket, own in _by_bucket(keys, buckets):
+            steps = np.diff(np.unique(_short(keys[own])), prepend=np.uint32(0)).astype(np.uint32)
+            rows.append((bucket, chunk, steps.view(np.uint8).reshape(-1, 4).T.tobytes()))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))], ["bucket", "chunk", "wanted"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, parts = None, []
         for batch in batches:
-            for first, last, data, offsets in document_blocks(batch.column("text")):
-                tokens, bounds = _tokens(data, offsets)
-                place, one, two = _histories(tokens, bounds)
-                at, known = _lookup(tree.words, tokens)
-                counts = np.where(known, tree.counts[at] if len(tree.counts) else 0, 0)
-                # A rare word's own term is added after the join with its count.
-                score = np.where(known, np.log(tree.root(np.maximum(counts, 1))), 0.0)
-                for length, context in ((1, one), (2, two)):
-                    inside = np.flatnonzero(place >= length)
-                    score[inside] = _in_state(tree, length, context[inside], tokens[inside], score[inside])
-                docs = np.repeat(np.arange(last - first), np.diff(bounds))
-                ids = np.array(batch.column("id").slice(first, last - first)).astype(np.int64)
-                rows = last - first
-                sums = [np.bincount(docs, x, rows) for x in (known, np.log10(counts + 1.0), score / np.log(10))]
-                rare = np.flatnonzero(~known)
-                none = pa.nulls(len(rare), pa.int64())
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate([ids, ids[docs[rare]]])),
-                    # A document's own row has a word that no other row has, so it spreads like the rest.
-                    _signed(np.concatenate([mix(ids.view(np.uint64)), tokens[rare]])),
-                    pa.concat_arrays([batch.column("doc_id").slice(first, rows), none]),
-                    pa.concat_arrays([pa.array(np.diff(bounds).astype(np.int64)), none]),
-                    *(pa.concat_arrays([pa.array(x), none.cast(pa.float64())]) for x in sums),
-                ], ["id", "word", "doc_id", "n_tokens", "known", "base", "score"])
+            chunks = np.array(batch.column("chunk"))
+            for begin, end in _runs(chunks):
+                if held != chunks[begin]:
+                    if parts:
+                        yield wanted(held, parts)
+                    held, parts = int(chunks[begin]), []
+                for _, _, data, offsets in document_blocks(batch.column("text").slice(begin, end - begin)):
+                    tokens, bounds = _tokens(data, offsets)
+                    place = _places(bounds)
+                    parts += [np.unique(x[place >= length]) for length, x in enumerate(_sequences(tokens, longest))]
+        if parts:
+            yield wanted(held, parts)
+
+    return run
+
+
+def _runs(x: np.ndarray) -> list[tuple[int, int]]:
+    """Bounds of the runs of equal values."""
+    cuts = np.flatnonzero(np.diff(x)) + 1
+    return list(zip([0, *cuts.tolist()], [*cuts.tolist(), len(x)])) if len(x) else []
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Over rows sorted by bucket, those of the tree first: what the tree has for each chunk."""
+    held, parts, table = None, [], None
+    for batch in batches:
+        buckets, asks = np.array(batch.column("bucket")), np.array(batch.column("wanted").is_valid())
+        for begin, end in _runs(buckets):
+            if held != buckets[begin]:
+                held, parts, table = buckets[begin], [], None
+            own = batch.slice(begin, int((~asks[begin:end]).sum()))
+            if len(own):
+                parts.append((np.array(own.column("key")).astype(np.int64).view(np.uint64), np.array(own.column("n").fill_null(0)).astype(np.int64),
+                              *(np.array(own.column(c).fill_null(np.nan)).astype(np.float32) for c in ("listed", "left"))))
+            rows = []
+            for i in range(begin + len(own), end) if parts else ():
+                table = table or [np.concatenate(x) for x in zip(*parts)]
+                steps = np.frombuffer(batch.column("wanted")[i].as_py(), np.uint8).reshape(4, -1).T
+                asked = np.cumsum(np.ascontiguousarray(steps).view(np.uint32).ravel(), dtype=np.uint32)
+                found = _lookup(asked, _short(table[0]))[1]
+                rows.append((batch.column("chunk")[i].as_py(), *(x[found].tobytes() for x in table)))
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), *[pa.binary()] * 4))], ["chunk", "keys", "n", "listed", "left"])
+
+
+def _lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``wanted`` lie in the sorted ``keys``, and which are there."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+def _score(total: int, distinct: int, unknown: float, longest: int):
+    """A mapInArrow function over rows sorted by chunk, answers first: a row of sums for each document."""
+    kinds = {"keys": np.uint64, "n": np.int64, "listed": np.float32, "left": np.float32}
+
+    def merged(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
+        # An absent last entry serves all sequences that the tree doesn't have.
+        columns = [np.concatenate(x) for x in zip(*parts)] if parts else [np.zeros(0, k) for k in kinds.values()]
+        keys, first = np.unique(columns[0], return_index=True)
+        return [keys, *(np.append(x[first], np.array(none, x.dtype)) for x, none in zip(columns[1:], (0, np.nan, np.nan)))]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, parts, table = None, [], None
+        for batch in batches:
+            chunks, answers = np.array(batch.column("chunk")), np.array(batch.column("keys").is_valid())
+            for begin, end in _runs(chunks):
+                if held != chunks[begin]:
+                    held, parts, table = chunks[begin], [], None
+                split = begin + int(answers[begin:end].sum())
+                parts += [[np.frombuffer(batch.column(c)[i].as_py(), k) for c, k in kinds.items()] for i in range(begin, split)]
+                if split == end:
+                    continue
+                table = table or merged(parts)
+                keys, n, listed, left = table
+                texts = batch.slice(split, end - split)
+                for first, last, data, offsets in document_blocks(texts.column("text")):
+                    tokens, bounds = _tokens(data, offsets)
+                    place = _places(bounds)
+                    entries = [np.where(found, at, len(keys)) for at, found in (_lookup(keys, x) for x in _sequences(tokens, longest))]
+                    counts = n[entries[0]]
+                    score = np.log(np.where(counts > 0, counts / max(total, 1) * (1 - unknown), unknown))
+                    for length in range(1, longest + 1):
+                        inside = np.flatnonzero(place >= length)
+                        score[inside] += np.nan_to_num(left[entries[length - 1][inside - 1]])
+                        own = listed[entries[length][inside]]
+                        score[inside] = np.where(np.isnan(own), score[inside], own)
+                    docs, rows = np.repeat(np.arange(last - first), np.diff(bounds)), last - first
+                    base = np.log10((counts + 1.0) / (total + distinct + 1.0))
+                    yield pa.RecordBatch.from_arrays([
+                        texts.column("doc_id").slice(first, rows), pa.array(np.diff(bounds).astype(np.int64)),
+                        pa.array(np.bincount(docs, counts > 0, rows).astype(np.int64)), pa.array(np.full(rows, total, np.int64)),
+                        pa.array(np.bincount(docs, base, rows)), pa.array(np.bincount(docs, score / np.log(10), rows)),
+                    ], ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return run
 
 
-def suffix_tree_scores(docs: DataFrame, tree: SuffixTree, vocabulary: DataFrame) -> DataFrame:
+def suffix_tree_scores(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     """Log probabilities (base 10) of every whole text of ``docs``, each closed by an end symbol.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training),
@@ -222,27 +353,24 @@ def suffix_tree_scores(docs: DataFrame, tree: SuffixTree, vocabulary: DataFrame)
     tree).  Null and empty texts are just an end.  Repeated rows are scored
     alike, and other columns are ignored.
     """
-    rows = prepare(docs).select(F.monotonically_increasing_id().alias("id"), "doc_id", "text").mapInArrow(
-        _score(tree), "id long, word long, doc_id long, n_tokens long, known double, base double, score double")
-    frequent = int(tree.counts.min()) if len(tree.counts) else 0
-    rare = vocabulary.where(F.col("n") < frequent) if frequent else vocabulary
-    joined = rows.join(rare, "word", "left").select("id", "doc_id", "n_tokens", "known", "base", "score", "n")
-    own_row = F.col("n_tokens").isNotNull()
-    seen = F.col("n").isNotNull() & ~own_row
-    root = F.when(own_row, 0.0).when(seen, F.log10(F.col("n") / max(tree.total, 1) * (1 - tree.unknown))).otherwise(
-        float(np.log10(tree.unknown)))
-    return joined.groupBy("id").agg(
-        F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"),
-        (F.sum(F.coalesce("known", F.lit(0.0))) + F.count_if(seen)).cast("long").alias("n_known"),
-        F.lit(tree.total).cast("long").alias("train_tokens"),
-        (F.sum(F.coalesce("base", F.when(seen, F.log10(F.col("n") + 1.0)), F.lit(0.0)))
-         - F.max("n_tokens") * float(np.log10(tree.total + tree.distinct + 1.0))).alias("base_score"),
-        F.sum(F.coalesce("score", F.lit(0.0)) + root).alias("score")).drop("id")
+    texts = settle(prepare(docs).select(F.monotonically_increasing_id().alias("id"), "doc_id", "text").mapInArrow(
+        _deal, "chunk long, id long, doc_id long, text string"), "chunks")
+    chunks = texts.select("chunk").distinct().count()
+    buckets = max(chunks, tree.total // _CHUNK) + 1
+    asked = texts.select("chunk", "text").mapInArrow(_ask(tree.longest, buckets), "bucket long, chunk long, wanted binary")
+    known = tree.table.withColumn("bucket", F.pmod("key", F.lit(buckets)))
+    answers = (known.unionByName(asked, allowMissingColumns=True).repartition(buckets, "bucket")
+               .sortWithinPartitions("bucket", F.col("chunk").asc_nulls_first())
+               .mapInArrow(_answer, "chunk long, keys binary, n binary, listed binary, left binary"))
+    return (answers.unionByName(texts, allowMissingColumns=True).repartition(max(chunks, 1), "chunk")
+            .sortWithinPartitions("chunk", F.col("id").asc_nulls_first())
+            .mapInArrow(_score(tree.total, tree.distinct, tree.unknown, tree.longest),
+                        "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
 
 
 def held_out_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of all documents by a tree learnt from six sevenths of the ids; ``held_out`` marks the others."""
     docs = read_table(spark, data_dir, "documents", spread=False)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
-    scores = suffix_tree_scores(docs, *fit_suffix_tree(docs.where(~held_out)))
+    scores = suffix_tree_scores(docs, fit_suffix_tree(docs.where(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
