@@ -130,3 +130,36 @@ def window_graph_summary(records: DataFrame, time_col: str = "arrival_ts",
         "window", (F.col("n_ips") + 4 * F.col("_records")).alias("n_vertices"),
         (4 * F.col("_records")).alias("n_edges"), "n_ips")
     return flatten_window(out)
+
+
+def triangle_counts(vertices: DataFrame, edges: DataFrame, src_col: str = "src_id",
+                    dst_col: str = "dst_id") -> DataFrame:
+    """The number of triangles through every vertex, whatever the direction of edges: vertex_id, n.
+
+    Each pair of neighbours is kept once, from the vertex with fewer neighbours
+    to the one with more.  Open paths start at their weakest vertex, which has at most as many such edges
+    as the square root of twice their number, so a hub never pairs up its neighbours.
+    """
+    pairs = edges.where(F.col(src_col) != F.col(dst_col)).select(
+        F.least(src_col, dst_col).alias("a"), F.greatest(src_col, dst_col).alias("b")).distinct()
+    degree = pairs.select(F.explode(F.array("a", "b")).alias("vertex_id")).groupBy("vertex_id").agg(F.count(F.lit(1)).alias("d"))
+    ranked = (pairs.join(degree.select(F.col("vertex_id").alias("a"), F.struct("d", "vertex_id").alias("ra")), "a")
+              .join(degree.select(F.col("vertex_id").alias("b"), F.struct("d", "vertex_id").alias("rb")), "b"))
+    upward = ranked.select(F.least("ra", "rb").alias("low"), F.greatest("ra", "rb").alias("high"))
+    paths = upward.join(upward.select("low", F.col("high").alias("third")), "low").where(F.col("high") < F.col("third"))
+    closed = paths.join(upward.select(F.col("low").alias("high"), F.col("high").alias("third")), ["high", "third"], "left_semi")
+    counts = (closed.select(F.explode(F.array("low.vertex_id", "high.vertex_id", "third.vertex_id")).alias("vertex_id"))
+              .groupBy("vertex_id").agg(F.count(F.lit(1)).alias("n")))
+    return vertices.select("vertex_id").join(counts, "vertex_id", "left").select("vertex_id", F.coalesce("n", F.lit(0)).alias("n"))
+
+
+def shared_sources(edges: DataFrame, src_col: str = "src_id", dst_col: str = "dst_id") -> DataFrame:
+    """How many sources each two destinations have in common: a, b (a < b) and n.
+
+    Sources with the same destinations are counted first, so however many take
+    the same few, their pairs are made once.
+    """
+    sets = edges.groupBy(src_col).agg(F.sort_array(F.collect_set(dst_col)).alias("of")).groupBy("of").agg(F.count(F.lit(1)).alias("n"))
+    firsts = sets.select("of", "n", F.posexplode("of").alias("at", "a"))
+    pairs = firsts.select("a", "n", F.explode(F.slice("of", F.col("at") + 2, F.size("of"))).alias("b"))
+    return pairs.groupBy("a", "b").agg(F.sum("n").alias("n"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loglens.operators import graph
 from loglens.operators.graph_algorithms import connected_components, pagerank
@@ -124,3 +125,35 @@ def graph_in_neighbors(spark: SparkSession, data_dir: str, label: str = "Math")
 
 
 GRAPH_IN_NEIGHBORS_SQL = SCHOOL_GRAPH_JOB_SQL
+
+
+def school_graph_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triangles through every vertex of the school graph."""
+    return graph.triangle_counts(*school_graph(spark, data_dir))
+
+
+SCHOOL_GRAPH_TRIANGLES_SQL = (
+    "WITH p AS (SELECT DISTINCT least(src_id, dst_id) AS a, greatest(src_id, dst_id) AS b FROM school_edges WHERE src_id <> dst_id), "
+    "t AS (SELECT x.a, x.b, y.b AS c FROM p x JOIN p y ON y.a = x.b JOIN p z ON z.a = x.a AND z.b = y.b), "
+    "m AS (SELECT unnest([a, b, c]) AS vertex_id FROM t), "
+    f"v AS (SELECT DISTINCT vertex_id FROM ({_VERTEX_IDS_SQL}) WHERE vertex_id IS NOT NULL) "
+    "SELECT v.vertex_id, count(m.vertex_id)::BIGINT AS n FROM v LEFT JOIN m USING (vertex_id) GROUP BY 1"
+)
+
+
+def subject_enrolment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students that each two subjects share, for timetables."""
+    subjects = read_table(spark, data_dir, "subjects").select("vertex_id", "label")
+    enrolled = read_table(spark, data_dir, "school_edges").where(F.lower("relation") == "enrolled")
+    taken = enrolled.join(subjects, enrolled["dst_id"] == subjects["vertex_id"], "left_semi")
+    pairs = graph.shared_sources(taken)
+    for side in ("a", "b"):
+        pairs = pairs.join(subjects.select(F.col("vertex_id").alias(side), F.col("label").alias(f"label_{side}")), side)
+    return pairs.select(F.col("a").alias("subject_a"), F.col("b").alias("subject_b"), "label_a", "label_b", "n")
+
+
+SUBJECT_ENROLMENT_OVERLAP_SQL = (
+    "WITH e AS (SELECT DISTINCT src_id, vertex_id, label FROM school_edges JOIN subjects ON dst_id = vertex_id WHERE lower(relation) = 'enrolled') "
+    "SELECT a.vertex_id AS subject_a, b.vertex_id AS subject_b, a.label AS label_a, b.label AS label_b, count(*)::BIGINT AS n "
+    "FROM e a JOIN e b ON a.src_id = b.src_id AND a.vertex_id < b.vertex_id GROUP BY ALL"
+)

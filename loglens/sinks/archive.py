@@ -1,17 +1,13 @@
-"""Line formats of the attribute archives and the per-row writer for external stores.
+"""Line formats of the attribute archives.
 
 The text archive holds '(key,value)' lines and the second archive
-'key<TAB>value' lines, both without quoting or escaping.  A per-row writer is a
-function of key and value that runs on the executors; what it returns is
-recorded.  The default records 'Key = k, Value = v'.
+'key<TAB>value' lines, both without quoting or escaping.  The default per-row
+writer records 'Key = k, Value = v'.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -28,17 +24,3 @@ def key_value_line() -> Column:
 def message(key: str, value: str) -> str:
     """The message recorded for one pair."""
     return f"Key = {key}, Value = {value}"
-
-
-def written_pairs(pairs: DataFrame, writer: Callable[[str, str], str] = message) -> DataFrame:
-    """Hand every pair to ``writer`` and return what it recorded: batch_ms and message.
-
-    A task that runs again calls the writer again, so one that changes an
-    external store must bear repeated calls.
-    """
-    def write(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in parts:
-            yield pd.DataFrame({"batch_ms": rows["batch_ms"],
-                                "message": [writer(k, v) for k, v in zip(rows["key"], rows["value"])]})
-
-    return pairs.select("batch_ms", "key", "value").mapInPandas(write, "batch_ms bigint, message string")

@@ -19,20 +19,23 @@ log and so never writes a replayed batch twice.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StringType, StructField, StructType
 
-from loglens.functions.accesslog import RECORD_KEYS, matches_log_format
+from loglens.functions.accesslog import LOG_FIELDS, RECORD_KEYS, log_field_array, matches_log_format
 from loglens.functions.text import decode_utf8, split_on_spaces
 from loglens.operators import attributes as attr
 from loglens.operators.parse import parse_access_log
 from loglens.operators.windows import flatten_window, interval_seconds, running_totals, time_series
 from loglens.session import ship_package
-from loglens.sinks.archive import key_value_line, message, pair_text_line, written_pairs
+from loglens.sinks.archive import key_value_line, message, pair_text_line
+from loglens.sinks.writers import FileStore, RowWriter, Writer, write_rows
 from loglens.streaming.changelog import ChangeLog
 from loglens.streaming.fs import child_names, committed, exists
 from loglens.streaming.landing import ONCE, Schedule, read_feeds, read_landing, run
@@ -180,34 +183,60 @@ def window_value_lists(spark: SparkSession, output: str, length: str = "40 secon
     return runs.select("window_start", "window_end", "resp_code", "total", values.alias("vals"))
 
 
+ARCHIVES = ("typed", "text", "key_value", "messages")
+
+
 def log_archive(spark: SparkSession, landing: str, output: str, checkpoint: str,
                 batch: str = "10 seconds", max_files_per_trigger: int | None = None,
-                writer: Callable[[str, str], str] = message, schedule: Schedule = ONCE) -> DataFrame:
+                writer: Writer | Callable[[str, str], str] = message, archives: Sequence[str] = ARCHIVES,
+                rows_per_file: int = 5_000_000, schedule: Schedule = ONCE) -> DataFrame:
     """Archive the nine key/value pairs of every record, per batch of arrival time.
 
     One query reads and parses the landing folder once and writes, per
-    micro-batch, the ``typed`` Parquet archive (batch_ms, line_id, key, value),
-    the ``text`` archive of '(key,value)' lines, the tab-separated
-    ``key_value`` archive, what the per-row ``writer`` recorded (``messages``)
-    and the lines that do not parse (``rejects``).  The first three are
-    partitioned by batch_ms.  Returns the typed archive read back.
+    micro-batch, the chosen ``archives``: ``typed`` Parquet (batch_ms, line_id, key, value),
+    ``text`` with '(key,value)' lines, tab-separated ``key_value`` lines, and
+    ``messages``, what the ``writer`` reported (a :class:`Writer` or a function
+    of key and value).  Lines that do not parse go to ``rejects``.  The first
+    three are partitioned by batch_ms, with one file per batch unless it has more
+    than ``rows_per_file`` pairs.  Returns the first of the chosen archives read back.
     """
-    def pairs(lines: DataFrame) -> DataFrame:
+    def parsed(lines: DataFrame) -> DataFrame:
+        ok = matches_log_format("line")
         batch_ms = (F.unix_micros(F.window("arrival_ts", batch).start) / 1000).cast("bigint")
-        records = parse_access_log(lines.where("_ok").drop("_ok")).withColumn("batch_ms", batch_ms)
-        return attr.log_attributes(records, ids=("batch_ms", "line_id"))
+        return lines.select("*", ok.alias("_ok"), batch_ms.alias("batch_ms"), F.when(ok, log_field_array("line")).alias("_fields"))
+
+    def pairs(lines: DataFrame) -> DataFrame:
+        fields = [F.col("_fields")[i].alias(name) for i, name in enumerate(LOG_FIELDS)]
+        return attr.log_attributes(lines.where("_ok").select("batch_ms", "line_id", *fields), ids=("batch_ms", "line_id"))
+
+    def by_batch(lines: DataFrame) -> DataFrame:
+        """The pairs of each batch together, so that tasks write few files."""
+        busiest = lines.groupBy("batch_ms").count().agg(F.max("count")).first()[0] or 0
+        files = 1 + len(RECORD_KEYS) * busiest // rows_per_file
+        return pairs(lines).repartition("batch_ms", F.pmod(F.hash("line_id"), F.lit(files)))
 
     ship_package(spark)
-    outputs = BatchOutputs(output, {
-        "typed": pairs,
-        "text": lambda b: pairs(b).select("batch_ms", pair_text_line().alias("value")),
-        "key_value": lambda b: pairs(b).select("batch_ms", key_value_line().alias("value")),
-        "messages": lambda b: written_pairs(pairs(b), writer),
-        "rejects": lambda b: b.where(~F.col("_ok")).drop("_ok"),
-    }, prepare=lambda b: b.withColumn("_ok", matches_log_format("line")),
-        text=("text", "key_value"), partition_by={n: "batch_ms" for n in ("typed", "text", "key_value")})
+    hand_over = writer if isinstance(writer, Writer) else RowWriter(writer)
+    written = {
+        "typed": by_batch,
+        "text": lambda b: by_batch(b).select("batch_ms", pair_text_line().alias("value")),
+        "key_value": lambda b: by_batch(b).select("batch_ms", key_value_line().alias("value")),
+        "messages": lambda b: write_rows(pairs(b), hand_over, outputs.batch_id, "batch_ms bigint, message string"),
+    }
+    rejects = {"rejects": lambda b: b.where(~F.col("_ok")).select(*lines.columns)}
+    outputs = BatchOutputs(output, {name: written[name] for name in archives} | rejects, prepare=parsed,
+                           text=("text", "key_value"), partition_by={n: "batch_ms" for n in ("typed", "text", "key_value")})
     lines = read_landing(spark, landing, "access_lines", max_files_per_trigger)
-    return outputs.run(lines, checkpoint, lambda: archived_pairs(spark, output), schedule)
+    return outputs.run(lines, checkpoint, lambda: read_archive(spark, output, archives[0]), schedule)
+
+
+def read_archive(spark: SparkSession, output: str, name: str = "typed") -> DataFrame:
+    """One of the archives written by :func:`log_archive`."""
+    if name == "typed":
+        return archived_pairs(spark, output)
+    if name == "messages":
+        return BatchOutputs(output, {}).read(spark, name, "batch_ms bigint, message string")
+    return archived_lines(spark, output, name)
 
 
 def archived_pairs(spark: SparkSession, output: str) -> DataFrame:
@@ -222,6 +251,37 @@ def archived_lines(spark: SparkSession, output: str, name: str = "text") -> Data
     return archive.select("batch_ms", F.col("value").alias("line"))
 
 
+def record_store(spark: SparkSession, landing: str, output: str, checkpoint: str, store: Writer | None = None,
+                 max_files_per_trigger: int | None = None, schedule: Schedule = ONCE) -> DataFrame:
+    """Store every record by its ``line_id`` in an external store, over one connection per partition.
+
+    By default the store is a :class:`FileStore` under ``output/store``, and its content is returned;
+    with another ``store`` the micro-batches that it took are.  Lines that do not parse go to
+    ``output/rejects``.
+    """
+    ship_package(spark)
+    lines = read_landing(spark, landing, "access_lines", max_files_per_trigger)
+    files = FileStore(_sub(output, "store"))
+
+    def stored(b: DataFrame) -> DataFrame:
+        records = parse_access_log(b.where("_ok")).select("line_id", "feed", "arrival_ts", *LOG_FIELDS)
+        kind = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in records.schema)
+        told = write_rows(records, store or files, outputs.batch_id, kind)
+        return told.agg(F.count(F.lit(1)).alias("reported"))
+
+    outputs = BatchOutputs(output, {"stored": stored, "rejects": lambda b: b.where(~F.col("_ok")).drop("_ok")},
+                           prepare=lambda b: b.withColumn("_ok", matches_log_format("line")))
+
+    def content() -> DataFrame:
+        batches = outputs.read(spark, "stored").where("batch_id >= 0").select("batch_id")
+        if store is not None:
+            return batches
+        schema = parse_access_log(spark.createDataFrame([], lines.schema)).select("line_id", "feed", "arrival_ts", *LOG_FIELDS).schema
+        return files.table(schema, "line_id", batches)
+
+    return outputs.run(lines, checkpoint, content, schedule)
+
+
 def window_sql(spark: SparkSession, landing: str, output: str, checkpoint: str,
                length: str = "40 seconds", slide: str = "20 seconds", sql: str | None = None,
                view: str = "log_windows", max_files_per_trigger: int | None = None,
@@ -344,6 +404,45 @@ def feed_batch_counts(spark: SparkSession, feed_dirs: dict[str, str], output: st
     return outputs.run(events, checkpoint, report, schedule)
 
 
+def client_sessions(spark: SparkSession, landing: str, output: str, checkpoint: str, pause: str = "30 minutes",
+                    max_files_per_trigger: int | None = None, schedule: Schedule = ONCE) -> DataFrame:
+    """Each client's requests as visits: a visit ends where nothing arrives for longer than ``pause``.
+
+    Arrivals less than ``pause`` apart share a visit, so a micro-batch is reduced
+    to the first and last arrival of each client in every interval of that length, and to
+    the requests made in it.  Visits are joined from these intervals when read:
+    a late file may close a gap between two, and the order of files changes nothing.
+    Returns ip, session_start, session_end, n and n_urls, the distinct requests.
+    """
+    interval = F.window("arrival_ts", pause).start.alias("pane")
+
+    def spans(records: DataFrame) -> DataFrame:
+        return records.groupBy("ip", interval).agg(F.min("arrival_ts").alias("first"), F.max("arrival_ts").alias("last"),
+                                                   F.count(F.lit(1)).alias("n"))
+
+    def urls(records: DataFrame) -> DataFrame:
+        return records.groupBy("ip", interval, "request").agg(F.count(F.lit(1)).alias("n"))
+
+    outputs = BatchOutputs(output, {"spans": spans, "urls": urls},
+                           prepare=lambda b: parse_access_log(b).select("arrival_ts", "ip", "request"))
+    lines = read_landing(spark, landing, "access_lines", max_files_per_trigger)
+
+    def report() -> DataFrame:
+        merged = outputs.read_merged(spark, "spans", ["ip", "pane"], {"first": F.min, "last": F.max, "n": F.sum})
+        in_order = Window.partitionBy("ip").orderBy("pane")
+        quiet = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order)) > interval_seconds(pause) * 1_000_000
+        starts = merged.withColumn("start", F.when(F.coalesce(quiet, F.lit(True)), F.col("first")))
+        visits = starts.withColumn("session_start", F.last("start", ignorenulls=True).over(in_order)).drop("start")
+        requests = outputs.read_merged(spark, "urls", ["ip", "pane", "request"]).select("ip", "pane", "request")
+        distinct = (requests.join(visits.select("ip", "pane", "session_start"), ["ip", "pane"])
+                    .groupBy("ip", "session_start", "request").agg(F.lit(1).alias("one"))
+                    .groupBy("ip", "session_start").agg(F.count("one").alias("n_urls")))
+        totals = visits.groupBy("ip", "session_start").agg(F.max("last").alias("session_end"), F.sum("n").alias("n"))
+        return totals.join(distinct, ["ip", "session_start"]).select("ip", "session_start", "session_end", "n", "n_urls")
+
+    return outputs.run(lines, checkpoint, report, schedule)
+
+
 def word_counts(spark: SparkSession, landing: str, output: str, checkpoint: str,
                 batch: str = "2 seconds", max_files_per_trigger: int | None = None,
                 schedule: Schedule = ONCE) -> DataFrame:
@@ -432,27 +531,6 @@ def event_time_status_counts(spark: SparkSession, landing: str, output: str, che
         outputs.read_merged(spark, "status_counts", ["window", "resp_code"])), schedule)
 
 
-class VersionedTable:
-    """A table rewritten once per micro-batch, version ``v`` under ``<root>/version=<v>``.
-
-    Only versions whose write committed count, so the newest committed
-    version is the current table and a replayed batch can see that its own
-    version already exists.
-    """
-
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-
-    def versions(self, spark: SparkSession) -> list[int]:
-        found = [int(n.split("=", 1)[1]) for n in child_names(spark, self.root) if n.startswith("version=")]
-        return sorted(v for v in found if committed(spark, f"{self.root}/version={v}"))
-
-    def table(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        """The newest committed version, or the newest before version ``before``."""
-        versions = [v for v in self.versions(spark) if before is None or v < before]
-        return spark.read.parquet(f"{self.root}/version={versions[-1]}") if versions else None
-
-
 def url_totals(spark: SparkSession, landing: str, output: str, checkpoint: str,
                max_files_per_trigger: int | None = None, schedule: Schedule = ONCE) -> DataFrame:
     """Hit totals and last arrival per requested URL.
@@ -492,6 +570,8 @@ class BatchOutputs:
         self.prepare = prepare
         self.text = text
         self.partition_by = partition_by or {}
+        #: The micro-batch that is being written, for functions that need its id.
+        self.batch_id = -1
 
     def run(self, stream: DataFrame, checkpoint: str, report: Callable[[], DataFrame],
             schedule: Schedule = ONCE) -> DataFrame:
@@ -508,6 +588,7 @@ class BatchOutputs:
                 if not committed(spark, f"{self.root}/{name}/batch_id={batch_id}")}
         if not todo:
             return
+        self.batch_id = batch_id
         data = self.prepare(batch) if self.prepare else batch
         data = data.persist()
         try:
@@ -601,71 +682,46 @@ def foreach_batch(spark: SparkSession, landing: str, output: str, checkpoint: st
     return target.run(lines, checkpoint, report, schedule)
 
 
-def add_counts(runs, state):
+def add_counts(runs: pd.DataFrame, state: int | None) -> int:
     """The default fold: the old total plus the number of new values.
 
-    ``runs`` is a pandas DataFrame of (value, count) pairs, ``state`` the
-    previous total or None; returns the new total.
+    ``runs`` holds (value, count) pairs, ``state`` the previous total or None.
     """
     return int(runs["count"].sum()) + (0 if state is None else int(state))
 
 
-class KeyedState(VersionedTable):
-    """foreachBatch target folding each key's new values into its kept state.
-
-    The state table is versioned by micro-batch id under
-    ``<root>/version=<id>``.  Each batch's values are first reduced to
-    (key, value, count) runs, so a hot key ships one row per distinct value;
-    then every key with new values is folded on the executors (grouped
-    pandas), and keys without new values keep their state unchanged.  A
-    replayed batch finds its version committed and changes nothing.
-    """
-
-    def __init__(self, root: str, key: str, value: Column, fold=add_counts):
-        super().__init__(root)
-        self.key, self.value, self.fold = key, value, fold
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        target = f"{self.root}/version={batch_id}"
-        if committed(spark, target) or batch.isEmpty():
-            return
-        key, fold = self.key, self.fold
-        runs = (batch.groupBy(F.col(key).alias("key"), self.value.cast("bigint").alias("value"))
-                .agg(F.count(F.lit(1)).alias("count")))
-        previous = self.table(spark, before=batch_id)
-        rows = runs.select("key", "value", "count", F.lit(None).cast("bigint").alias("state"))
-        if previous is not None:
-            rows = rows.unionByName(previous.join(runs.select("key").distinct(), "key", "left_semi").select(
-                "key", F.lit(None).cast("bigint").alias("value"), F.lit(None).cast("bigint").alias("count"),
-                "state"))
-
-        def fold_group(pdf: pd.DataFrame) -> pd.DataFrame:
-            states = pdf["state"].dropna()
-            new = fold(pdf.loc[pdf["count"].notna(), ["value", "count"]],
-                       None if states.empty else states.iloc[0])
-            return pd.DataFrame({"key": [pdf["key"].iloc[0]], "state": [new]})
-
-        folded = rows.groupBy("key").applyInPandas(fold_group, "key string, state bigint")
-        if previous is not None:
-            folded = folded.unionByName(previous.join(runs.select("key").distinct(), "key", "left_anti"))
-        folded.write.mode("overwrite").parquet(target)
+def _value_runs(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Equal (key, value) rows of each block as one row with their count."""
+    for part in parts:
+        runs = pa.Table.from_batches([part]).group_by(["key", "value"]).aggregate([([], "count_all")])
+        yield from runs.rename_columns(["key", "value", "count"]).to_batches()
 
 
 def keyed_state_update(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                       key: str = "method", value: Column | None = None, fold=add_counts,
+                       key: str = "method", value: Column | None = None, fold=add_counts, state_type: str = "bigint",
                        max_files_per_trigger: int | None = None, schedule: Schedule = ONCE) -> DataFrame:
     """Keep per-key state folded by a user function across micro-batches and runs.
 
-    The defaults reproduce running request totals per method: each record
-    adds a 1.  Returns the latest state table (key, state).
+    ``fold(runs, state)`` gets new values of a key as (value, count) pairs, in one
+    call or several, with the state so far, and returns the new state.  States live in
+    Spark's state store: a micro-batch reads and writes only the keys that it
+    has values for.  Equal values are counted before they move, so a busy key
+    costs a row per block of input.  The defaults reproduce running request
+    totals per method: each record adds a 1.  Returns the latest state of every key (key, state).
     """
     ship_package(spark)
-    state = KeyedState(output, key, F.lit(1) if value is None else value, fold)
-    records = parse_access_log(read_landing(spark, landing, "access_lines", max_files_per_trigger))
 
-    def latest() -> DataFrame:
-        table = state.table(spark)
-        return spark.createDataFrame([], "key string, state bigint") if table is None else table
+    def update(of: tuple, parts: Iterator[pd.DataFrame], kept: GroupState) -> Iterator[pd.DataFrame]:
+        state = kept.get[0] if kept.exists else None
+        for runs in parts:
+            state = fold(runs[["value", "count"]], state)
+        kept.update((state,))
+        yield pd.DataFrame({"key": [of[0]], "state": [state]})
 
-    return run(records.writeStream.foreachBatch(state), checkpoint, latest, schedule)
+    records = parse_access_log(read_landing(spark, landing, "access_lines", max_files_per_trigger))
+    values = records.select(F.col(key).cast("string").alias("key"), (F.lit(1) if value is None else value).cast("bigint").alias("value"))
+    runs = values.mapInArrow(_value_runs, "key string, value bigint, count bigint")
+    states = runs.groupBy("key").applyInPandasWithState(update, f"key string, state {state_type}", f"state {state_type}",
+                                                        "update", GroupStateTimeout.NoTimeout)
+    log = ChangeLog(_sub(output, "states"))
+    return _log_updates(states, log, checkpoint, lambda: log.latest(spark, ["key"], ["state"]), schedule)

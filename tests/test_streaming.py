@@ -75,7 +75,8 @@ def test_empty_landing_folders_give_empty_reports(spark, tmp_path):
     landing = tmp_path / "in"
     landing.mkdir()
     for name in ("ingest_landing", "traffic_counts", "log_archive", "window_sql", "window_graph", "word_counts", "method_totals",
-                 "dedupe_lines", "event_time_status_counts", "url_totals", "batch_transform", "keyed_state_update"):
+                 "dedupe_lines", "event_time_status_counts", "url_totals", "batch_transform", "keyed_state_update",
+                 "client_sessions", "record_store"):
         report = getattr(jobs, name)(spark, str(landing), str(tmp_path / name), str(tmp_path / f"{name}-state"))
         assert report.columns and report.count() == 0, name
 
