@@ -18,6 +18,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.session import shared_dir
+
 WINDOW_LENGTH = "40 seconds"
 WINDOW_SLIDE = "20 seconds"
 BATCH_INTERVAL = "10 seconds"
@@ -135,6 +137,12 @@ def time_series(bounds: DataFrame, lo: str, hi: str, step_seconds: int, out_col:
     return steps.select(*keys, F.timestamp_seconds("_s").alias(out_col))
 
 
+def _stored(counts: DataFrame) -> DataFrame:
+    """Small counts kept as a checkpoint, so that using them several times reads their input once."""
+    shared_dir(counts.sparkSession)
+    return counts.checkpoint()
+
+
 def filled_batch_counts(rows: DataFrame, time_col: str, interval: str | int,
                         counted: Column | None = None, out_col: str = "n") -> DataFrame:
     """Rows per batch from the first to the last batch holding a row, 0 for empty ones.
@@ -146,6 +154,7 @@ def filled_batch_counts(rows: DataFrame, time_col: str, interval: str | int,
     agg = F.count(F.lit(1)) if counted is None else F.count_if(counted)
     counts = (rows.groupBy(F.window(time_col, f"{step} seconds").start.alias("batch_start"))
                   .agg(agg.alias(out_col)))
+    counts = _stored(counts)
     bounds = counts.agg(F.min("batch_start").alias("lo"), F.max("batch_start").alias("hi"))
     series = time_series(bounds, "lo", "hi", step, "batch_start")
     return (series.join(counts, "batch_start", "left")
@@ -160,6 +169,7 @@ def running_totals(counts: DataFrame, key: str, batch_col: str = "batch_start",
     batches repeat the previous total.  The result has one row per key and
     batch, so its size grows with time span and key count, not with records.
     """
+    counts = _stored(counts)
     last = counts.agg(F.max(batch_col)).scalar()
     firsts = counts.groupBy(key).agg(F.min(batch_col).alias("lo")).withColumn("hi", last)
     series = time_series(firsts, "lo", "hi", step_seconds, batch_col, keys=[key])

@@ -45,14 +45,14 @@ def request_size_quantiles_approx(spark: SparkSession, data_dir: str,
 
 
 def heavy_hitter_ips_approx(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """Client addresses sending at least ``share`` of all requests, with their counts.
+    """Client addresses sending at least ``share`` of all requests, with their estimated counts.
 
-    Counts are exact: a combining aggregate per address costs one row per
-    address per task before the shuffle, which is within the memory a
-    counting sketch would need for the same guarantee, and the total is a
-    scalar subquery rather than a join.
+    A frequent-items sketch tracks a fixed number of addresses, however many there
+    are, and merges between tasks.  Its counts are off by at most 3.5 / ``tracked`` of all
+    requests, here under a tenth of ``share``, so with a limit of three quarters of
+    ``share`` every address above it is found, and none with less than half of it.
     """
-    r = records(spark, data_dir)
-    total = r.agg(F.count(F.lit(1))).scalar()
-    per_ip = r.groupBy("ip").agg(F.count(F.lit(1)).alias("est_n"))
-    return per_ip.where(F.col("est_n") >= total * F.lit(share))
+    tracked = max(10_000, int(40 / share))
+    top = F.expr(f"approx_top_k(ip, {int(2 / share)}, {tracked})").alias("top")
+    found = records(spark, data_dir).agg(top, F.count(F.lit(1)).alias("total")).select("total", F.inline("top"))
+    return found.where(F.col("count") >= F.col("total") * (0.75 * share)).select(F.col("item").alias("ip"), F.col("count").alias("est_n"))

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.accesslog import log_field_array, matches_log_format, size_in_bytes
+from loglens.functions.accesslog import ACCESS_LOG_PATTERN, log_field_array, matches_log_format, size_in_bytes
 from loglens.operators import attributes as attr
 from loglens.operators import graph, windows
 from loglens.operators.parse import parse_access_log as parse_lines
@@ -435,3 +435,30 @@ WINDOW_DISTINCT_IP_COUNT_SQL = (
     "SELECT window_start, window_end, count(DISTINCT ip)::BIGINT AS n FROM ("
     + sliding_windows_sql(PARSED_RECORDS_SQL) + ") GROUP BY ALL"
 )
+
+
+# What follows the nine fields in the Combined Log Format: two quoted texts.
+_TAIL_PATTERN = ACCESS_LOG_PATTERN.replace("(", "(?:") + r'( "[^"]*" "[^"]*")'
+
+
+def traffic_source_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and distinct clients per referrer and per user agent, from one scan.
+
+    Counts per address come first, so a common value costs a row per address and task.
+    """
+    rows = parse_lines(lines(spark, data_dir), keep_line=True)
+    tail = F.split(F.regexp_extract("line", _TAIL_PATTERN, 1), '"')
+    sources = F.array(F.struct(F.lit("referrer").alias("dimension"), F.get(tail, F.lit(1)).alias("value")),
+                      F.struct(F.lit("agent").alias("dimension"), F.get(tail, F.lit(3)).alias("value")))
+    per_ip = rows.select("ip", F.inline(sources)).groupBy("dimension", "value", "ip").agg(F.count(F.lit(1)).alias("n"))
+    return per_ip.groupBy("dimension", "value").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_ips"))
+
+
+_TAIL_SQL = ACCESS_LOG_PATTERN.replace("(", "(?:").replace("'", "''") + ' "([^"]*)" "([^"]*)"'
+
+TRAFFIC_SOURCE_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS dimension, CASE WHEN regexp_matches(line, '{_TAIL_SQL}') THEN regexp_extract(line, '{_TAIL_SQL}', {group}) END AS value, "
+    "count(*)::BIGINT AS n, count(DISTINCT ip)::BIGINT AS n_ips FROM "
+    f"(SELECT a.line, regexp_extract(a.line, '{ACCESS_LOG_PATTERN}', 1) AS ip FROM access_lines a "
+    f"WHERE regexp_matches(a.line, '{ACCESS_LOG_PATTERN}')) GROUP BY ALL"
+    for group, name in ((1, "referrer"), (2, "agent")))

@@ -36,6 +36,7 @@ from loglens.operators.windows import flatten_window, interval_seconds, running_
 from loglens.session import ship_package
 from loglens.sinks.archive import key_value_line, message, pair_text_line
 from loglens.sinks.writers import FileStore, RowWriter, Writer, write_rows
+from loglens.sources.files import fields_of_schemas, json_schemas
 from loglens.streaming.changelog import ChangeLog
 from loglens.streaming.fs import child_names, committed, exists
 from loglens.streaming.landing import ONCE, Schedule, read_feeds, read_landing, run
@@ -213,7 +214,9 @@ def log_archive(spark: SparkSession, landing: str, output: str, checkpoint: str,
         """The pairs of each batch together, so that tasks write few files."""
         busiest = lines.groupBy("batch_ms").count().agg(F.max("count")).first()[0] or 0
         files = 1 + len(RECORD_KEYS) * busiest // rows_per_file
-        return pairs(lines).repartition("batch_ms", F.pmod(F.hash("line_id"), F.lit(files)))
+        # A set number of tasks, as Spark would merge small ones and leave all folders to one.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return pairs(lines).repartition(tasks, "batch_ms", F.pmod(F.hash("line_id"), F.lit(files)))
 
     ship_package(spark)
     hand_over = writer if isinstance(writer, Writer) else RowWriter(writer)
@@ -315,6 +318,19 @@ def window_sql(spark: SparkSession, landing: str, output: str, checkpoint: str,
                         lambda: flatten_window(log.latest(spark, keys, ["total"])), schedule)
 
 
+def window_schemas(spark: SparkSession, landing: str, output: str, checkpoint: str, length: str = "40 seconds",
+                   slide: str = "20 seconds", max_files_per_trigger: int | None = None, schedule: Schedule = ONCE) -> DataFrame:
+    """Fields and value types in the JSON log records of every sliding window, so that a change of format shows.
+
+    A micro-batch adds the number of records with each schema per window; types
+    are decided when read.  Returns window_start, window_end, field and data_type.
+    """
+    outputs = BatchOutputs(output, {"schemas": lambda b: json_schemas(b, "payload", F.window("received_at", length, slide).alias("window"))})
+    logs = read_landing(spark, landing, "json_logs", max_files_per_trigger)
+    return outputs.run(logs, checkpoint, lambda: flatten_window(
+        fields_of_schemas(outputs.read_merged(spark, "schemas", ["window", "schema"]), "window")), schedule)
+
+
 def window_graph(spark: SparkSession, landing: str, output: str, checkpoint: str,
                  length: str = "40 seconds", slide: str = "20 seconds",
                  max_files_per_trigger: int | None = None, schedule: Schedule = ONCE) -> DataFrame:

@@ -36,3 +36,13 @@ def test_batch_queries_stay_in_the_jvm(spark, small_dir, module):
     for name in names:
         plan = plan_text(getattr(module, name)(spark, small_dir))
         assert "EvalPython" not in plan and "PythonUDF" not in plan, name
+
+
+@pytest.mark.parametrize("query", [logs.batch_event_count, logs.batch_get_count, logs.running_method_counts], ids=lambda q: q.__name__)
+def test_filled_counts_use_stored_counts(spark, small_dir, query):
+    # The table was read for the counts; what fills their gaps reads only them.
+    assert "Scan parquet" not in plan_text(query(spark, small_dir))
+
+
+def test_heavy_hitters_read_the_table_once(spark, small_dir):
+    assert plan_text(approx.heavy_hitter_ips_approx(spark, small_dir)).count("\nReadSchema") == 1

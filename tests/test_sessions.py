@@ -74,3 +74,17 @@ def test_state_of_a_key_is_folded_over_runs(spark, small_dir, tmp_path):
         state = jobs.keyed_state_update(spark, landing, str(tmp_path / "out"), str(tmp_path / "ckpt"), "resp_code", F.col("size_bytes"), largest)
     wanted = {r.resp_code: r.m for r in records(spark, small_dir).groupBy("resp_code").agg(F.max("size_bytes").alias("m")).collect()}
     assert {r.key: r.state for r in state.collect()} == wanted
+
+
+def test_schemas_of_windows_in_any_batches(spark, small_dir, tmp_path):
+    from loglens.sources.files import json_schema_report
+    logs, landing = read_table(spark, small_dir, "json_logs"), str(tmp_path / "in")
+    for part in (0, 1, 2):
+        logs.where(f"record_id % 3 = {part}").coalesce(1).write.mode("append").parquet(landing)
+    found = jobs.window_schemas(spark, landing, str(tmp_path / "out"), str(tmp_path / "ckpt"), max_files_per_trigger=1)
+    rows = {}
+    for r in found.collect():
+        rows.setdefault((r.window_start, r.window_end), {})[r.field] = r.data_type
+    for start, end in random.Random(1).sample(sorted(rows), 3):
+        inside = logs.where(f"received_at >= timestamp '{start}' AND received_at < timestamp '{end}'")
+        assert rows[start, end] == {r.field: r.data_type for r in json_schema_report(inside, "payload").collect()}
