@@ -15,7 +15,7 @@ compared or shipped.  See ``near_duplicates`` for the result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -66,34 +66,70 @@ def _signatures(shingle: int):
     return run
 
 
+def _candidates(ids: np.ndarray, counts: np.ndarray, sizes: np.ndarray, percent: int) -> Callable[[int], np.ndarray]:
+    """A function that gives the sets which may be similar to a set, itself included.
+
+    With their shingles ordered from the rarest on, two sets with a similarity of
+    ``percent`` or more share one of the first ``size - percent * size / 100 + 1`` of each.
+    """
+    n, starts = len(sizes), np.cumsum(sizes) - sizes
+    rank = np.empty(len(counts), np.int64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    owner = np.repeat(np.arange(n), sizes)
+    ranks = np.sort(owner * len(counts) + rank[ids]) - owner * len(counts)
+    first = np.repeat(starts + sizes - (percent * sizes + 99) // 100 + 1, sizes)
+    early = np.arange(len(ranks)) < first
+    often = np.bincount(ranks[early], minlength=len(counts)) > 1
+    early &= often[ranks]
+    ranks, owner = ranks[early], owner[early]
+    of_set = np.searchsorted(owner, np.arange(n + 1)).tolist()
+    order = np.argsort(ranks, kind="stable")
+    holders, ranked = owner[order], ranks[order]
+    lists = np.stack([np.searchsorted(ranked, ranks), np.searchsorted(ranked, ranks, "right")], 1)
+
+    def similar(x: int) -> np.ndarray:
+        found = [holders[a:b] for a, b in lists[of_set[x]:of_set[x + 1]].tolist()]
+        return np.unique(np.concatenate(found)) if found else holders[:0]
+
+    return similar
+
+
 def _spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that join the same sets as all links of similarity ``percent`` or more would.
 
     Every set outside the largest component found so far is compared with all
-    others, so each link between two components is seen from one side at least.
+    that share one of its rarest shingles and aren't joined to it yet, so each link between two
+    components is seen from one side at least.
     """
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
-    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    tokens, ids = np.unique(np.concatenate(sets), return_inverse=True)
-    marked = np.zeros(len(tokens), np.int32)
+    ends = np.cumsum(sizes)
+    tokens, ids, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    similar = _candidates(ids, counts, sizes, percent)
+    marked = np.zeros(len(tokens), bool)
     label, done, links = np.arange(n), np.zeros(n, bool), []
-    while True:
-        largest = np.bincount(label, minlength=n).argmax()
-        waiting = np.flatnonzero(~done & (label != largest)) if links else np.flatnonzero(~done)
-        if not len(waiting):
-            return links
-        x = int(waiting[sizes[waiting].argmax()])
-        done[x] = True
-        own = ids[starts[x]:starts[x] + sizes[x]]
-        marked[own] = 1
-        common = np.add.reduceat(marked[ids], starts)
-        marked[own] = 0
-        near = 100 * common >= percent * (sizes + sizes[x] - common)
-        for other in np.unique(label[near]):
-            if other != label[x]:
-                links.append((x, int(np.flatnonzero(near & (label == other))[0])))
-                label[label == other] = label[x]
+    largest = -1
+    while len(waiting := np.flatnonzero(~done & (label != largest))):
+        for x in waiting[np.argsort(-sizes[waiting], kind="stable")].tolist():
+            if label[x] == largest:
+                continue
+            done[x] = True
+            others = similar(x)
+            others = others[label[others] != label[x]]
+            others = others[100 * np.minimum(sizes[others], sizes[x]) >= percent * np.maximum(sizes[others], sizes[x])]
+            if not len(others):
+                continue
+            own = ids[ends[x] - sizes[x]:ends[x]]
+            marked[own] = True
+            common = np.array([np.count_nonzero(marked[ids[b - size:b]]) for b, size in zip(ends[others].tolist(), sizes[others].tolist())])
+            marked[own] = False
+            near = others[100 * common >= percent * (sizes[others] + sizes[x] - common)]
+            if len(near):
+                joined, at = np.unique(label[near], return_index=True)
+                links += [(x, other) for other in near[at].tolist()]
+                label[np.isin(label, joined)] = label[x]
+                largest = int(np.bincount(label, minlength=n).argmax())
+    return links
 
 
 def _compare_nodes(shingle: int, percent: int):
@@ -170,7 +206,7 @@ def _small_nodes(sets: DataFrame, trees: int, node_shingles: int, levels: int) -
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, trees: int = 4,
-                    node_shingles: int = 4_000_000, levels: int = 2) -> DataFrame:
+                    node_shingles: int = 2_000_000, levels: int = 2) -> DataFrame:
     """Group documents whose word-shingle sets have a Jaccard similarity of ``percent`` or more.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns
