@@ -30,8 +30,8 @@ from loglens.llm.text_blocks import BLOCK_BYTES, document_blocks, prepare, widen
 from loglens.sources.tables import read_table
 
 _KEPT_WORDS = 200_000
-_KEPT_PAIRS = 300_000
-_INDEXED_CHARACTERS = 200_000
+_KEPT_PAIRS = 2_000_000
+_INDEXED_CHARACTERS = 400_000
 _encoders: dict[int, Encoder] = {}
 _WORDS = re.compile(r"\n| *[^ \n]+| +(?![^\n])")
 
@@ -69,7 +69,8 @@ class Encoder:
         self.raw = np.array(raw, f"S{self.width}")
         self.beyond = np.array([p + b"\xff" for p in raw], f"S{self.width}")
         self.byte_ids = model.byte_ids
-        self.follows: dict[int, bool] = {}
+        # Pairs of pieces seen so far, sorted, with one last entry that no pair reaches.
+        self.pairs, self.fits = np.array([np.iinfo(np.int64).max]), np.zeros(1, bool)
         self._forget()
         # For decoding: the bytes of every id.
         by_id = dict(zip(self.ids, raw)) | {i: bytes([b]) for b, i in enumerate(model.byte_ids)}
@@ -97,18 +98,27 @@ class Encoder:
                 pairs[i] = rank(parts[i] + parts[i + 1], none)
         return parts
 
-    def _may_follow(self, a: int, b: int) -> bool:
-        key = a * len(self.texts) + b
-        if (known := self.follows.get(key)) is None:
-            if len(self.follows) >= _KEPT_PAIRS:
-                self.follows.clear()
-            known = self.follows[key] = self._merged(self.texts[a] + self.texts[b]) == [self.texts[a], self.texts[b]]
-        return known
+    def _may_follow(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether merging the text of pieces a and b gives just these two; each pair is merged once."""
+        keys = a * len(self.texts) + b
+        at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+        new = np.unique(keys[self.pairs[at] != keys])
+        if len(new):
+            if len(self.pairs) > _KEPT_PAIRS:
+                self.pairs, self.fits = self.pairs[-1:], self.fits[-1:]
+                return self._may_follow(a, b)
+            couples = [[self.texts[i], self.texts[j]] for i, j in zip(*(x.tolist() for x in np.divmod(new, len(self.texts))))]
+            where = np.searchsorted(self.pairs, new)
+            self.fits = np.insert(self.fits, where, [self._merged(x + y) == [x, y] for x, y in couples])
+            self.pairs = np.insert(self.pairs, where, new)
+            at = np.searchsorted(self.pairs, keys)
+        return self.fits[at]
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words together."""
         raw = [w.encode() for w in words]
-        stops = np.cumsum([len(w) for w in raw])
+        lengths = np.array([len(w) for w in raw])
+        stops = np.cumsum(lengths)
         data = np.frombuffer(b"".join(raw) + bytes(self.width), np.uint8)
         n = int(stops[-1])
         suffixes = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, self.width)[:n]).view(f"S{self.width}").ravel()
@@ -119,45 +129,51 @@ class Encoder:
         piece = np.repeat(np.arange(len(counts)), counts)
         start = order[np.arange(len(piece)) + np.repeat(first - (np.cumsum(counts) - counts), counts)]
         end = start + self.sizes[piece]
-        stop = stops[np.searchsorted(stops, start, "right")]
-        inside = end <= stop
+        inside = end <= np.repeat(stops, lengths)[start]
         start, end, piece = start[inside], end[inside], piece[inside]
         # Characters that no piece stands for alone get an edge of their own.
         heads = np.flatnonzero((data[:n] & 0xC0) != 0x80)
         tails = np.append(heads[1:], n)
-        single = np.zeros(n, bool)
-        single[start[end == np.append(tails, 0)[np.searchsorted(heads, start)]]] = True
+        single, next_head = np.zeros(n, bool), np.zeros(n, np.int64)
+        next_head[heads] = tails
+        single[start[end == next_head[start]]] = True
         alone = ~single[heads]
         start, end = np.concatenate([start, heads[alone]]), np.concatenate([end, tails[alone]])
         piece = np.concatenate([piece, np.full(int(alone.sum()), -1)])
-        order = np.lexsort((start, end))
+        # All words are relaxed side by side, by the distance from their first byte.
+        begins = np.append(0, stops[:-1])
+        far = end - np.repeat(begins, lengths)[start]
+        order = np.lexsort((-start, far))
+        start, end, piece, far = start[order], end[order], piece[order], far[order]
+        reached, back = np.full(n + 1, -2), np.zeros(n + 1, np.int64)
         opens = np.zeros(n + 1, bool)
-        opens[0], opens[stops] = True, True
-        opens = opens.tolist()
-        reached: list[int | None] = [None] * (n + 1)
-        back, follows, many = [0] * (n + 1), self.follows, len(self.texts)
-        for s, e, p in zip(start[order].tolist(), end[order].tolist(), piece[order].tolist()):
-            if reached[e] is None:
-                if not opens[s]:
-                    before = reached[s]
-                    if before is None:
-                        continue
-                    if before >= 0 and p >= 0:
-                        fits = follows.get(before * many + p)
-                        if not (self._may_follow(before, p) if fits is None else fits):
-                            continue
-                reached[e], back[e] = p, s
-        begin = 0
-        for word, stop in zip(words, stops.tolist()):
-            path, at = [], stop
-            while at > begin:
-                p, s = reached[at], back[at]
-                path += [self.ids[p]] if p >= 0 else [self.byte_ids[b] for b in data[s:at][::-1].tolist()]
-                at = s
-            self.known[word] = len(self.ends) - 1
-            self.found.extend(reversed(path))
-            self.ends.append(len(self.found))
-            begin = stop
+        opens[begins] = True
+        steps = np.append(np.flatnonzero(np.diff(far, prepend=0)), len(far)).tolist()
+        for a, b in zip(steps, steps[1:]):
+            s, e, p = start[a:b], end[a:b], piece[a:b]
+            first, before = opens[s], reached[s]
+            fits = first | ((before != -2) & ((before == -1) | (p == -1)))
+            asked = np.flatnonzero(~first & (before >= 0) & (p >= 0))
+            if len(asked):
+                fits[asked] = self._may_follow(before[asked], p[asked])
+            # Of several edges to one place, the longest comes last and stays.
+            reached[e[fits]], back[e[fits]] = p[fits], s[fits]
+        used, at = np.zeros(n + 1, bool), stops
+        while len(at):
+            used[at] = True
+            at = back[at]
+            at = at[~opens[at]]
+        end = np.flatnonzero(used)
+        start, piece = back[end], reached[end]
+        ids, sizes = np.array(self.ids)[piece], np.where(piece >= 0, 1, end - start)
+        ids, which = np.repeat(ids, sizes), np.repeat(np.arange(len(end)), sizes)
+        raw = np.flatnonzero(piece[which] < 0)
+        offset = raw - (np.cumsum(sizes) - sizes)[which[raw]]
+        ids[raw] = np.array(self.byte_ids)[data[start[which[raw]] + offset]]
+        self.known.update(zip(words, range(len(self.ends) - 1, len(self.ends) - 1 + len(words))))
+        bounds = len(self.found) + np.cumsum(sizes)[np.searchsorted(end, stops)]
+        self.found.frombytes(ids.astype(np.int32).tobytes())
+        self.ends.frombytes(bounds.astype(np.int64).tobytes())
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts in a row, and the bounds of each text's ids."""
