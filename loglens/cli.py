@@ -25,10 +25,14 @@ STREAM_JOBS = {
     "dedupe": "dedupe_lines",
     "event-time-status": "event_time_status_counts",
     "url-totals": "url_totals",
+    "client-sessions": "client_sessions",
+    "record-store": "record_store",
+    "window-schemas": "window_schemas",
+    "keyed-state": "keyed_state_update",
 }
 FEED_JOBS = {"feed-ingest": "ingest_feeds", "feed-batch-counts": "feed_batch_counts"}
 BATCH_JOBS = ("company-json-sql", "line-count", "parsed-log-archive", "school-graph",
-              "json-quarantine", "feed-records", "rejected-lines")
+              "json-quarantine", "feed-records", "rejected-lines", "navigation-graph", "unified-log", "restore-archive")
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -41,6 +45,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--batch", help="batch interval, e.g. '10 seconds'")
     parser.add_argument("--window", help="window length, e.g. '40 seconds'")
     parser.add_argument("--slide", help="window slide, e.g. '20 seconds'")
+    parser.add_argument("--pause", default="30 minutes", help="longest pause within a visit")
     parser.add_argument("--max-files-per-trigger", type=int)
     parser.add_argument("--continuous", action="store_true", help="run on until stopped")
     parser.add_argument("--trigger", default="10 seconds", help="time between micro-batches with --continuous")
@@ -63,6 +68,8 @@ def main(argv: list[str] | None = None) -> None:
         for flag, name in (("batch", "batch"), ("window", "length"), ("slide", "slide")):
             if getattr(args, flag):
                 options[name] = getattr(args, flag)
+        if args.job == "client-sessions":
+            options["pause"] = args.pause
         if args.job in FEED_JOBS:
             source = dict(pair.split("=", 1) for pair in args.input.split(","))
             fn = getattr(jobs, FEED_JOBS[args.job])
@@ -83,6 +90,15 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "rejected-lines":
         from loglens.plans.jobs import reject_table
         result = reject_table(spark, args.input, args.output, args.strict)
+    elif args.job == "navigation-graph":
+        from loglens.plans.jobs import site_navigation_graph
+        result = site_navigation_graph(spark, args.input, args.output, args.pause)
+    elif args.job == "unified-log":
+        from loglens.plans.jobs import unified_log_table
+        result = unified_log_table(spark, args.input, args.output)
+    elif args.job == "restore-archive":
+        from loglens.plans.jobs import restore_records
+        result = restore_records(spark, args.input, args.output)
     elif args.job == "feed-records":
         from loglens.plans.jobs import feed_event_records
         result = feed_event_records(spark, args.input, args.output)
