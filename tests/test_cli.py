@@ -26,3 +26,10 @@ def test_streaming_command_resumes(spark, small_dir, tmp_path):
     from loglens.plans.logs import records
     from collections import Counter
     assert totals == dict(Counter(r.method for r in records(spark, small_dir).collect()))
+
+
+def test_unified_log_command(spark, small_dir, tmp_path):
+    cli.main(["unified-log", "--input", small_dir, "--output", str(tmp_path), "--show", "0"])
+    from loglens.plans.jobs import unified_tables
+    assert {r.source for r in unified_tables(spark, str(tmp_path)).select("source").distinct().collect()} == {
+        "access_lines", "feed_events", "json_logs"}
