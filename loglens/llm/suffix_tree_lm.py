@@ -14,6 +14,8 @@ symbol for all unknown words.
 All word sequences are counted, and those seen ``least_count`` times or more are
 listed, so the tree grows with the corpus.  It stays a table.  Counts and look-ups
 travel packed, in one row for each chunk of the corpus and bucket of hashes.
+Most sequences are rare, so short hashes are counted first: a sequence whose short
+hash stays below ``least_count`` cannot reach it either, and is never sent in full.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from loglens.sources.tables import read_table
 
 END = np.uint64(0x656E64)
 _CHUNK = 2_000_000
-_CHUNK_BYTES = 12 << 20
+_CHUNK_BYTES = 8 << 20
 _DISCOUNT = 0.75
 
 
@@ -79,16 +81,16 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_sequences(longest: int, buckets: int):
-    """A mapInArrow function: all sequences of two and more words, counted by chunks of the corpus.
+    """A mapInArrow function over rows sorted by chunk, promising hashes first: sequences of two and more words that may be frequent.
 
     A row has the distinct words of its sequences, each sequence as numbers of
-    these words, and the counts.
+    these words, and the counts in one chunk.
     """
 
-    def counts(parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        tokens, place = (np.concatenate(x) for x in zip(*parts))
+    def counts(promising: np.ndarray, tokens: np.ndarray, place: np.ndarray) -> Iterator[pa.RecordBatch]:
         for length, ends in enumerate(_sequences(tokens, longest)[1:], 1):
             at = np.flatnonzero(place >= length)
+            at = at[_lookup(promising, _addresses(ends[at], buckets))[1]]
             keys, first, n = np.unique(ends[at], return_index=True, return_counts=True)
             at, rows = at[first], []
             for bucket, own in _by_bucket(keys, buckets):
@@ -101,17 +103,55 @@ def _count_sequences(longest: int, buckets: int):
                     ["bucket", "length", "words", "codes", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, size = [], 0
+        held, promising, parts = None, [], []
         for batch in batches:
-            for _, _, data, offsets in document_blocks(batch.column("text")):
-                tokens, bounds = _tokens(data, offsets)
-                parts.append((tokens, _places(bounds)))
-                size += len(tokens)
-                if size >= _CHUNK:
-                    yield from counts(parts)
-                    parts, size = [], 0
-        if parts:
-            yield from counts(parts)
+            for begin, end in _runs(np.array(batch.column("chunk"))):
+                chunk = batch.column("chunk")[begin].as_py()
+                if held != chunk:
+                    if parts and promising:
+                        yield from counts(np.sort(np.concatenate(promising)), *(np.concatenate(x) for x in zip(*parts)))
+                    held, promising, parts = chunk, [], []
+                split = end - batch.column("wanted").slice(begin, end - begin).null_count
+                for i in range(begin, split):
+                    bucket = np.uint64(batch.column("bucket")[i].as_py())
+                    promising.append(_unpacked(batch.column("wanted")[i].as_py()) | bucket << np.uint64(32))
+                for _, _, data, offsets in document_blocks(batch.column("text").slice(split, end - split)):
+                    tokens, bounds = _tokens(data, offsets)
+                    parts.append((tokens, _places(bounds)))
+        if parts and promising:
+            yield from counts(np.sort(np.concatenate(promising)), *(np.concatenate(x) for x in zip(*parts)))
+
+    return run
+
+
+def _promising(least_count: int):
+    """A mapInArrow function over rows sorted by bucket: for each chunk, its short hashes that all chunks together have often enough."""
+
+    def often(rows: list[tuple[int, bytes, bytes]], bucket: int) -> pa.RecordBatch:
+        pairs = np.sort(np.concatenate([_unpacked(wanted) << np.uint64(8) | np.frombuffer(n, np.uint8) for _, wanted, n in rows]))
+        keys = pairs >> np.uint64(8)
+        starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        total = np.add.reduceat((pairs & np.uint64(255)).astype(np.int64), starts)
+        keys, out = keys[starts][total >= least_count], []
+        for chunk, wanted, _ in rows:
+            own = _unpacked(wanted)
+            own = own[_found(keys, own)[1]]
+            if len(own):
+                out.append((chunk, bucket, _packed(own)))
+        return pa.RecordBatch.from_arrays(
+            [pa.array([x[i] for x in out], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.binary()))], ["chunk", "bucket", "wanted"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = None, []
+        for batch in batches:
+            for bucket, *row in zip(*(batch.column(c).to_pylist() for c in ("bucket", "chunk", "wanted", "n"))):
+                if held != bucket:
+                    if rows:
+                        yield often(rows, held)
+                    held, rows = bucket, []
+                rows.append(row)
+        if rows:
+            yield often(rows, held)
 
     return run
 
@@ -177,13 +217,19 @@ def fit_suffix_tree(docs: DataFrame, least_count: int = 5, divergence: float = 0
     A context stays when the mean log ratio of its listed successors'
     probabilities to those by its suffix is ``divergence`` nats or more.
     """
-    texts = prepare(docs).select("text")
-    vocabulary = settle(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
+    texts = _in_chunks(docs)
+    vocabulary = settle(texts.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
     total, distinct, once = vocabulary.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).first()
     total = total or 0
     unknown, buckets = (once + 1) / (total + 2), total // _CHUNK + 1
+    chunks = texts.select("chunk").distinct().count()
+    promising = (texts.select("chunk", "text").mapInArrow(_ask(1, longest, buckets), "bucket long, chunk long, wanted binary, n binary")
+                 .repartition(buckets, "bucket").sortWithinPartitions("bucket")
+                 .mapInArrow(_promising(min(least_count, 255)), "chunk long, bucket long, wanted binary"))
     counted = settle(
-        texts.mapInArrow(_count_sequences(longest, buckets), "bucket long, length int, words binary, codes binary, n binary")
+        promising.unionByName(texts.select("chunk", "id", "text"), allowMissingColumns=True).repartition(max(chunks, 1), "chunk")
+        .sortWithinPartitions("chunk", F.col("id").asc_nulls_first())
+        .mapInArrow(_count_sequences(longest, buckets), "bucket long, length int, words binary, codes binary, n binary")
         .repartition(buckets, "bucket").sortWithinPartitions("bucket", "length")
         .mapInArrow(_add_counts(least_count), "length int, key long, context long, below long, n long"), "sequences")
     none = F.lit(None).cast("double")
@@ -222,25 +268,49 @@ def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), chunk, np.int64)), *own.columns], ["chunk", "id", "doc_id", "text"])
 
 
+def _in_chunks(docs: DataFrame) -> DataFrame:
+    """The texts as a written table in chunks of about ``_CHUNK_BYTES``."""
+    return settle(prepare(docs).select(F.monotonically_increasing_id().alias("id"), "doc_id", "text").mapInArrow(
+        _deal, "chunk long, id long, doc_id long, text string"), "chunks")
+
+
 def _short(keys: np.ndarray) -> np.ndarray:
-    return (keys >> np.uint64(32)).astype(np.uint32)
+    return keys >> np.uint64(32)
+
+
+def _addresses(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each hash, followed by its short form."""
+    return (keys.view(np.int64) % buckets).astype(np.uint64) << np.uint64(32) | _short(keys)
+
+
+def _packed(keys: np.ndarray) -> bytes:
+    """Sorted short hashes as differences, byte by byte, which compresses well."""
+    return np.diff(keys, prepend=np.uint64(0)).astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
+
 
+def _unpacked(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T)
+    return np.cumsum(steps.view(np.uint32).ravel(), dtype=np.uint64)
 
-def _ask(longest: int, buckets: int):
-    """A mapInArrow function: which sequences each chunk has, by bucket.
 
-    Half of a hash is enough to ask, as answers have whole ones.  Sorted halves
-    are sent as differences, byte by byte, which compresses well.
+def _ask(shortest: int, longest: int, buckets: int):
+    """A mapInArrow function: which sequences each chunk has, by bucket, and how often (255 for more).
+
+    Half of a hash is enough to ask, as answers have whole ones.
     """
 
     def wanted(chunk: int, parts: list[np.ndarray]) -> pa.RecordBatch:
-        keys = np.unique(np.concatenate(parts))
-        rows = []
-        for bucket, own in _by_bucket(keys, buckets):
-            steps = np.diff(np.unique(_short(keys[own])), prepend=np.uint32(0)).astype(np.uint32)
-            rows.append((bucket, chunk, steps.view(np.uint8).reshape(-1, 4).T.tobytes()))
+        found = np.concatenate(parts)
+        found.sort()
+        starts = np.flatnonzero(np.diff(found, prepend=~found[:1]))
+        n = np.diff(starts, append=len(found)).clip(max=255).astype(np.uint8)
+        found = found[starts]
+        bounds = np.searchsorted(found, np.arange(buckets + 1, dtype=np.uint64) << np.uint64(32))
+        rows = [(b, chunk, _packed(found[bounds[b]:bounds[b + 1]] & np.uint64(0xFFFFFFFF)), n[bounds[b]:bounds[b + 1]].tobytes())
+                for b in np.flatnonzero(np.diff(bounds)).tolist()]
         return pa.RecordBatch.from_arrays(
-            [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))], ["bucket", "chunk", "wanted"])
+            [pa.array([x[i] for x in rows], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
+            ["bucket", "chunk", "wanted", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, parts = None, []
@@ -254,7 +324,8 @@ def _ask(longest: int, buckets: int):
                 for _, _, data, offsets in document_blocks(batch.column("text").slice(begin, end - begin)):
                     tokens, bounds = _tokens(data, offsets)
                     place = _places(bounds)
-                    parts += [np.unique(x[place >= length]) for length, x in enumerate(_sequences(tokens, longest))]
+                    parts += [_addresses(x[place >= length], buckets)
+                              for length, x in enumerate(_sequences(tokens, longest)) if length >= shortest]
         if parts:
             yield wanted(held, parts)
 
@@ -281,17 +352,18 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               *(np.array(own.column(c).fill_null(np.nan)).astype(np.float32) for c in ("listed", "left"))))
             rows = []
             for i in range(begin + len(own), end) if parts else ():
-                table = table or [np.concatenate(x) for x in zip(*parts)]
-                steps = np.frombuffer(batch.column("wanted")[i].as_py(), np.uint8).reshape(4, -1).T
-                asked = np.cumsum(np.ascontiguousarray(steps).view(np.uint32).ravel(), dtype=np.uint32)
-                found = _lookup(asked, _short(table[0]))[1]
+                if not table:
+                    table = [np.concatenate(x) for x in zip(*parts)]
+                    order = np.argsort(table[0])
+                    table = [x[order] for x in table]
+                found = _found(_unpacked(batch.column("wanted")[i].as_py()), _short(table[0]))[1]
                 rows.append((batch.column("chunk")[i].as_py(), *(x[found].tobytes() for x in table)))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), *[pa.binary()] * 4))], ["chunk", "keys", "n", "listed", "left"])
 
 
-def _lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where ``wanted`` lie in the sorted ``keys``, and which are there."""
     if not len(keys):
         return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
@@ -299,6 +371,14 @@ def _lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return at, keys[at] == wanted
 
 
+def _lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``_found`` for unsorted ``wanted``: in sorted order, the search stays in the processor's cache."""
+    order = np.argsort(wanted)
+    at, there = np.empty(len(wanted), np.int64), np.empty(len(wanted), bool)
+    at[order], there[order] = _found(keys, wanted[order])
+    return at, there
+
+
 def _score(total: int, distinct: int, unknown: float, longest: int):
     """A mapInArrow function over rows sorted by chunk, answers first: a row of sums for each document."""
     kinds = {"keys": np.uint64, "n": np.int64, "listed": np.float32, "left": np.float32}
@@ -353,11 +433,11 @@ def suffix_tree_scores(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     tree).  Null and empty texts are just an end.  Repeated rows are scored
     alike, and other columns are ignored.
     """
-    texts = settle(prepare(docs).select(F.monotonically_increasing_id().alias("id"), "doc_id", "text").mapInArrow(
-        _deal, "chunk long, id long, doc_id long, text string"), "chunks")
+    texts = _in_chunks(docs)
     chunks = texts.select("chunk").distinct().count()
     buckets = max(chunks, tree.total // _CHUNK) + 1
-    asked = texts.select("chunk", "text").mapInArrow(_ask(tree.longest, buckets), "bucket long, chunk long, wanted binary")
+    asked = texts.select("chunk", "text").mapInArrow(
+        _ask(0, tree.longest, buckets), "bucket long, chunk long, wanted binary, n binary").drop("n")
     known = tree.table.withColumn("bucket", F.pmod("key", F.lit(buckets)))
     answers = (known.unionByName(asked, allowMissingColumns=True).repartition(buckets, "bucket")
                .sortWithinPartitions("bucket", F.col("chunk").asc_nulls_first())
