@@ -35,6 +35,9 @@ END = np.uint64(0x656E64)
 _CHUNK = 2_000_000
 _CHUNK_BYTES = 8 << 20
 _DISCOUNT = 0.75
+#: Bits of a short hash.  A bucket holds a few million sequences at any size of the
+#: corpus, so a few per cent of the rare ones pass for others, which costs a look.
+_SHORT_BITS = np.uint64(22)
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -217,7 +220,10 @@ def fit_suffix_tree(docs: DataFrame, least_count: int = 5, divergence: float = 0
     A context stays when the mean log ratio of its listed successors'
     probabilities to those by its suffix is ``divergence`` nats or more.
     """
-    texts = _in_chunks(docs)
+    return _fit(_in_chunks(docs), least_count, divergence, longest)
+
+
+def _fit(texts: DataFrame, least_count: int = 5, divergence: float = 0.05, longest: int = 2) -> SuffixTree:
     vocabulary = settle(texts.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
     total, distinct, once = vocabulary.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).first()
     total = total or 0
@@ -271,11 +277,11 @@ def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _in_chunks(docs: DataFrame) -> DataFrame:
     """The texts as a written table in chunks of about ``_CHUNK_BYTES``."""
     return settle(prepare(docs).select(F.monotonically_increasing_id().alias("id"), "doc_id", "text").mapInArrow(
-        _deal, "chunk long, id long, doc_id long, text string"), "chunks")
+        _deal, "chunk long, id long, doc_id long, text string"), "chunks", compression="zstd")
 
 
 def _short(keys: np.ndarray) -> np.ndarray:
-    return keys >> np.uint64(32)
+    return keys >> (np.uint64(64) - _SHORT_BITS)
 
 
 def _addresses(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -296,7 +302,7 @@ def _unpacked(data: bytes) -> np.ndarray:
 def _ask(shortest: int, longest: int, buckets: int):
     """A mapInArrow function: which sequences each chunk has, by bucket, and how often (255 for more).
 
-    Half of a hash is enough to ask, as answers have whole ones.
+    Short hashes are enough to ask, as answers have whole ones.
     """
 
     def wanted(chunk: int, parts: list[np.ndarray]) -> pa.RecordBatch:
@@ -433,7 +439,10 @@ def suffix_tree_scores(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     tree).  Null and empty texts are just an end.  Repeated rows are scored
     alike, and other columns are ignored.
     """
-    texts = _in_chunks(docs)
+    return _scores(_in_chunks(docs), tree)
+
+
+def _scores(texts: DataFrame, tree: SuffixTree) -> DataFrame:
     chunks = texts.select("chunk").distinct().count()
     buckets = max(chunks, tree.total // _CHUNK) + 1
     asked = texts.select("chunk", "text").mapInArrow(
@@ -450,7 +459,7 @@ def suffix_tree_scores(docs: DataFrame, tree: SuffixTree) -> DataFrame:
 
 def held_out_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of all documents by a tree learnt from six sevenths of the ids; ``held_out`` marks the others."""
-    docs = read_table(spark, data_dir, "documents", spread=False)
+    texts = _in_chunks(read_table(spark, data_dir, "documents", spread=False))
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
-    scores = suffix_tree_scores(docs, fit_suffix_tree(docs.where(~held_out)))
+    scores = _scores(texts, _fit(texts.where(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -36,7 +36,7 @@ NOT_LETTERS_OR_DIGITS[48:58] = False
 _powers: dict[str, np.ndarray] = {}
 
 
-def settle(df: DataFrame, name: str) -> DataFrame:
+def settle(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once to the cluster's shared folder and return it as read from there.
 
     Later steps then read files that every executor reaches, instead of
@@ -44,7 +44,7 @@ def settle(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
