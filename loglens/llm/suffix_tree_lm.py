@@ -83,11 +83,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([_signed(words), pa.array(n)], ["word", "n"])
 
 
-def _count_sequences(longest: int, buckets: int):
+def _count_sequences(longest: int, buckets: int, shares: int):
     """A mapInArrow function over rows sorted by chunk, promising hashes first: sequences of two and more words that may be frequent.
 
     A row has the distinct words of its sequences, each sequence as numbers of
-    these words, and the counts in one chunk.
+    these words, and the counts in one chunk.  ``promising`` hashes come by
+    ``buckets``, and the sequences, which are fewer, go to ``shares``.
     """
 
     def counts(promising: np.ndarray, tokens: np.ndarray, place: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -96,10 +97,10 @@ def _count_sequences(longest: int, buckets: int):
             at = at[_lookup(promising, _addresses(ends[at], buckets))[1]]
             keys, first, n = np.unique(ends[at], return_index=True, return_counts=True)
             at, rows = at[first], []
-            for bucket, own in _by_bucket(keys, buckets):
+            for bucket, own in _by_bucket(keys, shares):
                 words, codes = np.unique(np.concatenate([tokens[at[own] - j] for j in range(length, -1, -1)]), return_inverse=True)
                 codes = codes.astype(np.uint16 if len(words) <= 1 << 16 else np.uint32)
-                rows.append((bucket, length, words.tobytes(), codes.tobytes(), n[own].astype(np.uint32).tobytes()))
+                rows.append((bucket, length, words.tobytes(), codes.tobytes(), _planes(n[own].astype(np.uint32))))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int32(), *[pa.binary()] * 3))],
@@ -171,7 +172,7 @@ def _add_counts(least_count: int):
     def total(length: int, parts: list[tuple[bytes, bytes, bytes]]) -> pa.RecordBatch:
         columns, counts = [], []
         for words, codes, n in parts:
-            counts.append(np.frombuffer(n, np.uint32))
+            counts.append(_numbers(n, np.uint32))
             kind = np.uint16 if len(words) <= 8 << 16 else np.uint32
             columns.append(np.frombuffer(words, np.uint64)[np.frombuffer(codes, kind)].reshape(length + 1, -1))
         words = np.concatenate(columns, 1)
@@ -227,7 +228,7 @@ def _fit(texts: DataFrame, least_count: int = 5, divergence: float = 0.05, longe
     vocabulary = settle(texts.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
     total, distinct, once = vocabulary.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).first()
     total = total or 0
-    unknown, buckets = (once + 1) / (total + 2), total // _CHUNK + 1
+    unknown, buckets, shares = (once + 1) / (total + 2), total // _CHUNK + 1, total // (4 * _CHUNK) + 1
     chunks = texts.select("chunk").distinct().count()
     promising = (texts.select("chunk", "text").mapInArrow(_ask(1, longest, buckets), "bucket long, chunk long, wanted binary, n binary")
                  .repartition(buckets, "bucket").sortWithinPartitions("bucket")
@@ -235,8 +236,8 @@ def _fit(texts: DataFrame, least_count: int = 5, divergence: float = 0.05, longe
     counted = settle(
         promising.unionByName(texts.select("chunk", "id", "text"), allowMissingColumns=True).repartition(max(chunks, 1), "chunk")
         .sortWithinPartitions("chunk", F.col("id").asc_nulls_first())
-        .mapInArrow(_count_sequences(longest, buckets), "bucket long, length int, words binary, codes binary, n binary")
-        .repartition(buckets, "bucket").sortWithinPartitions("bucket", "length")
+        .mapInArrow(_count_sequences(longest, buckets, shares), "bucket long, length int, words binary, codes binary, n binary")
+        .repartition(shares, "bucket").sortWithinPartitions("bucket", "length")
         .mapInArrow(_add_counts(least_count), "length int, key long, context long, below long, n long"), "sequences")
     none = F.lit(None).cast("double")
     table = vocabulary.select(F.col("word").alias("key"), "n", none.alias("listed"), none.alias("left"))
@@ -289,14 +290,22 @@ def _addresses(keys: np.ndarray, buckets: int) -> np.ndarray:
     return (keys.view(np.int64) % buckets).astype(np.uint64) << np.uint64(32) | _short(keys)
 
 
+def _planes(x: np.ndarray) -> bytes:
+    """All first bytes of the numbers, then all second ones and so on, which compresses well."""
+    return np.ascontiguousarray(x).view(np.uint8).reshape(-1, x.itemsize).T.tobytes()
+
+
+def _numbers(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def _packed(keys: np.ndarray) -> bytes:
-    """Sorted short hashes as differences, byte by byte, which compresses well."""
-    return np.diff(keys, prepend=np.uint64(0)).astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Sorted short hashes as differences."""
+    return _planes(np.diff(keys, prepend=np.uint64(0)).astype(np.uint32))
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T)
-    return np.cumsum(steps.view(np.uint32).ravel(), dtype=np.uint64)
+    return np.cumsum(_numbers(data, np.uint32), dtype=np.uint64)
 
 
 def _ask(shortest: int, longest: int, buckets: int):
@@ -363,7 +372,7 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     order = np.argsort(table[0])
                     table = [x[order] for x in table]
                 found = _found(_unpacked(batch.column("wanted")[i].as_py()), _short(table[0]))[1]
-                rows.append((batch.column("chunk")[i].as_py(), *(x[found].tobytes() for x in table)))
+                rows.append((batch.column("chunk")[i].as_py(), *(_planes(x[found]) for x in table)))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), *[pa.binary()] * 4))], ["chunk", "keys", "n", "listed", "left"])
@@ -403,7 +412,7 @@ def _score(total: int, distinct: int, unknown: float, longest: int):
                 if held != chunks[begin]:
                     held, parts, table = chunks[begin], [], None
                 split = begin + int(answers[begin:end].sum())
-                parts += [[np.frombuffer(batch.column(c)[i].as_py(), k) for c, k in kinds.items()] for i in range(begin, split)]
+                parts += [[_numbers(batch.column(c)[i].as_py(), k) for c, k in kinds.items()] for i in range(begin, split)]
                 if split == end:
                     continue
                 table = table or merged(parts)
