@@ -33,13 +33,24 @@ from loglens.sources.tables import read_table
 
 END = np.uint64(0x656E64)
 _CHUNK = 2_000_000
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 12 << 20
 _DISCOUNT = 0.75
 #: Bits of a short hash.  A bucket holds a few million sequences at any size of the
 #: corpus, so a few per cent of the rare ones pass for others, which costs a look.
 _SHORT_BITS = np.uint64(22)
 
 
+def _written(df: DataFrame, name: str, **options) -> DataFrame:
+    """``settle``, after which the shuffle files of ``df`` go at once, not when the driver's memory is next cleaned."""
+    conf, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key)
+    conf.set(key, "true")
+    try:
+        return settle(df, name, **options)
+    finally:
+        conf.set(key, before)
+
+
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of a block with an end after each document, and each document's bounds."""
     words = Words(data, offsets)
@@ -225,7 +236,7 @@ def fit_suffix_tree(docs: DataFrame, least_count: int = 5, divergence: float = 0
 
 
 def _fit(texts: DataFrame, least_count: int = 5, divergence: float = 0.05, longest: int = 2) -> SuffixTree:
-    vocabulary = settle(texts.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
+    vocabulary = _written(texts.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
     total, distinct, once = vocabulary.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).first()
     total = total or 0
     unknown, buckets, shares = (once + 1) / (total + 2), total // _CHUNK + 1, total // (4 * _CHUNK) + 1
@@ -233,7 +244,7 @@ def _fit(texts: DataFrame, least_count: int = 5, divergence: float = 0.05, longe
     promising = (texts.select("chunk", "text").mapInArrow(_ask(1, longest, buckets), "bucket long, chunk long, wanted binary, n binary")
                  .repartition(buckets, "bucket").sortWithinPartitions("bucket")
                  .mapInArrow(_promising(min(least_count, 255)), "chunk long, bucket long, wanted binary"))
-    counted = settle(
+    counted = _written(
         promising.unionByName(texts.select("chunk", "id", "text"), allowMissingColumns=True).repartition(max(chunks, 1), "chunk")
         .sortWithinPartitions("chunk", F.col("id").asc_nulls_first())
         .mapInArrow(_count_sequences(longest, buckets, shares), "bucket long, length int, words binary, codes binary, n binary")
@@ -248,19 +259,19 @@ def _fit(texts: DataFrame, least_count: int = 5, divergence: float = 0.05, longe
                .join(shorter.select(F.col("key").alias("context"), F.col("n").alias("size")), "context")
                .join(shorter.select(F.col("key").alias("below"), F.col("score").alias("under")), "below")
                .select("key", "context", "n", "under", ((F.col("n") - _DISCOUNT) / F.col("size")).alias("share")))
-        own = settle(own, "successors")
+        own = _written(own, "successors")
         mass = own.groupBy("context").agg((1 - F.sum("share")).alias("mass"))
         full = own.join(mass, "context").withColumn("full", F.log(F.col("share") + F.col("mass") * F.exp("under")))
-        states = settle(full.groupBy("context").agg(
+        states = _written(full.groupBy("context").agg(
             F.log(F.first("mass")).alias("left"), F.sum(F.col("share") * (F.col("full") - F.col("under"))).alias("gain"))
             .where(F.col("gain") >= divergence).select("context", "left"), "states")
-        scored = settle(own.join(states, "context", "left").select(
+        scored = _written(own.join(states, "context", "left").select(
             "key", "n", "under", F.log(F.col("share") + F.exp(F.col("left") + F.col("under"))).alias("listed")), "listed")
         table = (table.unionByName(scored.where("listed is not null").select("key", F.lit(None).cast("long").alias("n"), "listed", none.alias("left")))
                  .unionByName(states.select(F.col("context").alias("key"), F.lit(None).cast("long").alias("n"), none.alias("listed"), "left")))
         shorter = scored.select("key", "n", F.coalesce("listed", "under").alias("score"))
     table = table.groupBy("key").agg(*(F.max(c).alias(c) for c in ("n", "listed", "left")))
-    return SuffixTree(settle(table, "suffix-tree"), total, distinct, unknown, longest)
+    return SuffixTree(_written(table, "suffix-tree"), total, distinct, unknown, longest)
 
 
 def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,7 +288,7 @@ def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _in_chunks(docs: DataFrame) -> DataFrame:
     """The texts as a written table in chunks of about ``_CHUNK_BYTES``."""
-    return settle(prepare(docs).select(F.monotonically_increasing_id().alias("id"), "doc_id", "text").mapInArrow(
+    return _written(prepare(docs).select(F.monotonically_increasing_id().alias("id"), "doc_id", "text").mapInArrow(
         _deal, "chunk long, id long, doc_id long, text string"), "chunks", compression="zstd")
 
 
