@@ -491,27 +491,24 @@ def dedupe_lines(spark: SparkSession, landing: str, output: str, checkpoint: str
     """Keep one row per delivery id, however far apart its copies land.
 
     A redelivery repeats the whole row, so copies share their arrival time.  The
-    output is partitioned by arrival hour, and a micro-batch is compared only with
-    what earlier ones wrote for the hours that it touches.
+    output is partitioned by arrival hour first, and a micro-batch lists and reads
+    only the hours that it touches, however long the stream has run.  A replayed
+    micro-batch leaves its own rows out of the comparison and writes them anew.
     """
     root = output.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        target = f"{root}/batch_id={batch_id}"
-        if committed(session, target):
-            return
         hour = F.coalesce(F.date_format("arrival_ts", "yyyyMMddHH").cast("long"), F.lit(0))
-        rows = batch.dropDuplicates(["line_id"]).withColumn("arrival_hour", hour).persist()
+        rows = batch.dropDuplicates(["line_id"]).select("*", hour.alias("arrival_hour"), F.lit(batch_id).cast("long").alias("batch_id"))
+        rows = rows.persist()
         try:
-            earlier = [f"{root}/{n}" for n in child_names(session, root) if n.startswith("batch_id=")
-                       and int(n.split("=", 1)[1]) < batch_id and committed(session, f"{root}/{n}")]
+            hours = [f"{root}/arrival_hour={r[0]}" for r in rows.select("arrival_hour").distinct().collect()]
             new = rows
-            if earlier:
-                hours = [r.arrival_hour for r in rows.select("arrival_hour").distinct().collect()]
-                seen = session.read.schema(rows.schema).option("basePath", root).parquet(*earlier).where(F.col("arrival_hour").isin(hours))
+            if known := [path for path in hours if exists(session, path)]:
+                seen = session.read.schema(rows.schema).option("basePath", root).parquet(*known).where(F.col("batch_id") < batch_id)
                 new = rows.join(seen.select("arrival_hour", "line_id"), ["arrival_hour", "line_id"], "left_anti")
-            new.write.mode("overwrite").partitionBy("arrival_hour").parquet(target)
+            new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("arrival_hour", "batch_id").parquet(root)
         finally:
             rows.unpersist()
 
@@ -528,38 +525,45 @@ def dedupe_lines(spark: SparkSession, landing: str, output: str, checkpoint: str
 def event_time_status_counts(spark: SparkSession, landing: str, output: str, checkpoint: str,
                              length: str = "40 seconds", slide: str = "20 seconds",
                              lateness: str = "40 seconds", max_files_per_trigger: int | None = None,
-                             schedule: Schedule = ONCE) -> DataFrame:
+                             schedule: Schedule = ONCE, compact_after: int = 50) -> DataFrame:
     """Status codes per window of logged time, dropping records that arrive too late.
 
     A record counts in a window only when it arrived before the window end
     plus ``lateness``.  That depends on the record alone: neither the order in
-    which files land nor the dates of other records change it.
+    which files land nor the dates of other records change it.  Windows too old
+    for records that arrive now are closed: their counts leave the running state
+    for files that are not written again.  Files that land late add to them.
     """
+    wait = F.expr(f"INTERVAL {interval_seconds(lateness)} SECONDS")
+
     def counts(lines: DataFrame) -> DataFrame:
         rows = parse_access_log(lines).where(F.col("ts").isNotNull()).select(
             F.window("ts", length, slide).alias("window"), "resp_code", "arrival_ts")
-        on_time = F.col("arrival_ts") < F.col("window.end") + F.expr(f"INTERVAL {interval_seconds(lateness)} SECONDS")
-        return rows.where(on_time).groupBy("window", "resp_code").agg(F.count(F.lit(1)).alias("n"))
+        return rows.where(F.col("arrival_ts") < F.col("window.end") + wait).groupBy("window", "resp_code").agg(
+            F.count(F.lit(1)).alias("n"), F.max("arrival_ts").alias("last_arrival"))
+
+    def closed(merged: DataFrame) -> Column:
+        return F.col("window.end") + wait <= merged.agg(F.max("last_arrival")).scalar()
 
     outputs = BatchOutputs(output, {"status_counts": counts})
     lines = read_landing(spark, landing, "access_lines", max_files_per_trigger)
-    return outputs.run(lines, checkpoint, lambda: flatten_window(
-        outputs.read_merged(spark, "status_counts", ["window", "resp_code"])), schedule)
+    return outputs.run(lines, checkpoint, lambda: flatten_window(outputs.read_merged(
+        spark, "status_counts", ["window", "resp_code"], {"n": F.sum, "last_arrival": F.max},
+        compact_after, closed).drop("last_arrival")), schedule)
 
 
 def url_totals(spark: SparkSession, landing: str, output: str, checkpoint: str,
                max_files_per_trigger: int | None = None, schedule: Schedule = ONCE) -> DataFrame:
     """Hit totals and last arrival per requested URL.
 
-    A micro-batch writes only the URLs that it saw; they are merged when read.
+    The table keyed by URL is the query's own state: each micro-batch inserts its new
+    URLs and updates those it knows, at the cost of its own keys.  The new totals
+    are logged under its id, so a replayed micro-batch changes nothing.
     """
-    def increments(records: DataFrame) -> DataFrame:
-        return records.groupBy("request").agg(F.count(F.lit(1)).alias("hits"), F.max("arrival_ts").alias("last_arrival"))
-
-    outputs = BatchOutputs(output, {"url_totals": increments}, prepare=parse_access_log)
-    lines = read_landing(spark, landing, "access_lines", max_files_per_trigger)
-    return outputs.run(lines, checkpoint, lambda: outputs.read_merged(
-        spark, "url_totals", ["request"], {"hits": F.sum, "last_arrival": F.max}), schedule)
+    totals = parse_access_log(read_landing(spark, landing, "access_lines", max_files_per_trigger)).groupBy("request").agg(
+        F.count(F.lit(1)).alias("hits"), F.max("arrival_ts").alias("last_arrival"))
+    log = ChangeLog(_sub(output, "url_totals"))
+    return _log_updates(totals, log, checkpoint, lambda: log.latest(spark, ["request"], ["hits", "last_arrival"]), schedule)
 
 
 def method_counts(batch: DataFrame) -> DataFrame:
@@ -632,7 +636,8 @@ class BatchOutputs:
         return rows.drop("batch_id") if schema else rows
 
     def read_merged(self, spark: SparkSession, name: str, keys: list[str],
-                    merge: dict[str, Callable[[str], Column]] | None = None, compact_after: int = 50) -> DataFrame:
+                    merge: dict[str, Callable[[str], Column]] | None = None, compact_after: int = 50,
+                    closed: Callable[[DataFrame], Column] | None = None) -> DataFrame:
         """One row per ``keys`` over every committed micro-batch of output ``name``.
 
         ``merge`` gives the aggregate that joins the partial values of each column, by
@@ -641,22 +646,37 @@ class BatchOutputs:
         plus the micro-batches after it, and writes a new snapshot once
         ``compact_after`` newer micro-batches have piled up, so reading does
         not slow down as the stream ages.
+
+        ``closed`` tells from the merged rows which of them will hardly change any more.
+        A snapshot keeps those apart, and later ones don't hold them again.  With it,
+        only one process at a time may read, as a read may write a snapshot.
         """
         merge = merge or {"n": F.sum}
         table, snaps = f"{self.root}/{name}", f"{self.root}/{name}_snapshots"
         done = [int(n.split("=", 1)[1]) for n in child_names(spark, snaps)
                 if n.startswith("upto=") and committed(spark, f"{snaps}/{n}")]
         upto = max(done) if done else None
-        newer = [i for i in self._batch_ids(spark, name) if upto is None or i > upto]
+        ids = self._batch_ids(spark, name)
+        newer = [i for i in ids if upto is None or i > upto]
         # Only what was committed when the ids were listed: a batch that is being
         # written now belongs to the next read, and to a later snapshot.
-        paths = [f"{table}/batch_id={i}" for i in newer] + ([] if upto is None else [f"{snaps}/upto={upto}"])
-        merged = spark.read.parquet(*paths).select(*keys, *merge).groupBy(*keys).agg(
-            *[fn(c).alias(c) for c, fn in merge.items()])
+        paths = [f"{table}/batch_id={i}" for i in newer]
+        if closed is None:
+            still_open, settled = [f"{snaps}/upto={upto}"] if done else [], []
+        else:
+            still_open = [p for p in [f"{snaps}/upto={upto}/closed=false"] if exists(spark, p)]
+            settled = [p for i in done if exists(spark, p := f"{snaps}/upto={i}/closed=true")]
+
+        def merged(*paths: str) -> DataFrame:
+            rows = spark.read.parquet(*paths) if paths else spark.read.parquet(f"{table}/batch_id={ids[0]}").limit(0)
+            return rows.select(*keys, *merge).groupBy(*keys).agg(*[fn(c).alias(c) for c, fn in merge.items()])
+
         if len(newer) >= compact_after:
-            merged.write.mode("overwrite").parquet(f"{snaps}/upto={newer[-1]}")
-            return self.read_merged(spark, name, keys, merge, compact_after)
-        return merged
+            rows = merged(*paths, *still_open)
+            writer = rows.write if closed is None else rows.withColumn("closed", F.coalesce(closed(rows), F.lit(False))).write.partitionBy("closed")
+            writer.mode("overwrite").parquet(f"{snaps}/upto={newer[-1]}")
+            return self.read_merged(spark, name, keys, merge, compact_after, closed)
+        return merged(*paths, *still_open, *settled)
 
 
 def batch_transform(spark: SparkSession, landing: str, output: str, checkpoint: str, fn=method_counts,

@@ -196,6 +196,9 @@ def test_url_totals_merge_and_rerun(spark, small_dir, tmp_path):
     for r in recs:
         last[r.request] = max(last.get(r.request, r.arrival_ts), r.arrival_ts)
     assert first == again == {k: (hits[k], last[k]) for k in hits}
+    # A URL's newest row holds its total: nothing is left to add up.
+    newest = spark.read.parquet(f"{out}/url_totals").groupBy("request").agg(F.max_by("hits", "batch_id").alias("hits"))
+    assert {r.request: r.hits for r in newest.collect()} == dict(hits)
 
 
 def test_event_time_stream_equals_table(spark, small_dir, tmp_path):
@@ -209,6 +212,42 @@ def test_event_time_stream_equals_table(spark, small_dir, tmp_path):
     assert Counter(tuple(r) for r in streamed.collect()) == Counter(tuple(r) for r in table.collect())
 
 
+def test_closed_windows_leave_the_state(spark, small_dir, tmp_path):
+    from loglens.plans.logs import event_time_status_counts
+    lines = read_table(spark, small_dir, "access_lines")
+    landing, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
+    # The earliest file lands last, after its windows have closed.
+    for part in ((1, 2), (2, 4), (0, 1)):
+        _stage(lines, "arrival_ts", landing, 4, *part)
+        streamed = jobs.event_time_status_counts(spark, landing, out, ckpt, max_files_per_trigger=1, compact_after=1)
+    table = event_time_status_counts(spark, small_dir)
+    assert Counter(tuple(r) for r in streamed.collect()) == Counter(tuple(r) for r in table.collect())
+    snapshots = sorted((tmp_path / "out" / "status_counts_snapshots").iterdir(), key=lambda p: int(p.name.split("=")[1]))
+    kept = [spark.read.parquet(str(p)).groupBy("closed").count().collect() for p in snapshots]
+    assert all({r.closed: r["count"] for r in k}.get(False, 0) < table.count() / 20 for k in kept)
+
+
+def test_event_time_counts_of_an_empty_folder(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    got = jobs.event_time_status_counts(spark, *(str(tmp_path / n) for n in ("in", "out", "ckpt")), compact_after=1)
+    assert got.columns == ["window_start", "window_end", "resp_code", "n"] and got.isEmpty()
+
+
+def test_dedupe_replays_a_batch_and_reads_only_its_hours(spark, small_dir, tmp_path):
+    import shutil
+    lines = read_table(spark, small_dir, "access_lines")
+    landing, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
+    _stage(lines, "arrival_ts", landing, 3)
+    first = jobs.dedupe_lines(spark, landing, out, ckpt, max_files_per_trigger=1)
+    expected = Counter(tuple(r) for r in first.collect())
+    # The last micro-batch is delivered again, after a stop that left a part of its rows.
+    for name in ("2", ".2.crc"):
+        (tmp_path / "ckpt" / "commits" / name).unlink(missing_ok=True)
+    shutil.rmtree(max(tmp_path.glob("out/*/batch_id=2")))
+    assert Counter(tuple(r) for r in jobs.dedupe_lines(spark, landing, out, ckpt, max_files_per_trigger=1).collect()) == expected
+    assert all(p.name.startswith("arrival_hour=") for p in (tmp_path / "out").iterdir() if p.is_dir())
+
+
 def test_dedupe_keeps_one_row_per_delivery(spark, data_root, tmp_path):
     odd = f"{data_root}/odd"
     lines = read_table(spark, odd, "access_lines")
