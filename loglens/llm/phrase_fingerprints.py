@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm.text_blocks import Words, mix, prepare, span_hashes
@@ -88,6 +88,13 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
                                          ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 
 
+def _range_of_id(docs: DataFrame, count: int) -> Column:
+    """The number of the range that a ``doc_id`` lies in, of about ``count`` with as many rows each; 0 for null."""
+    bounds = docs.agg(F.percentile_approx("doc_id", [i / count for i in range(count)])).first()[0] or []
+    starts = F.array(*map(F.lit, sorted(set(bounds)))).cast("array<long>")
+    return F.size(F.filter(starts, lambda start: start <= F.col("doc_id")))
+
+
 def fingerprints(docs: DataFrame, blocks: int | None = None) -> DataFrame:
     """Fingerprint every document, a copy with its last quarter replaced, and compare.
 
@@ -97,16 +104,14 @@ def fingerprints(docs: DataFrame, blocks: int | None = None) -> DataFrame:
     ``near_edited`` and ``near_next``, the likeness (0 to 1) to the edited text
     and to the next document.
 
-    Ids are cut into ``blocks`` ranges of equal width (as many as shuffle
-    partitions by default), and each range also gets the first document of the
+    Ids are cut into ``blocks`` ranges of about as many documents each (as many ranges as
+    shuffle partitions by default), and each range also gets the first document of the
     next, so one shuffle brings all neighbours together.  Null texts count as
     empty.  Rows with one id are ordered by a hash of their text; a null id
     comes before all others.
     """
     count = blocks or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    place = F.lit(0) if low is None or low == high else F.coalesce(F.width_bucket("doc_id", F.lit(low), F.lit(high), F.lit(count)), F.lit(0))
-    rows = prepare(docs).select("doc_id", "text", place.cast("long").alias("block"), F.xxhash64("text").alias("tie"))
+    rows = prepare(docs).select("doc_id", "text", _range_of_id(docs, count).cast("long").alias("block"), F.xxhash64("text").alias("tie"))
     firsts = sorted(rows.groupBy("block").agg(F.min(F.struct("doc_id", "tie")).alias("first")).collect())
     before = docs.sparkSession.createDataFrame(
         [(r["first"].doc_id, r["first"].tie, firsts[i - 1].block) for i, r in enumerate(firsts)], "first_id long, first_tie long, before long")

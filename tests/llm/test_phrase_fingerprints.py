@@ -54,6 +54,12 @@ def test_neighbours_and_likeness(spark):
         assert found[ids[-1]].fingerprint == found[ids[-2]].fingerprint and found[ids[-2]].near_next == 1
 
 
+def test_ranges_follow_the_ids(spark):
+    docs = spark.createDataFrame([(i,) for i in [None, *range(400), *range(10 ** 15, 10 ** 15 + 400)]], "doc_id long")
+    sizes = {r.place: r["count"] for r in docs.groupBy(pf._range_of_id(docs, 8).alias("place")).count().collect()}
+    assert sizes.pop(0) == 1 and len(sizes) == 8 and max(sizes.values()) <= 110
+
+
 def test_odd_ids(spark):
     rows = [(None, "a"), (1, "b"), (1, "b"), (1, "c"), (None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
