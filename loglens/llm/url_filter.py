@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.text_blocks import unused_name
+from loglens.llm.text_blocks import settle
 from loglens.sources.tables import read_table
 
 #: Verdict, host and path of each rule.
@@ -85,12 +85,15 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: list[tuple[str, str
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (host and path of the rule
     that decided, or null) and ``verdict`` (allow or block).  ``labelled`` has
-    ``url`` and ``label`` (1: block); at most ``sample`` of its rows, in the
+    ``url`` and ``label`` (1: block).  Repeated labels count once.  How often each
+    top-level domain is blocked comes from all of them; at most ``sample``, in the
     order of a hash, train the classifier.  With labels of one kind only, that
     kind is the verdict; without any, URLs are allowed.  Null URLs and those
-    without ``://`` have an empty host and path, which no rule fits.
+    without ``://`` have an empty host and path, which no rule fits.  Repeated
+    pages are judged alike, each in its own row.
     """
-    known = labelled.where("label in (0, 1)").select("url", "label").orderBy(F.xxhash64("url", F.lit(5))).limit(sample).persist()
+    labelled = settle(labelled.where("label in (0, 1)").select("url", "label").distinct(), "labelled-urls")
+    known = labelled.orderBy(F.xxhash64("url", F.lit(5)), "label").limit(sample).persist()
     kinds = [r.label for r in known.select("label").distinct().collect()]
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     judged = pages.select("page_id", "url").select(
@@ -101,18 +104,18 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: list[tuple[str, str
         known.unpersist()
         method = F.lit("block" if kinds == [1] else "allow")
         return judged.select("page_id", "host", "path", "rule", F.coalesce("ruled", method).alias("verdict"))
-    # Suffix statistics: the smoothed share of blocked URLs for the thousand commonest top-level domains.
-    rates = known.groupBy(_suffix(F.col("url")).alias("suffix")).agg(
-        F.count("*").alias("n"), ((F.sum("label") + 1) / (F.count("*") + 10)).alias("rate")).orderBy(F.desc("n"), "suffix").limit(1000).collect()
-    pairs = [F.lit(x) for r in rates for x in (r.suffix, float(r.rate))]
-    columns = lexical_features(F.col("url")) | {
-        "suffix_rate": F.coalesce(F.element_at(F.create_map(*pairs), _suffix(F.col("url"))), F.lit(0.1))}
-    features = unused_name(pages, "features")
-    assembler = VectorAssembler(inputCols=list(columns), outputCol=features)
-    model = GBTClassifier(featuresCol=features, labelCol="label", maxIter=trees, maxDepth=4, stepSize=0.3, seed=1).fit(
-        assembler.transform(known.select("label", *(c.alias(n) for n, c in columns.items()))))
+    # Written first, so that Spark knows whether the table is small enough to broadcast.
+    rates = settle(labelled.groupBy(_suffix(F.col("url")).alias("suffix")).agg(
+        ((F.sum("label") + 1) / (F.count("*") + 10)).alias("known_rate")), "suffix-rates")
+    columns = lexical_features(F.col("url")) | {"suffix_rate": F.coalesce("known_rate", F.lit(0.1))}
+    assembler = VectorAssembler(inputCols=list(columns), outputCol="features")
+
+    def described(urls: DataFrame) -> DataFrame:
+        return assembler.transform(urls.withColumn("suffix", _suffix(F.col("url"))).join(rates, "suffix", "left").withColumns(columns))
+
+    model = GBTClassifier(labelCol="label", maxIter=trees, maxDepth=4, stepSize=0.3, seed=1).fit(described(known))
     known.unpersist()
-    scored = model.transform(assembler.transform(judged.withColumns(columns)))
+    scored = model.transform(described(judged))
     block = vector_to_array("probability")[1] >= 0.5
     return scored.select("page_id", "host", "path", "rule", F.coalesce("ruled", F.when(block, "block").otherwise("allow")).alias("verdict"))
 

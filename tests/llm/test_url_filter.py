@@ -42,6 +42,17 @@ def test_parts_rules_and_unseen_hosts(spark):
     assert sum((found[i].verdict == "block") == (i % 5 == 0) for i, _ in held) >= 190
 
 
+def test_suffix_rates_use_labels_outside_the_sample(spark):
+    # Made-up hosts that differ in their last part only; one URL is labelled again and again.
+    bad = {f"bad{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(40)}
+    good = {s.replace("bad", "fun") for s in bad}
+    rows = [(f"http://host.{s}/{n}", int(s in bad)) for s in bad | good for n in range(30)]
+    labelled = spark.createDataFrame(rows + [("http://host.same/1", 0)] * 3000, "url string, label int")
+    pages = spark.createDataFrame([(i, f"http://host.{s}/7") for i, s in enumerate(sorted(bad | good))], "page_id long, url string")
+    found = uf.judge_urls(pages, labelled, sample=200, trees=3).collect()
+    assert {r.host.split(".")[1] for r in found if r.verdict == "block"} == bad
+
+
 def test_labels_of_one_kind_and_empty_tables(spark):
     pages = spark.createDataFrame([(1, "http://a.com/"), (2, "http://a.net/")], "page_id long, url string")
     labels = spark.createDataFrame([("http://a.com", 1)], "url string, label int")
