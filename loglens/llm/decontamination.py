@@ -78,9 +78,10 @@ class BenchmarkIndex:
                 asked, told = whole[:(len(whole) + 1) // 2], whole[len(whole) // 2:]
             elif not len(asked):
                 asked = told
-            for first in range(0, len(whole), UNIT_WORDS):
-                units.append(whole[first:first + UNIT_WORDS])
-                unit_item.append(len(items))
+            # Units of equal length: a short last one might hold common words only, which every passage has.
+            parts = np.array_split(whole, -(-len(whole) // UNIT_WORDS))
+            units += parts
+            unit_item += [len(items)] * len(parts)
             items.append((item, _part(asked), _part(told)))
         if not units:
             return cls([], [], np.zeros(0, np.uint64), np.zeros(0), [], np.zeros(0, bool), np.zeros(0))

@@ -31,6 +31,15 @@ def test_search_equals_scoring_every_item():
             assert np.allclose([s for _, s in found], scores[[u for u, _ in found]])
 
 
+def test_no_unit_is_left_with_common_words_only():
+    rng = random.Random(3)
+    words = vocabulary(rng)
+    # Every item has one word more than a unit holds, and ends in the same common word.
+    index = dc.BenchmarkIndex.of([(i, " ".join([*rng.sample(words, dc.UNIT_WORDS), "the"]), None) for i in range(100)])
+    assert index.rest.max() < 0.6
+    assert not index.promising(np.searchsorted(index.words, dc._known_words("the")), np.zeros(1, np.int64), 1, 0.6).any()
+
+
 def test_planted_items(spark):
     rng = random.Random(2)
     words = vocabulary(rng)
