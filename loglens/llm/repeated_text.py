@@ -29,6 +29,9 @@ from loglens.llm.text_blocks import (document_blocks, mix, powers, prefix_hashes
                                      span_hashes, string_buffers, unused_name, widened)
 from loglens.sources.tables import read_table
 
+#: What ``remove_repeats`` tells of each document, with SQL types.
+REPORT_COLUMNS = {"n_bytes": "long", "n_removed": "long", "n_spans": "long", "kept_sha256": "string"}
+
 _GROUP_BYTES = 1 << 20
 #: Blocks whose arrays fit a core's cache: every byte of the corpus goes through them.
 _CACHED_BYTES = 1 << 15
@@ -259,8 +262,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = False)
     """
     key, marks = unused_name(docs, "row_key"), unused_name(docs, "spans")
     found = repeated_spans(docs, length, keep_first).select(F.col("row_key").alias(key), F.col("spans").alias(marks))
-    added = {"n_bytes": "long", "n_removed": "long", "n_spans": "long", "kept_sha256": "string"}
-    kept = [c for c in docs.columns if c not in added]
+    added = REPORT_COLUMNS
+    kept = [c for c in docs.columns if c.lower() not in added]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -22,3 +22,13 @@ def test_stages_take_effect(spark, data_root, folder):
     assert not [r.doc_id for r in rows if any(i in (r.text or "") for i in items)]
     groups = near_duplicates(left.drop("piece_ids")).where("n_shingles > 0").groupBy("component_id").count().where("count > 1")
     assert groups.count() <= 0.01 * len(rows)
+
+
+def test_columns_named_like_the_repeat_report_stay(spark):
+    passage = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, f"{passage} one", 1, 77, "x"), (2, f"two {passage}", 1, 78, None), (3, None, None, None, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, n_bytes long, Kept_sha256 string")
+    left = corpus_pipeline.drop_repeated_passages(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id, r.n_bytes, r.Kept_sha256) for r in left.collect()) == [(1, 77, "x"), (2, 78, None), (3, None, "y")]
+    assert left.where("doc_id = 2").first().text.strip() == "two"
