@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from loglens.llm.decontamination import without_benchmark
 from loglens.llm.near_duplicates import without_near_duplicates
 from loglens.llm.pieces import PieceModel, encode_documents, model_path
-from loglens.llm.repeated_text import remove_repeats
-from loglens.llm.text_blocks import settle
+from loglens.llm.repeated_text import REPORT_COLUMNS, remove_repeats
+from loglens.llm.text_blocks import settle, unused_name
 from loglens.llm.toxicity import without_toxic
 from loglens.sources.tables import read_table
 
@@ -36,10 +36,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that an earlier one has; those with nothing else go."""
-    left = remove_repeats(docs, PASSAGE_BYTES, keep_first=True)
+    # Columns that the search would overwrite step aside for it.
+    aside = {c: unused_name(docs, f"{c}_kept") for c in docs.columns if c.lower() in REPORT_COLUMNS}
+    left = remove_repeats(docs.withColumnsRenamed(aside), PASSAGE_BYTES, keep_first=True)
     left = left.where((F.col("n_removed") == 0) | (F.trim("text") != ""))
     changed = F.when(F.col("n_removed") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return left.withColumn("n_chars", changed).select(*docs.columns)
+    return left.withColumn("n_chars", changed).select(*(F.col(aside.get(c, c)).alias(c) for c in docs.columns))
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
