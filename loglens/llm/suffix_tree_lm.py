@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -462,7 +463,15 @@ def suffix_tree_scores(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     return _scores(_in_chunks(docs), tree)
 
 
-def _scores(texts: DataFrame, tree: SuffixTree) -> DataFrame:
+def _scores(texts: DataFrame, tree: SuffixTree, turns: int = 3) -> DataFrame:
+    """Score the chunks in ``turns``, so that the disk holds the questions and answers of one turn only."""
+    bounds = texts.select("chunk").distinct().agg(F.percentile_approx("chunk", [i / turns for i in range(1, turns)])).first()[0] or []
+    turn = F.size(F.filter(F.array(*map(F.lit, sorted(set(bounds)))).cast("array<long>"), lambda bound: bound < F.col("chunk")))
+    parts = [_written(_scores_of_turn(texts.where(turn == i), tree), "scores") for i in range(len(set(bounds)) + 1)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _scores_of_turn(texts: DataFrame, tree: SuffixTree) -> DataFrame:
     chunks = texts.select("chunk").distinct().count()
     buckets = max(chunks, tree.total // _CHUNK) + 1
     asked = texts.select("chunk", "text").mapInArrow(
