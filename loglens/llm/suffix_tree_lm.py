@@ -74,6 +74,13 @@ def _sequences(tokens: np.ndarray, longest: int) -> list[np.ndarray]:
     return out
 
 
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal keys together, and where each group begins in it."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    return order, np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
+
+
 def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(x).view(np.int64))
 
@@ -107,8 +114,9 @@ def _count_sequences(longest: int, buckets: int, shares: int):
         for length, ends in enumerate(_sequences(tokens, longest)[1:], 1):
             at = np.flatnonzero(place >= length)
             at = at[_lookup(promising, _addresses(ends[at], buckets))[1]]
-            keys, first, n = np.unique(ends[at], return_index=True, return_counts=True)
-            at, rows = at[first], []
+            order, starts = _groups(ends[at])
+            n, at, rows = np.diff(starts, append=len(order)), at[order[starts]], []
+            keys = ends[at]
             for bucket, own in _by_bucket(keys, shares):
                 words, codes = np.unique(np.concatenate([tokens[at[own] - j] for j in range(length, -1, -1)]), return_inverse=True)
                 codes = codes.astype(np.uint16 if len(words) <= 1 << 16 else np.uint32)
@@ -188,10 +196,10 @@ def _add_counts(least_count: int):
             kind = np.uint16 if len(words) <= 8 << 16 else np.uint32
             columns.append(np.frombuffer(words, np.uint64)[np.frombuffer(codes, kind)].reshape(length + 1, -1))
         words = np.concatenate(columns, 1)
-        _, first, inverse = np.unique(folded(list(words)), return_index=True, return_inverse=True)
-        n = np.bincount(inverse, np.concatenate(counts)).astype(np.int64)
+        order, starts = _groups(folded(list(words)))
+        n = np.add.reduceat(np.concatenate(counts)[order].astype(np.int64), starts)
         often = n >= least_count
-        own = list(words[:, first[often]])
+        own = list(words[:, order[starts[often]]])
         return pa.RecordBatch.from_arrays(
             [pa.array(np.full(len(own[0]), length, np.int32)), _signed(folded(own)), _signed(folded(own[:-1])),
              _signed(folded(own[1:])), pa.array(n[often])], ["length", "key", "context", "below", "n"])
@@ -413,8 +421,9 @@ def _score(total: int, distinct: int, unknown: float, longest: int):
     def merged(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
         # An absent last entry serves all sequences that the tree doesn't have.
         columns = [np.concatenate(x) for x in zip(*parts)] if parts else [np.zeros(0, k) for k in kinds.values()]
-        keys, first = np.unique(columns[0], return_index=True)
-        return [keys, *(np.append(x[first], np.array(none, x.dtype)) for x, none in zip(columns[1:], (0, np.nan, np.nan)))]
+        order, starts = _groups(columns[0])
+        first = order[starts]
+        return [columns[0][first], *(np.append(x[first], np.array(none, x.dtype)) for x, none in zip(columns[1:], (0, np.nan, np.nan)))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, parts, table = None, [], None
@@ -463,11 +472,16 @@ def suffix_tree_scores(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     return _scores(_in_chunks(docs), tree)
 
 
-def _scores(texts: DataFrame, tree: SuffixTree, turns: int = 3) -> DataFrame:
+def _scores(texts: DataFrame, tree: SuffixTree, turns: int = 2) -> DataFrame:
     """Score the chunks in ``turns``, so that the disk holds the questions and answers of one turn only."""
     bounds = texts.select("chunk").distinct().agg(F.percentile_approx("chunk", [i / turns for i in range(1, turns)])).first()[0] or []
-    turn = F.size(F.filter(F.array(*map(F.lit, sorted(set(bounds)))).cast("array<long>"), lambda bound: bound < F.col("chunk")))
-    parts = [_written(_scores_of_turn(texts.where(turn == i), tree), "scores") for i in range(len(set(bounds)) + 1)]
+    bounds = [None, *sorted(set(bounds)), None]
+    parts = []
+    for below, upto in zip(bounds, bounds[1:]):
+        # Plain comparisons, so that a turn skips the files of the others.
+        own = texts if below is None else texts.where(F.col("chunk") > below)
+        own = own if upto is None else own.where(F.col("chunk") <= upto)
+        parts.append(_written(_scores_of_turn(own, tree), "scores"))
     return reduce(DataFrame.unionByName, parts)
 
 
