@@ -204,19 +204,25 @@ def log_archive(spark: SparkSession, landing: str, output: str, checkpoint: str,
     def parsed(lines: DataFrame) -> DataFrame:
         ok = matches_log_format("line")
         batch_ms = (F.unix_micros(F.window("arrival_ts", batch).start) / 1000).cast("bigint")
-        return lines.select("*", ok.alias("_ok"), batch_ms.alias("batch_ms"), F.when(ok, log_field_array("line")).alias("_fields"))
+        # Only rejects need the line itself; a micro-batch is kept while its archives are written.
+        columns = [F.when(~ok, F.col("line")).alias("line") if c == "line" else F.col(c) for c in lines.columns]
+        # Spark would split a line anew for each of its fields if the fields depended on ``ok`` instead.
+        fields = log_field_array(F.when(ok, F.col("line")))
+        return lines.select(*columns, ok.alias("_ok"), batch_ms.alias("batch_ms"), *[fields[i].alias(name) for i, name in enumerate(LOG_FIELDS)])
 
     def pairs(lines: DataFrame) -> DataFrame:
-        fields = [F.col("_fields")[i].alias(name) for i, name in enumerate(LOG_FIELDS)]
-        return attr.log_attributes(lines.where("_ok").select("batch_ms", "line_id", *fields), ids=("batch_ms", "line_id"))
+        return attr.log_attributes(lines.where("_ok"), ids=("batch_ms", "line_id"))
 
     def by_batch(lines: DataFrame) -> DataFrame:
         """The pairs of each batch together, so that tasks write few files."""
-        busiest = lines.groupBy("batch_ms").count().agg(F.max("count")).first()[0] or 0
-        files = 1 + len(RECORD_KEYS) * busiest // rows_per_file
+        per_batch = lines.where("_ok").groupBy("batch_ms").count()
+        busiest, total = per_batch.agg(F.max("count"), F.sum("count")).first()
+        files = 1 + len(RECORD_KEYS) * (busiest or 0) // rows_per_file
         # A set number of tasks, as Spark would merge small ones and leave all folders to one.
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return pairs(lines).repartition(tasks, "batch_ms", F.pmod(F.hash("line_id"), F.lit(files)))
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), len(RECORD_KEYS) * (total or 0) // rows_per_file)
+        # Records move, not their pairs, which are nine times as many rows.
+        records = lines.where("_ok").select("_ok", "batch_ms", "line_id", *LOG_FIELDS)
+        return pairs(records.repartition(tasks, "batch_ms", F.pmod(F.hash("line_id"), F.lit(files))))
 
     ship_package(spark)
     hand_over = writer if isinstance(writer, Writer) else RowWriter(writer)

@@ -71,6 +71,14 @@ def test_archive_round_trip_and_replay(spark, small_dir, tmp_path):
     assert {name: Counter(r.line for r in a.collect()) for name, a in archives().items()} == expected
 
 
+def test_large_batches_are_archived_by_more_tasks(spark, small_dir, tmp_path):
+    landing, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
+    _stage(read_table(spark, small_dir, "access_lines"), "arrival_ts", landing, 1)
+    typed = jobs.log_archive(spark, landing, out, ckpt, batch="1 day", archives=("typed",), rows_per_file=200)
+    assert len(typed.inputFiles()) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert Counter((r.key, r.value) for r in typed.collect()) == Counter((r.key, r.value) for r in log_attributes(spark, small_dir).collect())
+
+
 def test_empty_landing_folders_give_empty_reports(spark, tmp_path):
     landing = tmp_path / "in"
     landing.mkdir()
