@@ -23,6 +23,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -214,7 +215,7 @@ def log_archive(spark: SparkSession, landing: str, output: str, checkpoint: str,
         return attr.log_attributes(lines.where("_ok"), ids=("batch_ms", "line_id"))
 
     def by_batch(lines: DataFrame) -> DataFrame:
-        """The pairs of each batch together, so that tasks write few files."""
+        """The records of each batch together, so that tasks write few files."""
         per_batch = lines.where("_ok").groupBy("batch_ms").count()
         busiest, total = per_batch.agg(F.max("count"), F.sum("count")).first()
         files = 1 + len(RECORD_KEYS) * (busiest or 0) // rows_per_file
@@ -222,19 +223,23 @@ def log_archive(spark: SparkSession, landing: str, output: str, checkpoint: str,
         tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), len(RECORD_KEYS) * (total or 0) // rows_per_file)
         # Records move, not their pairs, which are nine times as many rows.
         records = lines.where("_ok").select("_ok", "batch_ms", "line_id", *LOG_FIELDS)
-        return pairs(records.repartition(tasks, "batch_ms", F.pmod(F.hash("line_id"), F.lit(files))))
+        return records.repartition(tasks, "batch_ms", F.pmod(F.hash("line_id"), F.lit(files)))
+
+    def batch_pairs(lines: DataFrame) -> DataFrame:
+        return pairs(outputs.once(by_batch, lines) if len(partitioned & set(archives)) > 1 else by_batch(lines))
 
     ship_package(spark)
     hand_over = writer if isinstance(writer, Writer) else RowWriter(writer)
+    partitioned = {"typed", "text", "key_value"}
     written = {
-        "typed": by_batch,
-        "text": lambda b: by_batch(b).select("batch_ms", pair_text_line().alias("value")),
-        "key_value": lambda b: by_batch(b).select("batch_ms", key_value_line().alias("value")),
+        "typed": batch_pairs,
+        "text": lambda b: batch_pairs(b).select("batch_ms", pair_text_line().alias("value")),
+        "key_value": lambda b: batch_pairs(b).select("batch_ms", key_value_line().alias("value")),
         "messages": lambda b: write_rows(pairs(b), hand_over, outputs.batch_id, "batch_ms bigint, message string"),
     }
     rejects = {"rejects": lambda b: b.where(~F.col("_ok")).select(*lines.columns)}
     outputs = BatchOutputs(output, {name: written[name] for name in archives} | rejects, prepare=parsed,
-                           text=("text", "key_value"), partition_by={n: "batch_ms" for n in ("typed", "text", "key_value")})
+                           text=("text", "key_value"), partition_by={n: "batch_ms" for n in partitioned})
     lines = read_landing(spark, landing, "access_lines", max_files_per_trigger)
     return outputs.run(lines, checkpoint, lambda: read_archive(spark, output, archives[0]), schedule)
 
@@ -598,6 +603,13 @@ class BatchOutputs:
         self.partition_by = partition_by or {}
         #: The micro-batch that is being written, for functions that need its id.
         self.batch_id = -1
+        self._kept: dict[Callable, DataFrame] = {}
+
+    def once(self, fn: Callable[[DataFrame], DataFrame], batch: DataFrame) -> DataFrame:
+        """``fn`` of the micro-batch, computed for the first output that needs it and kept on disk for the others."""
+        if fn not in self._kept:
+            self._kept[fn] = fn(batch).persist(StorageLevel.DISK_ONLY)
+        return self._kept[fn]
 
     def run(self, stream: DataFrame, checkpoint: str, report: Callable[[], DataFrame],
             schedule: Schedule = ONCE) -> DataFrame:
@@ -625,7 +637,9 @@ class BatchOutputs:
                     writer = writer.partitionBy(self.partition_by[name])
                 writer.save(f"{self.root}/{name}/batch_id={batch_id}")
         finally:
-            data.unpersist()
+            for rows in (*self._kept.values(), data):
+                rows.unpersist()
+            self._kept.clear()
 
     def _batch_ids(self, spark: SparkSession, name: str) -> list[int]:
         table = f"{self.root}/{name}"

@@ -71,6 +71,19 @@ def test_archive_round_trip_and_replay(spark, small_dir, tmp_path):
     assert {name: Counter(r.line for r in a.collect()) for name, a in archives().items()} == expected
 
 
+def test_archives_share_one_shuffle_of_each_micro_batch(spark, small_dir, tmp_path, monkeypatch):
+    landing, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
+    _stage(read_table(spark, small_dir, "access_lines"), "arrival_ts", landing, 2)
+    frame, shuffled = type(spark.range(0)), []
+    repartition = frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda self, *by: shuffled.append(by) or repartition(self, *by))
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+    jobs.log_archive(spark, landing, out, ckpt, batch="10 minutes", max_files_per_trigger=1)
+    # Two micro-batches, and the empty tables before them.
+    assert len(shuffled) == 3
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
+
+
 def test_large_batches_are_archived_by_more_tasks(spark, small_dir, tmp_path):
     landing, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
     _stage(read_table(spark, small_dir, "access_lines"), "arrival_ts", landing, 1)
