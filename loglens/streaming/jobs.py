archive_restore_job: write archives without sorting each task's pairs

Symptom: archiving spilled to disk, because a write split by batch first sorted all key/value pairs of a task.
Evidence: on 15 million lines in hourly batches this sort spilled 623 MB and held up to 419 MB in a task.
Fix: a task fills up to 16 batch files side by side; only tasks with more batches than that still sort, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1112 -> 1149 s, shuffle 3.99 -> 3.99 GB, spill 2.11 -> 2.11 GB, read 16.74 -> 16.74 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 5738 -> 5081 s, shuffle 24.18 -> 24.18 GB, spill 24.43 -> 10.15 GB, read 101.04 -> 100.72 GB, longest task 37 -> 30 s, peak JVM execution memory of a task 1544 -> 1544 MB; with hot keys, at 1 GB of input CPU 1170 -> 1140 s, shuffle 3.99 -> 3.99 GB, spill 2.11 -> 2.11 GB, read 16.74 -> 16.74 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -24,7 +24,7 @@ from collections.abc import Callable, Iterator, Sequence
 import pandas as pd
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StringType, StructField, StructType
@@ -582,6 +582,25 @@ def method_counts(batch: DataFrame) -> DataFrame:
     return batch.groupBy("method").agg(F.count(F.lit(1)).alias("n"))
 
 
+#: Files that a task may fill side by side when an output's folders are split by a column.
+OPEN_FILES = 16
+
+
+def _save_unsorted(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+    """Save a partitioned table without first sorting each task's rows by partition.
+
+    The sort holds all rows of a task in memory or spills them.  Spark still does it for
+    the rest of a task that meets more than ``OPEN_FILES`` partitions.
+    """
+    conf, name = spark.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(name)
+    conf.set(name, OPEN_FILES)
+    try:
+        writer.save(path)
+    finally:
+        conf.set(name, before)
+
+
 class BatchOutputs:
     """foreachBatch target running table functions on each micro-batch.
 
@@ -633,9 +652,11 @@ class BatchOutputs:
             for name, fn in todo.items():
                 rows = fn(data) if batch_id >= 0 else fn(data).limit(0)
                 writer = rows.write.mode("overwrite").format("text" if name in self.text else "parquet")
+                path = f"{self.root}/{name}/batch_id={batch_id}"
                 if name in self.partition_by:
-                    writer = writer.partitionBy(self.partition_by[name])
-                writer.save(f"{self.root}/{name}/batch_id={batch_id}")
+                    _save_unsorted(spark, writer.partitionBy(self.partition_by[name]), path)
+                else:
+                    writer.save(path)
         finally:
             for rows in (*self._kept.values(), data):
                 rows.unpersist()

@@ -84,6 +84,22 @@ def test_archives_share_one_shuffle_of_each_micro_batch(spark, small_dir, tmp_pa
     assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
 
 
+def test_archives_are_written_without_a_sort(spark, small_dir, tmp_path, monkeypatch):
+    landing, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
+    _stage(read_table(spark, small_dir, "access_lines"), "arrival_ts", landing, 1)
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    writer = type(spark.range(0).write)
+    save = writer.save
+    monkeypatch.setattr(writer, "save", lambda self, path: seen.append((path, self._spark.conf.get(setting))) or save(self, path))
+    monkeypatch.setattr(jobs, "OPEN_FILES", 2)
+    typed = jobs.log_archive(spark, landing, out, ckpt, batch="1 hour", archives=("typed",))
+    assert {(path.split("/")[-2], n) for path, n in seen} == {("typed", "2"), ("rejects", "0")}
+    assert spark.conf.get(setting) == "0"
+    # One file for each batch, also in tasks that get more batches than files they keep open.
+    assert len(typed.inputFiles()) == typed.select("batch_ms").distinct().count() > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert Counter((r.key, r.value) for r in typed.collect()) == Counter((r.key, r.value) for r in log_attributes(spark, small_dir).collect())
+
+
 def test_large_batches_are_archived_by_more_tasks(spark, small_dir, tmp_path):
     landing, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
     _stage(read_table(spark, small_dir, "access_lines"), "arrival_ts", landing, 1)
